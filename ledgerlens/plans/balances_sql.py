@@ -145,10 +145,10 @@ ORDER BY d.date DESC
 """
 
 LATEST_BALANCES = "WITH " + _DAILY + """,
-ranked AS (SELECT portfolio_id, date, total,
+latest AS (SELECT portfolio_id, date, total,
                   CAST(row_number() OVER (PARTITION BY portfolio_id ORDER BY date DESC) AS INTEGER) AS rank
            FROM totals)
-SELECT * FROM ranked WHERE rank <= 3
+SELECT * FROM latest WHERE rank <= 3
 """
 
 REPORTING_PERIODS = "WITH " + _MONTHLY + """
