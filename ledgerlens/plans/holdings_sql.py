@@ -176,13 +176,13 @@ win AS (SELECT * FROM win0 UNION ALL SELECT portfolio_id, 'Holdings', date, bala
 bounds AS (SELECT portfolio_id, min(date) AS first_date, max(date) AS last_date FROM win GROUP BY 1),
 cal AS (SELECT portfolio_id, CAST(unnest(generate_series(first_date, last_date, INTERVAL 1 DAY)) AS DATE) AS date
         FROM bounds),
-grid AS (SELECT l.portfolio_id, l.account_id, c.date FROM listed l JOIN cal c USING (portfolio_id)),
+acct_grid AS (SELECT l.portfolio_id, l.account_id, c.date FROM listed l JOIN cal c USING (portfolio_id)),
 daily AS (
   SELECT g.portfolio_id, g.account_id, g.date,
          coalesce(last_value(w.balance IGNORE NULLS) OVER (
              PARTITION BY g.portfolio_id, g.account_id ORDER BY g.date
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS balance
-  FROM grid g LEFT JOIN win w USING (portfolio_id, account_id, date)),
+  FROM acct_grid g LEFT JOIN win w USING (portfolio_id, account_id, date)),
 totals AS (SELECT portfolio_id, date, sum(balance) AS total,
                   coalesce(sum(balance) FILTER (WHERE account_id = 'Holdings'), 0) AS holdings
            FROM daily GROUP BY 1, 2)
