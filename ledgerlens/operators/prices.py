@@ -25,14 +25,30 @@ HOME = "GBP"
 
 
 def latest_bars(quotes: DataFrame) -> DataFrame:
-    """One bar per (provider, symbol, date): the latest fetch; on a tie the larger close, null lowest."""
-    key = F.struct(F.col("fetched_at"), F.col("close").isNotNull(), F.col("close"))
+    """One bar per (provider, symbol, date): the latest fetch; on a tie the larger close, null lowest.
+
+    Rows still tied (same fetch time and close) are settled by the larger
+    adjusted close and then the larger currency code, nulls lowest, so the
+    choice never depends on row order."""
+    key = bar_order()
     won = quotes.groupBy("provider", "symbol", "date").agg(
         F.max_by(F.struct("close", "adjusted_close", "currency"), key).alias("_b")
     )
     return won.select("provider", "symbol", "date", "_b.close", "_b.adjusted_close", "_b.currency")
 
 
+def bar_order():
+    return F.struct(
+        F.col("fetched_at"),
+        F.col("close").isNotNull(),
+        F.col("close"),
+        F.col("adjusted_close").isNotNull(),
+        F.col("adjusted_close"),
+        F.col("currency").isNotNull(),
+        F.col("currency"),
+    )
+
+
 def major_units(bars: DataFrame) -> DataFrame:
     """Choose close or adjusted close per series and turn pence into pounds.
 

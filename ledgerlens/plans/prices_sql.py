@@ -19,7 +19,8 @@ q AS (SELECT provider, symbol, date,
              CASE WHEN isnan(adjusted_close) THEN NULL ELSE adjusted_close END AS adjusted_close,
              currency, fetched_at FROM quotes),
 qr AS (SELECT *, row_number() OVER (PARTITION BY provider, symbol, date
-                                    ORDER BY fetched_at DESC, close DESC NULLS LAST) AS rn FROM q),
+                                    ORDER BY fetched_at DESC, close DESC NULLS LAST,
+                                             adjusted_close DESC NULLS LAST, currency DESC NULLS LAST) AS rn FROM q),
 kept AS (SELECT * FROM qr WHERE rn = 1),
 ser AS (SELECT provider, symbol, count(adjusted_close) > 0 AS has_adj FROM kept GROUP BY 1, 2),
 val AS (SELECT k.provider, k.symbol, k.date,

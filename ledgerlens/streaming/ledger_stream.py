@@ -62,11 +62,10 @@ def end_of_day_updates(ledger_stream: DataFrame, dedupe_delay: str = "1 day") ->
 
 def latest_bar_updates(quote_stream: DataFrame) -> DataFrame:
     """Per (provider, symbol, date): the bar of the latest fetch so far (larger close on a tie)."""
-    key = F.struct(F.col("fetched_at"), F.col("close").isNotNull(), F.col("close"))
     q = quote_stream.withColumn("close", F.nanvl("close", F.lit(None).cast("double"))).withColumn(
         "adjusted_close", F.nanvl("adjusted_close", F.lit(None).cast("double"))
     )
-    agg = q.groupBy(*BAR_KEY).agg(F.max_by(F.struct("close", "adjusted_close", "currency"), key).alias("_b"))
+    agg = q.groupBy(*BAR_KEY).agg(F.max_by(F.struct("close", "adjusted_close", "currency"), px.bar_order()).alias("_b"))
     return agg.select(*BAR_KEY, "_b.close", "_b.adjusted_close", "_b.currency")
 
 
