@@ -96,7 +96,7 @@ def day_winners(ledger: DataFrame) -> DataFrame:
 
 def end_of_day_balances(ledger: DataFrame) -> DataFrame:
     """Day winners of every account (listed or not) with the number of distinct rows of the day."""
-    unique = ledger.where(F.col("date").isNotNull()).dropDuplicates(["row_seq"])
+    unique = ledger.where(F.col("date").isNotNull()).distinct()
     won = unique.groupBy(P, A, "date").agg(
         F.max_by(F.struct("transaction_number", "balance", "row_seq"), _winner_key()).alias("_w"),
         F.count(F.lit(1)).alias("rows"),
@@ -111,6 +111,19 @@ def listed_winners(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     return day_winners(ledger).join(listed_accounts(accounts), [P, A], "left_semi")
 
 
+def ledger_bounds(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Default calendar per portfolio straight from the ledger: a narrow scan of
+    (portfolio, account, date) combined map-side per account, so plans that also
+    compute day winners do not read the winners twice."""
+    per_account = (
+        ledger.where(F.col("date").isNotNull())
+        .groupBy(P, A)
+        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+        .join(listed_accounts(accounts), [P, A], "left_semi")
+    )
+    return per_account.groupBy(P).agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+
+
 def date_bounds(winners: DataFrame) -> DataFrame:
     """Default calendar per portfolio: earliest and latest used date over all its accounts."""
     return winners.groupBy(P).agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))

@@ -34,8 +34,9 @@ def shares_dec(col: str = "shares"):
 
 
 def unique_trades(trades: DataFrame) -> DataFrame:
-    """One row per ``row_seq`` (rows sharing it are copies)."""
-    return trades.dropDuplicates(["row_seq"])
+    """One row per ``row_seq``: rows sharing it are exact copies, so a plain
+    distinct (a hash aggregate, combined map-side) removes them."""
+    return trades.distinct()
 
 
 def reject_reasons(trades: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ has a parameterised operator in ``ledgerlens.operators``.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,8 +46,15 @@ class BalanceInputs:
         self.accounts = read_accounts(spark, root)
         self.ledger = read_ledger(spark, root)
         self.listed = bal.listed_accounts(self.accounts)
-        self.winners = bal.listed_winners(self.ledger, self.accounts)
-        self.bounds = bal.date_bounds(self.winners)
+
+    @cached_property
+    def winners(self) -> DataFrame:
+        """Day winners of listed accounts."""
+        return bal.listed_winners(self.ledger, self.accounts)
+
+    @cached_property
+    def bounds(self) -> DataFrame:
+        return bal.ledger_bounds(self.ledger, self.accounts)
 
     def registry(self) -> DataFrame:
         return bal.account_registry(self.accounts)
@@ -174,7 +183,7 @@ def ledger_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_problems(ledger: DataFrame, listed: DataFrame) -> DataFrame:
-    rows = ledger.select(P, A, "row_seq", "date").dropDuplicates(["row_seq"])
+    rows = ledger.select(P, A, "row_seq", "date").distinct()
     null_date = rows.where(F.col("date").isNull()).select(P, A, "row_seq", F.lit("null_date").alias("reason"))
     unlisted = rows.join(listed, [P, A], "left_anti").select(P, A, "row_seq", F.lit("unlisted_account").alias("reason"))
     with_rows = ledger.where(F.col("date").isNotNull()).select(P, A).distinct()
@@ -364,7 +373,7 @@ def net_worth_gbp(spark: SparkSession, root: str, currency: str = "MXN") -> Data
 
 def late_observation_report(spark: SparkSession, root: str, late_days: int = 7) -> DataFrame:
     """How late balance observations are recorded, per account."""
-    ledger = read_ledger(spark, root).where(F.col("date").isNotNull()).dropDuplicates(["row_seq"])
+    ledger = read_ledger(spark, root).where(F.col("date").isNotNull()).distinct()
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("entered_at") / 86400).cast("int"))
     lagged = ledger.select(P, A, F.datediff(utc_day, F.col("date")).alias("lag"))
     out = lagged.groupBy(P, A).agg(

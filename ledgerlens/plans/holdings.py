@@ -9,6 +9,7 @@ from ledgerlens.operators import balances as bal
 from ledgerlens.operators import holdings as hold
 from ledgerlens.operators.series import MONEY, P, money, money_sum, month_ends, running_total_at
 from ledgerlens.plans.balances import snapshot_label
+from ledgerlens.session import reuse
 from ledgerlens.sources.tables import read_accounts, read_ledger, read_price_cache, read_trades
 
 A = "account_id"
@@ -111,7 +112,8 @@ class NetWorthWithHoldings:
         self.ledger = read_ledger(spark, root)
         self.holdings = HoldingsInputs(spark, root, as_of)
         self.history = self.holdings.history()
-        self.totals = hold.holdings_totals(self.history)
+        # The holdings totals feed the deltas, the holdings column and the summary.
+        self.totals = reuse(hold.holdings_totals(self.history))
         self.listed = bal.listed_accounts(self.accounts)
         self.ledger_winners = bal.listed_winners(self.ledger, self.accounts)
         holding_rows = self.totals.select(
@@ -124,11 +126,25 @@ class NetWorthWithHoldings:
         )
         self.holding_rows = holding_rows
         self.winners = self.ledger_winners.unionByName(holding_rows)
-        self.holding_portfolios = self.totals.select(P).distinct()
+        # Calendars from narrow scans: the ledger's dates, and the holdings
+        # account's days (first usable trade to as_of), not from the totals.
+        end = F.to_date(F.lit(as_of))
+        trade_bounds = (
+            self.holdings.usable.groupBy(P)
+            .agg(F.min("date").alias("first_date"))
+            .where(F.col("first_date") <= end)
+            .withColumn("last_date", end)
+        )
+        self.holding_portfolios = trade_bounds.select(P)
         self.all_listed = self.listed.unionByName(
             self.holding_portfolios.select(P, F.lit(HOLDINGS_ACCOUNT).alias(A))
         ).distinct()
-        self.bounds = bal.date_bounds(self.winners)
+        self.bounds = (
+            bal.ledger_bounds(self.ledger, self.accounts)
+            .unionByName(trade_bounds)
+            .groupBy(P)
+            .agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+        )
 
     def daily(self) -> DataFrame:
         total = bal.daily_net_worth(self.winners, self.bounds)
@@ -170,7 +186,7 @@ def summary_figures(x: NetWorthWithHoldings) -> DataFrame:
         x.ledger.where(F.col("date").isNotNull())
         .join(x.listed, [P, A], "left_semi")
         .select(P, "row_seq")
-        .dropDuplicates(["row_seq"])
+        .distinct()
         .groupBy(P)
         .agg(F.count(F.lit(1)).alias("_rows"))
     )

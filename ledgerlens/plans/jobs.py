@@ -61,7 +61,7 @@ def quarantine_ledger(spark: SparkSession, root: str, out: str) -> None:
     problems = balance_queries.ledger_problems(ledger, listed)
     row_problems = problems.where(F.col("row_seq").isNotNull())
     reasons = row_problems.groupBy("row_seq").agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
-    rows = ledger.dropDuplicates(["row_seq"])
+    rows = ledger.distinct()
     rows.join(reasons, "row_seq", "left_anti").write.mode("overwrite").parquet(_out(out, "ledger_clean"))
     rows.join(reasons, "row_seq").write.mode("overwrite").parquet(_out(out, "ledger_quarantine"))
     problems.where(F.col("reason") == "no_rows").write.mode("overwrite").parquet(_out(out, "accounts_without_rows"))

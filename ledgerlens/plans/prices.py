@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import holdings as hold
 from ledgerlens.operators import prices as px
+from ledgerlens.session import reuse
 from ledgerlens.sources.tables import (
     read_fx_rates,
     read_listings,
@@ -59,24 +62,31 @@ class RefreshInputs:
     def required(self) -> DataFrame:
         return px.required_dates(self.usable, self.as_of)
 
+    @cached_property
+    def _missing(self) -> DataFrame:
+        return reuse(px.missing_dates(self.required(), self.cache))
+
     def missing(self) -> DataFrame:
-        return px.missing_dates(self.required(), self.cache)
+        return self._missing
 
     def blocks(self) -> DataFrame:
         return px.fetch_blocks(self.missing(), self.max_gap_days)
 
-    def fetched(self) -> DataFrame:
+    @cached_property
+    def _fetched(self) -> DataFrame:
         bars = px.major_units(px.latest_bars(read_quotes(self.spark, self.root)))
         rates = px.day_rates(read_fx_rates(self.spark, self.root))
         symbols = px.resolve_symbols(read_listings(self.spark, self.root))
-        return px.backfill(self.blocks(), px.primary_tickers(self.trades), symbols, bars, rates)
+        return reuse(px.backfill(self.blocks(), px.primary_tickers(self.trades), symbols, bars, rates))
+
+    def fetched(self) -> DataFrame:
+        return self._fetched
 
-    def tombstones(self, fetched: DataFrame | None = None) -> DataFrame:
-        return px.tombstones(self.missing(), self.fetched() if fetched is None else fetched)
+    def tombstones(self) -> DataFrame:
+        return px.tombstones(self.missing(), self.fetched())
 
     def upserted(self) -> DataFrame:
-        fetched = self.fetched()
-        return px.upsert(self.current, fetched, self.tombstones(fetched))
+        return px.upsert(self.current, self.fetched(), self.tombstones())
 
 
 def required_price_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -114,9 +124,9 @@ def price_cache_refresh(spark: SparkSession, root: str) -> DataFrame:
     filled by each provider and new tombstones."""
     x = RefreshInputs(spark, root)
     missing = x.missing()
-    blocks = px.fetch_blocks(missing, x.max_gap_days)
+    blocks = x.blocks()
     fetched = x.fetched()
-    dead = px.tombstones(missing, fetched)
+    dead = x.tombstones()
     m = missing.groupBy("isin").agg(F.count(F.lit(1)).alias("missing_days"))
     b = blocks.groupBy("isin").agg(F.count(F.lit(1)).alias("blocks"))
     f = fetched.groupBy("isin").agg(

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -76,3 +77,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     local_dir = tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
     spark.sparkContext.setCheckpointDir(local_dir)
     return local_dir
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep an intermediate result that several branches of one plan read.
+
+    Branches that read the same DataFrame would otherwise each recompute it
+    (their pruned sub-plans differ, so exchange reuse does not apply).  The
+    result is cached in executor memory, spilling to local disk; if an
+    executor is lost its blocks are recomputed from the lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
