@@ -96,7 +96,11 @@ def day_winners(ledger: DataFrame) -> DataFrame:
 
 def end_of_day_balances(ledger: DataFrame) -> DataFrame:
     """Day winners of every account (listed or not) with the number of distinct rows of the day."""
-    unique = ledger.where(F.col("date").isNotNull()).distinct()
+    unique = (
+        ledger.where(F.col("date").isNotNull())
+        .select(P, A, "date", "transaction_number", "balance", "row_seq")
+        .distinct()
+    )
     won = unique.groupBy(P, A, "date").agg(
         F.max_by(F.struct("transaction_number", "balance", "row_seq"), _winner_key()).alias("_w"),
         F.count(F.lit(1)).alias("rows"),

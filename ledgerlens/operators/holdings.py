@@ -33,15 +33,19 @@ def shares_dec(col: str = "shares"):
     return F.col(col).cast(SHARES)
 
 
-def unique_trades(trades: DataFrame) -> DataFrame:
-    """One row per ``row_seq``: rows sharing it are exact copies, so a plain
-    distinct (a hash aggregate, combined map-side) removes them."""
-    return trades.distinct()
+FOLD_COLUMNS = (P, "row_seq", "date", "isin", "shares", "price")
+
+
+def unique_trades(trades: DataFrame, columns=None) -> DataFrame:
+    """One row per ``row_seq``: rows sharing it are exact copies, so a distinct
+    over the needed columns (a hash aggregate, combined map-side) removes them.
+    Selecting the columns first keeps the scan pruned."""
+    return (trades if columns is None else trades.select(*columns)).distinct()
 
 
 def reject_reasons(trades: DataFrame) -> DataFrame:
     """Trades that cannot enter the cost calculation, one row per reason."""
-    t = unique_trades(trades)
+    t = unique_trades(trades, FOLD_COLUMNS)
     reasons = F.array_compact(
         F.array(
             F.when(F.col("isin").isNull(), F.lit("null_isin")),
@@ -60,9 +64,11 @@ def usable_condition():
     )
 
 
-def usable_trades(trades: DataFrame) -> DataFrame:
-    """Trades with an ISIN and a share count, and a price when buying; one per ``row_seq``."""
-    return unique_trades(trades.where(usable_condition()))
+def usable_trades(trades: DataFrame, columns=FOLD_COLUMNS) -> DataFrame:
+    """Trades with an ISIN and a share count, and a price when buying; one per
+    ``row_seq``.  Only the columns the cost calculation needs are kept unless
+    ``columns`` is None (all columns)."""
+    return unique_trades(trades.where(usable_condition()), columns)
 
 
 def average_cost_basis(usable: DataFrame) -> DataFrame:
@@ -253,6 +259,8 @@ def security_names(trades: DataFrame) -> DataFrame:
 
 def active_tickers(trades: DataFrame) -> DataFrame:
     """Tickers whose exact net shares over all the portfolio's trades are > 0."""
-    t = unique_trades(trades).where(F.col("ticker").isNotNull() & F.col("shares").isNotNull())
+    t = unique_trades(trades, (P, "row_seq", "ticker", "shares")).where(
+        F.col("ticker").isNotNull() & F.col("shares").isNotNull()
+    )
     net = t.groupBy(P, "ticker").agg(F.sum(shares_dec()).alias("_net"))
     return net.where(F.col("_net") > 0).select(P, "ticker", F.col("_net").cast("double").alias("net_shares"))

@@ -373,7 +373,7 @@ def net_worth_gbp(spark: SparkSession, root: str, currency: str = "MXN") -> Data
 
 def late_observation_report(spark: SparkSession, root: str, late_days: int = 7) -> DataFrame:
     """How late balance observations are recorded, per account."""
-    ledger = read_ledger(spark, root).where(F.col("date").isNotNull()).distinct()
+    ledger = read_ledger(spark, root).where(F.col("date").isNotNull()).select(P, A, "row_seq", "date", "entered_at").distinct()
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("entered_at") / 86400).cast("int"))
     lagged = ledger.select(P, A, F.datediff(utc_day, F.col("date")).alias("lag"))
     out = lagged.groupBy(P, A).agg(

@@ -70,7 +70,7 @@ def quarantine_ledger(spark: SparkSession, root: str, out: str) -> None:
 def quarantine_trades(spark: SparkSession, root: str, out: str) -> None:
     """Split the trades into usable trades and rejected trades (with their reasons)."""
     trades = read_trades(spark, root)
-    hold.usable_trades(trades).write.mode("overwrite").parquet(_out(out, "trades_usable"))
+    hold.usable_trades(trades, columns=None).write.mode("overwrite").parquet(_out(out, "trades_usable"))
     reasons = hold.reject_reasons(trades).groupBy("row_seq").agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
     hold.unique_trades(trades).join(reasons, "row_seq").write.mode("overwrite").parquet(_out(out, "trades_rejected"))
 
