@@ -6,7 +6,9 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A plain decimal number with an optional sign: no thousands separators, no exponent.
@@ -32,6 +34,27 @@ def snake_case(col: str | Column) -> Column:
     return F.when(s.rlike(r"^[0-9]"), F.concat(F.lit("col_"), s)).otherwise(s)
 
 
+def snake_case_name(name: str) -> str:
+    """The same rule as ``snake_case`` for a column name known on the driver."""
+    s = re.sub(r"[^0-9a-zA-Z]+", "_", name).lower().strip("_")
+    return f"col_{s}" if s[:1].isdigit() else s
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to its snake-case name; an empty or colliding name is an error."""
+    names = [snake_case_name(c) for c in df.columns]
+    empty = [c for c, n in zip(df.columns, names) if not n]
+    if empty:
+        raise ValueError(f"headers with an empty normalized name: {empty}")
+    seen = {}
+    for c, n in zip(df.columns, names):
+        seen.setdefault(n, []).append(c)
+    clashes = {n: cs for n, cs in seen.items() if len(cs) > 1}
+    if clashes:
+        raise ValueError(f"headers that normalize to the same name: {clashes}")
+    return df.toDF(*names)
+
+
 def plain_number(col: str | Column) -> Column:
     """The cell text as a double when it is a plain decimal number, else null."""
     c = F.trim(_c(col))

@@ -254,3 +254,26 @@ def monthly_change(month_totals: DataFrame) -> DataFrame:
 
 def sum_money(df: DataFrame, keys, col: str, out: str) -> DataFrame:
     return df.groupBy(*keys).agg(money_sum(col).alias(out))
+
+
+def year_over_year(winners: DataFrame, bounds: DataFrame, double_count: bool = False) -> DataFrame:
+    """Latest total minus the total one calendar year earlier (29 Feb maps to 28 Feb),
+    or on the first calendar day when that is later.
+
+    ``double_count=True`` reproduces the dashboard figure that adds the
+    accounts *and* their total for the earlier day, i.e. now - 2 x then.
+    """
+    probes = bounds.select(
+        P,
+        F.col("last_date").alias("_now"),
+        F.greatest("first_date", F.add_months("last_date", -12)).alias("_then"),
+    )
+    now = total_at(winners, probes, date="_now", out="now_total")
+    both = total_at(winners, now, date="_then", out="then_total")
+    factor = 2 if double_count else 1
+    return both.select(
+        P,
+        F.col("_now").alias("date"),
+        F.col("_then").alias("compared_with"),
+        (money("now_total") - factor * money("then_total")).cast("double").alias("change"),
+    )

@@ -34,6 +34,16 @@ def day_number(col: str = "date") -> Column:
     return F.unix_date(F.col(col))
 
 
+def slice_dates(df: DataFrame, start=None, end=None, date: str = "date") -> DataFrame:
+    """Rows dated in ``[start, end]``, both ends inclusive; a missing end is open."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(date) >= F.to_date(F.lit(start)))
+    if end is not None:
+        cond = cond & (F.col(date) <= F.to_date(F.lit(end)))
+    return df.where(cond)
+
+
 def calendar_days(bounds: DataFrame, start: str, end: str, keep: Sequence[str]) -> DataFrame:
     """Every day from ``start`` to ``end`` (inclusive) for each bounds row.
 

@@ -93,10 +93,23 @@ def read_fx_rates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+PRICE_CACHE_SCHEMA = "isin string, date date, close double, written_at timestamp"
+
+
 def read_price_cache(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "price_cache").select(
-        "isin", "date", null_nan("close").alias("close"), "written_at"
-    )
+    """The stored price cache, or an empty typed table when none has been written yet."""
+    path = table_path(root, "price_cache")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return spark.createDataFrame([], PRICE_CACHE_SCHEMA)
+    return spark.read.parquet(path).select("isin", "date", null_nan("close").alias("close"), "written_at")
+
+
+def read_price_cache_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A price cache kept as CSV with a header (date, isin, close); written_at is the file's load time."""
+    df = spark.read.schema("date date, isin string, close double").option("header", True).csv(path)
+    return df.select("isin", "date", null_nan("close").alias("close"), F.current_timestamp().alias("written_at"))
 
 
 def read_listings(spark: SparkSession, root: str) -> DataFrame:

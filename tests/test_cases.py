@@ -276,3 +276,31 @@ def test_rebase(spark):
     out = {(r["ticker"], r["date"].day): r["rebased"] for r in rebase(grid).collect()}
     assert [out[("T", i)] for i in (1, 2, 3, 4)] == [None, 0, 100, 150]
     assert [out[("Z", i)] for i in (1, 2)] == [0, 0]
+
+
+def test_year_over_year_options(spark, case_a):
+    from ledgerlens.operators import balances as bal
+    from ledgerlens.sources.tables import read_accounts, read_ledger
+
+    ledger, accounts = read_ledger(spark, case_a), read_accounts(spark, case_a)
+    winners = bal.listed_winners(ledger, accounts)
+    bounds = bal.date_bounds(winners)
+    assert bal.year_over_year(winners, bounds).first()["change"] == 20
+    assert bal.year_over_year(winners, bounds, double_count=True).first()["change"] == -130
+
+
+def test_normalize_columns(spark):
+    from ledgerlens.functions.text import normalize_columns
+
+    df = spark.createDataFrame([(1, 2.0)], "`Account ID` int, `Balance (£)` double")
+    assert normalize_columns(df).columns == ["account_id", "balance"]
+    with pytest.raises(ValueError):
+        normalize_columns(spark.createDataFrame([(1,)], "`£` int"))
+    with pytest.raises(ValueError):
+        normalize_columns(spark.createDataFrame([(1, 2)], "`Account-ID` int, `account id` int"))
+
+
+def test_absent_price_cache_is_empty(spark, tmp_path):
+    from ledgerlens.sources.tables import read_price_cache
+
+    assert read_price_cache(spark, str(tmp_path)).count() == 0
