@@ -29,7 +29,7 @@ def trades_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def average_cost_basis(spark: SparkSession, root: str) -> DataFrame:
     """Holding, average cost and invested amount after every usable trade."""
-    return hold.average_cost_basis(hold.usable_trades(read_trades(spark, root)))
+    return hold.cost_basis(hold.usable_trades(read_trades(spark, root)))
 
 
 def daily_positions(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:

@@ -304,3 +304,18 @@ def test_absent_price_cache_is_empty(spark, tmp_path):
     from ledgerlens.sources.tables import read_price_cache
 
     assert read_price_cache(spark, str(tmp_path)).count() == 0
+
+
+def test_chunked_fold_matches_single_walk(spark, case_b, data_dir):
+    import os
+
+    from compare import compare_frames
+    from ledgerlens.sources.tables import read_trades
+
+    for root in (case_b, os.path.join(data_dir, "odd")):
+        usable = hold.usable_trades(read_trades(spark, root))
+        single = hold.average_cost_basis(usable).toPandas()
+        chunked = hold.average_cost_basis_chunked(usable, 2).toPandas()
+        assert not compare_frames(chunked, single, ["row_seq"], rel=1e-9, abs_=1e-9)
+    forced = hold.cost_basis(hold.usable_trades(read_trades(spark, case_b)), max_rows_per_pair=2)
+    assert sorted(r["held"] for r in forced.collect()) == [0, 10, 10, 15, 20]
