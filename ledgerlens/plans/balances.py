@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.text import safe_name
 from ledgerlens.operators import balances as bal
 from ledgerlens.operators.series import (
     P,
@@ -382,3 +383,26 @@ def late_observation_report(spark: SparkSession, root: str, late_days: int = 7)
         F.max("lag").cast("int").alias("max_lag"),
     )
     return out.select(P, A, "rows", "late_rows", "max_lag", (F.col("late_rows") / F.col("rows")).alias("late_share"))
+
+
+def account_chart_series(spark: SparkSession, root: str, years: int = 5, days: int = 7) -> DataFrame:
+    """The data behind each account's line chart: its 7-day mean with positive
+    and negative parts over the account's active chart range (at most five
+    years, from where the mean first becomes non-zero), and a file-safe name
+    for the account's chart file."""
+    x = BalanceInputs(spark, root)
+    accts = bal.daily_account_balances(x.winners, x.listed, x.bounds)
+    means = trailing_mean(accts, [P, A], "balance", days, "mean")
+    per = means.groupBy(P, A).agg(
+        F.min("date").alias("_first"),
+        F.max("date").alias("_end"),
+        F.min(F.when(F.col("mean") != 0, F.col("date"))).alias("_nonzero"),
+    )
+    span = per.select(
+        P, A, F.greatest(F.add_months("_end", -12 * years), F.coalesce("_nonzero", "_first")).alias("_start"), "_end"
+    )
+    pos, neg = split_sign("mean")
+    return means.join(span, [P, A]).where(F.col("date").between(F.col("_start"), F.col("_end"))).select(
+        P, A, safe_name(A).alias("file_name"), "date", "mean", pos.alias("positive"), neg.alias("negative")
+    )
+

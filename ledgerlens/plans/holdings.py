@@ -335,3 +335,22 @@ def held_securities_count_approx(
     return months.join(est, "month_end", "left").join(exact, "month_end", "left").select(
         "month_end", F.coalesce("_exact", "_est", F.lit(0)).cast("bigint").alias("held")
     )
+
+
+def security_month_end_positions(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Per portfolio, security and month-end (the valuation date for the last,
+    partial month): shares, cost invested, price, market value and unrealized
+    gain, for month-end holdings reports."""
+    hist = HoldingsInputs(spark, root, as_of).history()
+    cut = F.least(F.last_day("date"), F.to_date(F.lit(as_of)))
+    return hist.where(F.col("date") == cut).select(
+        P,
+        "isin",
+        F.last_day("date").alias("month_end"),
+        "shares",
+        "invested",
+        "price",
+        "valuation",
+        "unrealized",
+    )
+

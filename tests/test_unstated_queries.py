@@ -73,3 +73,28 @@ def test_refresh_summary_adds_up(spark, root):
     assert sum(r["tombstones"] for r in summary) == x.tombstones().count()
     fetched = x.fetched()
     assert sum(r["primary_days"] + r["secondary_days"] for r in summary) == fetched.join(x.missing(), ["isin"], "left_semi").count()
+
+
+def test_account_chart_series_is_the_active_slice(spark, root):
+    from ledgerlens.plans import holdings
+
+    got = {(r["portfolio_id"], r["account_id"], r["date"]): r for r in balances.account_chart_series(spark, root).collect()}
+    ranges = {(r["portfolio_id"], r["account_id"]): (r["start_date"], r["end_date"]) for r in balances.active_chart_range(spark, root).collect()}
+    roll = balances.rolling_balances(spark, root).where(F.col("account_id").isNotNull()).collect()
+    want = {(r["portfolio_id"], r["account_id"], r["date"]): r for r in roll if ranges[(r["portfolio_id"], r["account_id"])][0] <= r["date"] <= ranges[(r["portfolio_id"], r["account_id"])][1]}
+    assert got.keys() == want.keys()
+    assert all(got[k]["mean"] == pytest.approx(want[k]["mean"]) for k in want)
+    assert all(" " not in r["file_name"] and "/" not in r["file_name"] for r in got.values())
+
+
+def test_security_month_end_positions(spark, root):
+    from ledgerlens.plans import holdings
+
+    got = holdings.security_month_end_positions(spark, root)
+    hist = holdings.holdings_valuation_history(spark, root)
+    month_last = hist.groupBy("portfolio_id", "isin", F.last_day("date").alias("month_end")).agg(F.max("date").alias("date"))
+    want = hist.join(month_last, ["portfolio_id", "isin", "date"])
+    assert got.count() == want.count()
+    g = {(r["portfolio_id"], r["isin"], r["month_end"]): r["valuation"] for r in got.collect()}
+    w = {(r["portfolio_id"], r["isin"], r["month_end"]): r["valuation"] for r in want.collect()}
+    assert g == w
