@@ -74,6 +74,16 @@ def day_rates(fx: DataFrame) -> DataFrame:
     return fx.where(F.col("rate").isNotNull()).groupBy("currency", "date").agg(F.max("rate").alias("rate"))
 
 
+def rate_coverage(rates: DataFrame) -> DataFrame:
+    """Per currency and every calendar day of its rate range, the number of
+    rate dates up to that day.  Fixed size (currencies x days), so broadcast."""
+    span = rates.groupBy("currency").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+    days = calendar_days(span, "_lo", "_hi", ["currency", "_lo", "_hi"])
+    marked = days.join(rates.select("currency", "date", F.lit(1).alias("_has")), ["currency", "date"], "left")
+    w = Window.partitionBy("currency").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return marked.select("currency", "date", "_lo", "_hi", F.sum(F.coalesce("_has", F.lit(0))).over(w).alias("_cum"))
+
+
 def convert_to_home(prices: DataFrame, rates: DataFrame, series_keys) -> DataFrame:
     """Convert each series' prices to pounds with same-day rates.
 
@@ -84,28 +94,41 @@ def convert_to_home(prices: DataFrame, rates: DataFrame, series_keys) -> DataFra
     series none of whose days has a rate converts to null.
 
     ``rates`` is a (currency, date, rate) table of fixed size (a handful of
-    currencies x business days), so it is broadcast.
+    currencies x business days), so it and its per-day coverage counts are
+    broadcast.  The input is read once: the series span comes from windows.
     """
     keys = list(series_keys)
     r = F.broadcast(rates)
-    foreign = prices.where(F.col("currency") != HOME)
-    spans = foreign.groupBy(*keys, "currency").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    covered = (
-        spans.join(r, (spans["currency"] == r["currency"]) & r["date"].between(spans["_lo"], spans["_hi"]), "left_semi")
-        .select(*keys, "currency")
-        .withColumn("_has_rate", F.lit(True))
-    )
-    with_rate = prices.join(r, ["currency", "date"], "left").join(covered, keys + ["currency"], "left")
-    w = Window.partitionBy(*keys, "currency")
-    fwd = w.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bwd = w.orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = with_rate.withColumn("_r", F.last("rate", ignorenulls=True).over(fwd)).withColumn(
-        "_r", F.coalesce(F.col("_r"), F.last("rate", ignorenulls=True).over(bwd))
+    cov = F.broadcast(rate_coverage(rates))
+    series = Window.partitionBy(*keys, "currency")
+    fwd = series.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bwd = series.orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_rate = prices.join(r, ["currency", "date"], "left")
+    filled = with_rate.select(
+        *prices.columns,
+        "rate",
+        F.coalesce(F.last("rate", ignorenulls=True).over(fwd), F.last("rate", ignorenulls=True).over(bwd)).alias("_r"),
+        F.min("date").over(series).alias("_first"),
+        F.max("date").over(series).alias("_last"),
+    )
+    # Number of rate dates in [first, last]: coverage count at the (clamped) last
+    # day minus the count at the day before the first.
+    lo_c = cov.groupBy("currency").agg(F.min("date").alias("_clo"), F.max("date").alias("_chi"))
+    x = filled.join(F.broadcast(lo_c), "currency", "left")
+    day_b = F.date_sub("_first", 1)
+    probe_b = F.when(day_b < F.col("_clo"), None).otherwise(F.least(day_b, F.col("_chi")))
+    probe_e = F.when(F.col("_last") < F.col("_clo"), None).otherwise(F.least(F.col("_last"), F.col("_chi")))
+    x = x.withColumn("_pb", probe_b).withColumn("_pe", probe_e)
+    cb = cov.select("currency", F.col("date").alias("_pb"), F.col("_cum").alias("_cum_b"))
+    ce = cov.select("currency", F.col("date").alias("_pe"), F.col("_cum").alias("_cum_e"))
+    x = x.join(cb, ["currency", "_pb"], "left").join(ce, ["currency", "_pe"], "left")
+    has_rate = (F.coalesce("_cum_e", F.lit(0)) - F.coalesce("_cum_b", F.lit(0))) > 0
+    convert = (F.col("currency") != HOME) & has_rate
+    return x.select(
+        *prices.columns,
+        F.when(convert, F.col("price") * F.col("_r")).otherwise(F.col("price")).alias("price_gbp"),
+        convert.alias("converted"),
     )
-    convert = (F.col("currency") != HOME) & F.coalesce(F.col("_has_rate"), F.lit(False))
-    return filled.withColumn("price_gbp", F.when(convert, F.col("price") * F.col("_r")).otherwise(F.col("price"))).withColumn(
-        "converted", convert
-    ).drop("rate", "_r", "_has_rate")
 
 
 def resolve_symbols(listings: DataFrame) -> DataFrame:
@@ -136,18 +159,20 @@ def required_dates(usable: DataFrame, as_of: str) -> DataFrame:
         F.sum("traded").over(run).alias("pos"),
         F.lead("date").over(w).alias("_next"),
     )
-    held = steps.where((F.col("pos") > F.lit(EPS).cast(SHARES)) & (F.col("date") <= end)).select(
-        "isin",
-        F.col("date").alias("_from"),
-        F.least(F.coalesce(F.date_sub("_next", 1), end), end).alias("_to"),
-    )
-    points = steps.where((F.col("traded") != 0) & ~((F.col("pos") > F.lit(EPS).cast(SHARES)) & (F.col("date") <= end))).select(
-        "isin", F.col("date").alias("_from"), F.col("date").alias("_to")
+    # One interval per step in a single pass: the days until the next trade
+    # while holding, else the trade day itself when shares changed hands.
+    holding = (F.col("pos") > F.lit(EPS).cast(SHARES)) & (F.col("date") <= end)
+    upto = F.when(holding, F.least(F.coalesce(F.date_sub("_next", 1), end), end)).when(
+        F.col("traded") != 0, F.col("date")
     )
-    intervals = held.unionByName(points)
-    events = intervals.select("isin", F.col("_from").alias("date"), F.lit(1).alias("_d")).unionByName(
-        intervals.select("isin", F.date_add("_to", 1).alias("date"), F.lit(-1).alias("_d"))
+    intervals = steps.select("isin", F.col("date").alias("_from"), upto.alias("_to")).where(F.col("_to").isNotNull())
+    edge = F.explode(
+        F.array(
+            F.struct(F.col("_from").alias("date"), F.lit(1).alias("_d")),
+            F.struct(F.date_add("_to", 1).alias("date"), F.lit(-1).alias("_d")),
+        )
     )
+    events = intervals.select("isin", edge.alias("_e")).select("isin", "_e.date", "_e._d")
     per_day = events.groupBy("isin", "date").agg(F.sum("_d").alias("_d"))
     span = per_day.groupBy("isin").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
     probes = calendar_days(span, "_lo", "_hi", ["isin"])
