@@ -76,10 +76,11 @@ def usable_trades(trades: DataFrame, columns=FOLD_COLUMNS) -> DataFrame:
     return unique_trades(trades.where(usable_condition()), columns)
 
 
-def average_cost_basis(usable: DataFrame) -> DataFrame:
+def average_cost_basis(usable: DataFrame, extra=()) -> DataFrame:
     """The state after every usable trade: held, avg_cost and invested = held x avg_cost.
 
     Trades of one (portfolio, security) are walked in (date, row_seq) order.
+    ``extra`` input columns (such as shares and price) are carried to the output.
     """
     order = Window.partitionBy(P, "isin").orderBy("date", "row_seq")
     run = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -120,10 +121,11 @@ def average_cost_basis(usable: DataFrame) -> DataFrame:
         held.alias("held"),
         avg.alias("avg_cost"),
         (held * avg).alias("invested"),
+        *extra,
     )
 
 
-def average_cost_basis_chunked(usable: DataFrame, chunk_rows: int) -> DataFrame:
+def average_cost_basis_chunked(usable: DataFrame, chunk_rows: int, extra=()) -> DataFrame:
     """The same fold as ``average_cost_basis``, for (portfolio, security) pairs
     too large for one task.
 
@@ -224,10 +226,12 @@ def average_cost_basis_chunked(usable: DataFrame, chunk_rows: int) -> DataFrame:
     swp = (F.col("_WP") - F.coalesce(at_reset["_WP"], F.lit(0).cast(MONEY))).cast("double")
     held = F.col("_held").cast("double")
     avg = F.when(F.col("_reset") | (sw == 0), F.lit(0.0)).otherwise(swp / sw)
-    return t.select(P, "isin", "row_seq", "date", held.alias("held"), avg.alias("avg_cost"), (held * avg).alias("invested"))
+    return t.select(
+        P, "isin", "row_seq", "date", held.alias("held"), avg.alias("avg_cost"), (held * avg).alias("invested"), *extra
+    )
 
 
-def cost_basis(usable: DataFrame, max_rows_per_pair: int = 2_000_000) -> DataFrame:
+def cost_basis(usable: DataFrame, max_rows_per_pair: int = 2_000_000, extra=()) -> DataFrame:
     """The average-cost fold, split into chunks when some (portfolio, security)
     has more than ``max_rows_per_pair`` usable trades.
 
@@ -237,19 +241,20 @@ def cost_basis(usable: DataFrame, max_rows_per_pair: int = 2_000_000) -> DataFra
     """
     largest = usable.groupBy(P, "isin").count().agg(F.max("count")).first()[0] or 0
     if largest <= max_rows_per_pair:
-        return average_cost_basis(usable)
-    return average_cost_basis_chunked(usable, max_rows_per_pair)
+        return average_cost_basis(usable, extra)
+    return average_cost_basis_chunked(usable, max_rows_per_pair, extra)
 
 
-def trade_days(usable: DataFrame, basis: DataFrame) -> DataFrame:
-    """Per (portfolio, security, trade day): net traded shares, invested after
-    the day's last trade and the price on the day's last row (which may be null)."""
-    day = usable.groupBy(P, "isin", "date").agg(
+def trade_days(basis: DataFrame) -> DataFrame:
+    """Per (portfolio, security, trade day), from the fold's output (carrying
+    shares and price): net traded shares, invested after the day's last trade
+    and the price on the day's last row (which may be null).  The fold's rows
+    are already partitioned by (portfolio, security), so this needs no shuffle."""
+    return basis.groupBy(P, "isin", "date").agg(
         F.sum(shares_dec()).alias("traded"),
         F.max_by(F.struct(F.col("price").alias("price")), F.col("row_seq")).alias("last_price"),
+        F.max_by("invested", "row_seq").alias("invested"),
     )
-    inv = basis.groupBy(P, "isin", "date").agg(F.max_by("invested", "row_seq").alias("invested"))
-    return day.join(inv, [P, "isin", "date"])
 
 
 def pair_first_days(usable: DataFrame) -> DataFrame:
@@ -308,9 +313,9 @@ def valuation_history(usable: DataFrame, current: DataFrame, as_of: str) -> Data
     pair's first trade to the day; else the price on the last row of the
     latest trade day (null if that price is null); else the next day's price.
     """
-    basis = cost_basis(usable)
-    days = trade_days(usable, basis)
-    first = pair_first_days(usable)
+    basis = cost_basis(usable, extra=("shares", "price"))
+    days = trade_days(basis)
+    first = days.groupBy(P, "isin").agg(F.min("date").alias("first_date"))
     probes = calendar_days(first.withColumn("_end", F.to_date(F.lit(as_of))), "first_date", "_end", [P, "isin", "first_date"])
     union = probes.withColumn("_probe", F.lit(True)).unionByName(
         days.withColumn("_probe", F.lit(False)), allowMissingColumns=True
