@@ -61,21 +61,65 @@ def annualized_volatility(returns: DataFrame, periods: int = 252) -> DataFrame:
     return returns.groupBy(P, "ticker").agg(F.sqrt(F.var_samp("r") * periods).alias("vol"))
 
 
-def _corr_matrix(pdf: pd.DataFrame) -> pd.DataFrame:
-    portfolio = int(pdf[P].iloc[0])
+def _moments(pdf: pd.DataFrame):
+    """Tickers, sample covariance, standard deviations and date count of one portfolio's returns."""
     wide = pdf.pivot_table(index="date", columns="ticker", values="r", aggfunc="first")
     tickers = sorted(wide.columns)
     x = wide[tickers].to_numpy(dtype=float)
-    n, k = x.shape
+    n = x.shape[0]
+    if n < 2:
+        return tickers, None, None, n
+    xc = x - x.mean(axis=0)
+    cov = xc.T @ xc / (n - 1)
+    return tickers, cov, np.sqrt(np.clip(np.diag(cov), 0.0, None)), n
+
+
+def _corr_from(cov, sd, k: int):
     corr = np.full((k, k), np.nan)
-    if n >= 2:
-        xc = x - x.mean(axis=0)
-        cov = xc.T @ xc / (n - 1)
-        sd = np.sqrt(np.clip(np.diag(cov), 0.0, None))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            corr = cov / np.outer(sd, sd)
-        corr[(sd == 0)[:, None] | (sd == 0)[None, :]] = np.nan
-        corr = np.clip(corr, -1.0, 1.0)
+    if cov is None:
+        return corr
+    with np.errstate(divide="ignore", invalid="ignore"):
+        corr = cov / np.outer(sd, sd)
+    corr[(sd == 0)[:, None] | (sd == 0)[None, :]] = np.nan
+    return np.clip(corr, -1.0, 1.0)
+
+
+def _risk_matrix_rows(periods: int):
+    def rows(pdf: pd.DataFrame) -> pd.DataFrame:
+        portfolio = int(pdf[P].iloc[0])
+        tickers, cov, sd, _ = _moments(pdf)
+        k = len(tickers)
+        values = _corr_from(cov, sd, k) * 100
+        if cov is not None:
+            np.fill_diagonal(values, np.sqrt(np.clip(np.diag(cov), 0.0, None) * periods) * 100)
+        a_idx, b_idx = np.indices((k, k)).reshape(2, -1)
+        names = np.array(tickers, dtype=object)
+        return pd.DataFrame(
+            {
+                P: pd.Series(np.full(len(a_idx), portfolio), dtype="int64"),
+                "ticker_a": pd.Series(names[a_idx], dtype=object),
+                "ticker_b": pd.Series(names[b_idx], dtype=object),
+                "value": pd.Series(values[a_idx, b_idx], dtype="float64"),
+            }
+        )
+
+    return rows
+
+
+def risk_matrix_from_returns(returns: DataFrame, periods: int = 252) -> DataFrame:
+    """Correlation off the diagonal and annualized volatility on it, both x 100,
+    from one per-portfolio pass over the complete-days returns."""
+    out = returns.select(P, "ticker", "date", "r").groupBy(P).applyInPandas(
+        _risk_matrix_rows(periods), "portfolio_id long, ticker_a string, ticker_b string, value double"
+    )
+    return out.withColumn("value", F.nanvl("value", F.lit(None).cast("double")))
+
+
+def _corr_matrix(pdf: pd.DataFrame) -> pd.DataFrame:
+    portfolio = int(pdf[P].iloc[0])
+    tickers, cov, sd, _ = _moments(pdf)
+    k = len(tickers)
+    corr = _corr_from(cov, sd, k)
     a_idx, b_idx = np.where(~np.eye(k, dtype=bool))
     names = np.array(tickers, dtype=object)
     return pd.DataFrame(
