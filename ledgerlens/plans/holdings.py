@@ -167,14 +167,28 @@ def portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def summary_figures(x: NetWorthWithHoldings) -> DataFrame:
     last = x.bounds.select(P, "first_date", "last_date")
-    probes = x.all_listed.join(last.select(P, F.col("last_date").alias("date")), P)
-    at_last = bal.account_balances_at(x.winners, probes)
+    # One as-of pass answers every account on the last day and one year earlier.
+    days = last.select(
+        P,
+        F.explode(
+            F.array(
+                F.struct(F.lit(True).alias("is_last"), F.col("last_date").alias("date")),
+                F.struct(F.lit(False).alias("is_last"), F.greatest("first_date", F.add_months("last_date", -12)).alias("date")),
+            )
+        ).alias("_d"),
+    ).select(P, "_d.is_last", "_d.date")
+    probes = x.all_listed.join(days, P)
+    at = bal.account_balances_at(x.winners, probes)
     zero = F.lit(0).cast(MONEY)
-    on_last = at_last.groupBy(P).agg(
-        money_sum("balance").alias("total"),
-        (-F.coalesce(F.sum(F.when(F.col("balance") < 0, money("balance"))), zero)).cast("double").alias("credit"),
-        F.count(F.when(F.col("balance") > 0, 1)).alias("positive_accounts"),
-        F.count(F.when(F.col("balance") < 0, 1)).alias("negative_accounts"),
+    on_last = at.groupBy(P).agg(
+        F.sum(F.when(F.col("is_last"), money("balance"))).cast("double").alias("total"),
+        (-F.coalesce(F.sum(F.when(F.col("is_last") & (F.col("balance") < 0), money("balance"))), zero)).cast("double").alias("credit"),
+        F.count(F.when(F.col("is_last") & (F.col("balance") > 0), 1)).alias("positive_accounts"),
+        F.count(F.when(F.col("is_last") & (F.col("balance") < 0), 1)).alias("negative_accounts"),
+        (
+            F.coalesce(F.sum(F.when(F.col("is_last"), money("balance"))), zero)
+            - F.coalesce(F.sum(F.when(~F.col("is_last"), money("balance"))), zero)
+        ).cast("double").alias("year_change"),
     )
     reg = bal.account_registry(x.accounts)
     counts = reg.groupBy(P).agg(
@@ -194,17 +208,12 @@ def summary_figures(x: NetWorthWithHoldings) -> DataFrame:
         F.count(F.lit(1)).alias("_hdays"),
         F.max_by(F.col("valuation") - F.col("balance"), F.col("date")).alias("unrealized_gain"),
     )
-    year_ago = last.select(
-        P, F.greatest("first_date", F.add_months("last_date", -12)).alias("date")
-    )
-    then = bal.total_at(x.winners, year_ago, out="_then")
     out = (
         last.join(on_last, P, "left")
         .join(counts, P, "left")
         .join(has_hold, P, "left")
         .join(used_rows, P, "left")
         .join(hold_days, P, "left")
-        .join(then.select(P, "_then"), P, "left")
     )
     return out.select(
         P,
@@ -215,7 +224,7 @@ def summary_figures(x: NetWorthWithHoldings) -> DataFrame:
         (F.coalesce("_active", F.lit(0)) + F.coalesce("_h", F.lit(0))).cast("bigint").alias("active_accounts"),
         F.coalesce("closed_accounts", F.lit(0)).cast("bigint").alias("closed_accounts"),
         (F.coalesce("_rows", F.lit(0)) + F.coalesce("_hdays", F.lit(0))).cast("bigint").alias("ledger_rows"),
-        (money("total") - money("_then")).cast("double").alias("year_change"),
+        "year_change",
         "unrealized_gain",
     )
 
