@@ -141,6 +141,36 @@ def running_total_at(
     )
 
 
+def running_totals_at(
+    deltas: DataFrame,
+    probes: DataFrame,
+    keys: Sequence[str],
+    columns: dict[str, str],
+    event_date: str = "date",
+    probe_date: str = "date",
+) -> DataFrame:
+    """Like ``running_total_at`` for several delta columns at once (``{out: delta}``),
+    so one window pass answers all of them."""
+    ev = deltas.select(
+        *keys,
+        F.col(event_date).alias("_at"),
+        *[F.col(d).alias(f"_d_{o}") for o, d in columns.items()],
+        F.lit(False).alias(_FLAG),
+    )
+    pr = probes.withColumn("_at", F.col(probe_date)).withColumn(_FLAG, F.lit(True))
+    union = pr.unionByName(ev, allowMissingColumns=True)
+    w = (
+        Window.partitionBy(*keys)
+        .orderBy(F.col("_at"), F.col(_FLAG))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    out = union.select(
+        *[c for c in union.columns if not c.startswith("_d_")],
+        *[F.coalesce(F.sum(f"_d_{o}").over(w), F.lit(0).cast(MONEY)).cast("double").alias(o) for o in columns],
+    )
+    return out.where(F.col(_FLAG)).drop(_FLAG, "_at")
+
+
 def fill_gaps(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str], direction: str = "forward") -> DataFrame:
     """Carry the last non-null value forward (or the next one backward), with no age limit.
 

@@ -22,8 +22,10 @@ from ledgerlens.operators.series import (
     money_sum,
     month_ends,
     running_total_at,
+    running_totals_at,
     split_sign,
 )
+from ledgerlens.session import reuse
 from ledgerlens.sources.tables import read_accounts, read_fx_rates, read_ledger
 
 A = "account_id"
@@ -41,17 +43,22 @@ LATEST_DAYS = 3
 
 
 class BalanceInputs:
-    """The reduced inputs shared by the balance queries of one data folder."""
+    """The reduced inputs shared by the balance queries of one data folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``keep_winners`` caches the day winners for queries that read them in
+    more than one branch (an account series and a total series)."""
+
+    def __init__(self, spark: SparkSession, root: str, keep_winners: bool = False):
         self.accounts = read_accounts(spark, root)
         self.ledger = read_ledger(spark, root)
         self.listed = bal.listed_accounts(self.accounts)
+        self.keep_winners = keep_winners
 
     @cached_property
     def winners(self) -> DataFrame:
         """Day winners of listed accounts."""
-        return bal.listed_winners(self.ledger, self.accounts)
+        won = bal.listed_winners(self.ledger, self.accounts)
+        return reuse(won) if self.keep_winners else won
 
     @cached_property
     def bounds(self) -> DataFrame:
@@ -209,7 +216,7 @@ def trailing_mean(df: DataFrame, keys, value: str, days: int, out: str) -> DataF
 
 def rolling_balances(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Seven-day trailing mean of every account and of the total, split by sign."""
-    x = BalanceInputs(spark, root)
+    x = BalanceInputs(spark, root, keep_winners=True)
     series = trailing_mean(daily_series_with_total(x), [P, A], "balance", days, "mean")
     pos, neg = split_sign("mean")
     return series.select(P, A, "date", "mean", pos.alias("positive"), neg.alias("negative"))
@@ -353,10 +360,13 @@ def net_worth_gbp(spark: SparkSession, root: str, currency: str = "MXN") -> Data
     x = BalanceInputs(spark, root)
     fx = read_fx_rates(spark, root)
     reg = x.registry().select(P, A, F.coalesce(F.col("currency") == currency, F.lit(False)).alias("_foreign"))
-    tagged = x.winners.join(reg, [P, A])
+    tagged = bal.balance_deltas(x.winners).join(reg, [P, A])
+    split = tagged.groupBy(P, "date").agg(
+        F.sum(F.when(F.col("_foreign"), F.col("delta"))).alias("_fd"),
+        F.sum(F.when(~F.col("_foreign"), F.col("delta"))).alias("_hd"),
+    )
     probes = calendar_days(x.bounds, "first_date", "last_date", [P])
-    foreign = running_total_at(bal.portfolio_deltas(tagged.where("_foreign")), probes, [P], "delta", "foreign_total")
-    both = running_total_at(bal.portfolio_deltas(tagged.where(~F.col("_foreign"))), foreign, [P], "delta", "home_total")
+    both = running_totals_at(split, probes, [P], {"foreign_total": "_fd", "home_total": "_hd"})
     span = x.bounds.agg(F.min("first_date").alias("lo"), F.max("last_date").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("date"))
     # One row per day of the overall date span: bounded by the calendar, safe to broadcast.
