@@ -82,3 +82,34 @@ class VersionedTable:
         cols = [F.lit(v).alias(k) for k, v in meta.items()]
         self.spark.range(1).select(*cols).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{COMMITS}/v={version}")
         return version
+
+
+class ChangeLog:
+    """An append-only table of whole per-key rows written by micro-batches.
+
+    Each micro-batch writes only the keys it changed into its own folder
+    ``batch=<id>`` (overwritten if the batch is replayed, so a replay is
+    idempotent); the current table is the row of the latest batch per key.
+    A micro-batch therefore costs its own size, not the size of the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+
+    def exists(self) -> bool:
+        fs, p = _fs(self.spark, self.root)
+        return fs.exists(p) and any(s.getPath().getName().startswith("batch=") for s in fs.listStatus(p))
+
+    def current(self) -> DataFrame | None:
+        """Latest row per key over all batches (None before the first batch)."""
+        if not self.exists():
+            return None
+        log = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/batch=*")
+        values = [c for c in log.columns if c not in self.keys and c != "batch"]
+        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -4,13 +4,10 @@ Landed files of ledger rows (or quote fetches) are read as a stream.  A
 streaming aggregation keeps, per key, the winner so far in the state store
 (held in the checkpoint), so a late row that beats the current winner
 replaces it and a repeated row changes nothing.  Each micro-batch emits only
-the keys it changed (``update`` mode) and ``foreachBatch`` merges them into a
-versioned table by key.  Merging full per-key values is idempotent, so a
-micro-batch replayed after a stop leaves the table as one complete run would;
-the batch id is also recorded with each table version and a replayed batch
-that was already applied is skipped.  Each micro-batch is materialized once
-with a reliable checkpoint (``spark.checkpoint.dir``) because it is read more
-than once while merging.
+the keys it changed (``update`` mode) and ``foreachBatch`` appends those whole
+per-key rows to a change log (``sources.versioned.ChangeLog``) in a folder of
+its own: a micro-batch costs its own size, a replay after a stop rewrites the
+same folder, and the current table is the latest row per key.
 """
 
 from __future__ import annotations
@@ -22,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.operators import balances as bal
 from ledgerlens.operators import prices as px
 from ledgerlens.operators.series import P
-from ledgerlens.sources.versioned import VersionedTable
+from ledgerlens.sources.versioned import ChangeLog
 
 A = "account_id"
 LEDGER_SCHEMA = (
@@ -69,18 +66,6 @@ def latest_bar_updates(quote_stream: DataFrame) -> DataFrame:
     return agg.select(*BAR_KEY, "_b.close", "_b.adjusted_close", "_b.currency")
 
 
-def merge_by_key(table: VersionedTable, updates: DataFrame, keys: list[str], batch_id: int, sort_by: list[str]) -> bool:
-    """Replace the rows of ``keys`` present in ``updates`` and add new ones, as a new version.
-    Returns False (and writes nothing) when this batch was already applied."""
-    meta = table.metadata()
-    if meta is not None and meta.get("batch_id", -1) >= batch_id:
-        return False
-    old = table.read()
-    merged = updates if old is None else old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    table.write(merged, metadata={"batch_id": batch_id}, sort_by=sort_by)
-    return True
-
-
 def _run(query_builder, trigger_once: bool) -> StreamingQuery:
     q = query_builder.trigger(availableNow=True).start() if trigger_once else query_builder.start()
     if trigger_once:
@@ -91,18 +76,14 @@ def _run(query_builder, trigger_once: bool) -> StreamingQuery:
 def run_end_of_day(
     spark: SparkSession, source_dir: str, table_root: str, checkpoint: str, files_per_batch: int = 1, trigger_once: bool = True
 ) -> StreamingQuery:
-    """Keep the end-of-day table at ``table_root`` up to date from ledger files landing in ``source_dir``."""
-    table = VersionedTable(spark, table_root)
+    """Keep the end-of-day change log at ``table_root`` up to date from ledger files landing in ``source_dir``."""
+    table = ChangeLog(spark, table_root, EOD_KEY)
     stream = spark.readStream.schema(LEDGER_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(table, batch.checkpoint(eager=True), EOD_KEY, batch_id, [P, A, "date"])
-
     builder = (
         end_of_day_updates(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(apply)
+        .foreachBatch(lambda batch, batch_id: table.append(batch, batch_id))
     )
     return _run(builder, trigger_once)
 
@@ -118,29 +99,23 @@ def run_net_worth(
 ) -> StreamingQuery:
     """Keep daily net worth per portfolio up to date from landing ledger files.
 
-    Each micro-batch merges its changed day winners into a winners table, then
+    Each micro-batch appends its changed day winners to a winners log, then
     recomputes the daily totals of the portfolios it touched (a late row can
-    change every later day and extend the calendar) and replaces only those
-    portfolios' rows in the totals table.
+    change every later day and extend the calendar, and calendars only grow)
+    and appends those portfolios' totals to the totals log.
     """
-    winners_table = VersionedTable(spark, f"{state_root}/winners")
-    totals_table = VersionedTable(spark, f"{state_root}/totals")
+    winners_log = ChangeLog(spark, f"{state_root}/winners", EOD_KEY)
+    totals_log = ChangeLog(spark, f"{state_root}/totals", [P, "date"])
     listed = bal.listed_accounts(accounts)
     stream = spark.readStream.schema(LEDGER_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        meta = totals_table.metadata()
-        if meta is not None and meta.get("batch_id", -1) >= batch_id:
-            return
         # Materialize the micro-batch once (reliable checkpoint): it is read twice below.
         batch = batch.checkpoint(eager=True)
-        merge_by_key(winners_table, batch, EOD_KEY, batch_id, [P, A, "date"])
+        winners_log.append(batch, batch_id)
         touched = batch.select(P).distinct()
-        winners = winners_table.read().join(touched, P, "left_semi").join(listed, [P, A], "left_semi")
-        fresh = bal.daily_net_worth(winners, bal.date_bounds(winners))
-        old = totals_table.read()
-        merged = fresh if old is None else old.join(touched, P, "left_anti").unionByName(fresh)
-        totals_table.write(merged, metadata={"batch_id": batch_id}, sort_by=[P, "date"])
+        winners = winners_log.current().join(touched, P, "left_semi").join(listed, [P, A], "left_semi")
+        totals_log.append(bal.daily_net_worth(winners, bal.date_bounds(winners)), batch_id)
 
     builder = (
         end_of_day_updates(stream)
@@ -155,22 +130,28 @@ def run_latest_bars(
     spark: SparkSession, source_dir: str, table_root: str, checkpoint: str, files_per_batch: int = 1, trigger_once: bool = True
 ) -> StreamingQuery:
     """Keep the current raw bar per (provider, symbol, date) from landing quote fetches."""
-    table = VersionedTable(spark, table_root)
+    table = ChangeLog(spark, table_root, BAR_KEY)
     stream = spark.readStream.schema(QUOTES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(table, batch.checkpoint(eager=True), BAR_KEY, batch_id, BAR_KEY)
-
     builder = (
         latest_bar_updates(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(apply)
+        .foreachBatch(lambda batch, batch_id: table.append(batch, batch_id))
     )
     return _run(builder, trigger_once)
 
 
-def current_bars(table: VersionedTable) -> DataFrame | None:
+def current_end_of_day(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The end-of-day table: the latest winner per (portfolio, account, date)."""
+    return ChangeLog(spark, table_root, EOD_KEY).current()
+
+
+def current_totals(spark: SparkSession, state_root: str) -> DataFrame | None:
+    """The daily totals table kept by ``run_net_worth``."""
+    return ChangeLog(spark, f"{state_root}/totals", [P, "date"]).current()
+
+
+def current_bars(spark: SparkSession, table_root: str) -> DataFrame | None:
     """The current-bars table: close or adjusted close chosen per series, pence turned into pounds."""
-    raw = table.read()
+    raw = ChangeLog(spark, table_root, BAR_KEY).current()
     return None if raw is None else px.major_units(raw)

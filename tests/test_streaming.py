@@ -5,7 +5,6 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import balances as bal
-from ledgerlens.sources.versioned import VersionedTable
 from ledgerlens.streaming import incremental, ledger_stream
 from tables import SCHEMAS, d, ts
 
@@ -42,7 +41,7 @@ def test_end_of_day_stream_resumes(spark, tmp_path):
     ledger_stream.run_end_of_day(spark, f"{landing}/*", f"{state}/eod", f"{state}/ckpt")
     _land(spark, landing, "f2", SECOND)
     ledger_stream.run_end_of_day(spark, f"{landing}/*", f"{state}/eod", f"{state}/ckpt")
-    got = sorted(tuple(r) for r in VersionedTable(spark, f"{state}/eod").read().select(P, A, "date", "transaction_number", "balance", "row_seq", "rows").collect())
+    got = sorted(tuple(r) for r in ledger_stream.current_end_of_day(spark, f"{state}/eod").select(P, A, "date", "transaction_number", "balance", "row_seq", "rows").collect())
     want = _batch(spark, FIRST + SECOND, lambda df: bal.end_of_day_balances(df.withColumn("balance", F.nanvl("balance", F.lit(None).cast("double")))))
     assert got == want
     a_day = [r for r in got if r[1] == "A" and r[2] == d("2024-01-01")][0]
@@ -56,7 +55,7 @@ def test_net_worth_stream_matches_batch(spark, tmp_path):
     ledger_stream.run_net_worth(spark, f"{landing}/*", accounts, state, f"{state}/ckpt")
     _land(spark, landing, "f2", SECOND)
     ledger_stream.run_net_worth(spark, f"{landing}/*", accounts, state, f"{state}/ckpt")
-    got = sorted(tuple(r) for r in VersionedTable(spark, f"{state}/totals").read().select(P, "date", "total").collect())
+    got = sorted(tuple(r) for r in ledger_stream.current_totals(spark, state).select(P, "date", "total").collect())
     ledger = spark.createDataFrame(FIRST + SECOND, SCHEMAS["ledger"])
     ledger = ledger.withColumn("balance", F.nanvl("balance", F.lit(None).cast("double")))
     winners = bal.listed_winners(ledger, accounts)
