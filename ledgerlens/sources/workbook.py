@@ -26,8 +26,9 @@ KEY = ["book_id", "sheet", "row_num"]
 
 
 def unique_cells(cells: DataFrame) -> DataFrame:
-    """One cell per position (rows repeated at a position are copies)."""
-    return cells.dropDuplicates(["book_id", "sheet", "row_num", "col_num"])
+    """One cell per position: rows repeated at a position are exact copies, so a
+    distinct (a hash aggregate, combined map-side) removes them."""
+    return cells.select("book_id", "sheet", "row_num", "col_num", "kind", "value").distinct()
 
 
 def header_names(cells: DataFrame) -> DataFrame:
@@ -45,11 +46,23 @@ def rejected_sheets(headers: DataFrame) -> DataFrame:
     return headers.where(F.col("problem").isNotNull()).select("book_id", "sheet").distinct()
 
 
+def sheet_headers(headers: DataFrame) -> DataFrame:
+    """One row per sheet: a column-number -> name map and whether the sheet is rejected.
+    A sheet's map is bounded by its number of columns."""
+    return headers.groupBy("book_id", "sheet").agg(
+        F.map_from_entries(F.collect_list(F.struct("col_num", "name"))).alias("_names"),
+        F.max(F.col("problem").isNotNull()).alias("_rejected"),
+    )
+
+
 def named_cells(cells: DataFrame, headers: DataFrame) -> DataFrame:
-    """Cells below row 0 of accepted sheets, each with its column's normalized header (null when none)."""
+    """Cells below row 0 of accepted sheets, each with its column's normalized header
+    (null when none), with one join against the per-sheet header map."""
     body = unique_cells(cells).where(F.col("row_num") > 0)
-    body = body.join(rejected_sheets(headers), ["book_id", "sheet"], "left_anti")
-    return body.join(headers.select("book_id", "sheet", "col_num", "name"), ["book_id", "sheet", "col_num"], "left")
+    joined = body.join(sheet_headers(headers), ["book_id", "sheet"], "left").where(
+        ~F.coalesce(F.col("_rejected"), F.lit(False))
+    )
+    return joined.withColumn("name", F.element_at("_names", F.col("col_num"))).drop("_names", "_rejected")
 
 
 def rows_of(named: DataFrame, fields) -> DataFrame:
