@@ -257,10 +257,6 @@ def trade_days(basis: DataFrame) -> DataFrame:
     )
 
 
-def pair_first_days(usable: DataFrame) -> DataFrame:
-    return usable.groupBy(P, "isin").agg(F.min("date").alias("first_date"))
-
-
 def daily_positions(usable: DataFrame, as_of: str) -> DataFrame:
     """Running net shares per (portfolio, security) on every day from the
     portfolio's first usable trade to ``as_of`` (0 before the security's own

@@ -71,11 +71,6 @@ def holdings_daily_totals(spark: SparkSession, root: str, as_of: str = AS_OF) ->
     return hold.holdings_totals(HoldingsInputs(spark, root, as_of).history())
 
 
-def holdings_on(history: DataFrame, on_col) -> DataFrame:
-    """Securities with invested > 0 on a per-portfolio day (``on_col`` is a column of ``history``' rows)."""
-    return history.where((F.col("date") == on_col) & (F.col("invested") > 0))
-
-
 def holdings_snapshot(spark: SparkSession, root: str, on: str = SNAPSHOT_ON) -> DataFrame:
     """Securities held at cost on the latest history day on or before ``on``, with the sign of their gain."""
     x = HoldingsInputs(spark, root)

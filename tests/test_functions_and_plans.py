@@ -145,3 +145,21 @@ def test_price_refresh_law(spark, data_dir, tmp_path):
 
     assert px.missing_dates(inputs.required(), refreshed).count() == 0
     assert jobs.refresh_price_cache(spark, root, cache_root) is None
+
+
+def test_series_helpers(spark):
+    from ledgerlens.operators.series import dedupe_last, fill_gaps, latest_rows, slice_dates
+
+    df = spark.createDataFrame(
+        [("a", dt.date(2024, 1, d), v) for d, v in [(1, None), (2, 5.0), (3, None), (4, 7.0), (5, None)]],
+        "k string, date date, v double",
+    )
+    fwd = [r["v"] for r in fill_gaps(df, ["k"], "date", ["v"]).orderBy("date").collect()]
+    bwd = [r["v"] for r in fill_gaps(df, ["k"], "date", ["v"], "backward").orderBy("date").collect()]
+    assert fwd == [None, 5.0, 5.0, 7.0, 7.0]
+    assert bwd == [5.0, 5.0, 7.0, 7.0, None]
+    last = dedupe_last(df, ["k"], [F.col("date")]).collect()
+    assert [(r["date"].day, r["v"]) for r in last] == [(5, None)]
+    top = latest_rows(df, ["k"], 2).orderBy("rank").collect()
+    assert [(r["date"].day, r["rank"]) for r in top] == [(5, 1), (4, 2)]
+    assert slice_dates(df, "2024-01-02", "2024-01-04").count() == 3
