@@ -98,3 +98,20 @@ def test_security_month_end_positions(spark, root):
     g = {(r["portfolio_id"], r["isin"], r["month_end"]): r["valuation"] for r in got.collect()}
     w = {(r["portfolio_id"], r["isin"], r["month_end"]): r["valuation"] for r in want.collect()}
     assert g == w
+
+
+def test_dashboard_smoke(spark, data_dir):
+    """The dashboard's own smoke expectations: holdings carry isin and shares, the
+    holdings account has dated balance and valuation rows, and the merged daily
+    table has a Holdings column and a total over more than ten days."""
+    from ledgerlens.plans import holdings
+
+    root = os.path.join(data_dir, "sf0.01")
+    hist = holdings.holdings_valuation_history(spark, root)
+    assert {"isin", "shares"} <= set(hist.columns) and hist.limit(1).count() == 1
+    totals = holdings.holdings_daily_totals(spark, root)
+    assert totals.where(F.col("balance").isNotNull()).limit(1).count() == 1
+    assert totals.where(F.col("valuation").isNotNull()).limit(1).count() == 1
+    merged = holdings.net_worth_with_holdings(spark, root)
+    assert {"date", "holdings", "total"} <= set(merged.columns)
+    assert merged.count() > 10
