@@ -87,14 +87,17 @@ def average_cost_basis(usable: DataFrame, extra=()) -> DataFrame:
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     zero = F.lit(0).cast(SHARES)
 
-    t = usable.select(P, "isin", "row_seq", "date", "shares", "price").withColumn(
-        "_s", F.sum(shares_dec()).over(run)
-    )
+    cols = [P, "isin", "row_seq", "date", "shares", "price"]
+    t = usable.select(*cols, *[c for c in extra if c not in cols], F.sum(shares_dec()).over(run).alias("_s"))
     low = F.least(zero, F.coalesce(F.min("_s").over(before), zero))
     t = t.withColumn("_reset", (F.col("shares") <= 0) & (F.col("_s") <= low + F.lit(EPS).cast(SHARES)))
     base = F.coalesce(F.last(F.when(F.col("_reset"), F.col("_s")), ignorenulls=True).over(run), zero)
-    t = t.withColumn("_held", F.when(F.col("_reset"), zero).otherwise(F.col("_s") - base))
-    t = t.withColumn("_seg", F.sum(F.col("_reset").cast("int")).over(run))
+    t = t.withColumns(
+        {
+            "_held": F.when(F.col("_reset"), zero).otherwise(F.col("_s") - base),
+            "_seg": F.sum(F.col("_reset").cast("int")).over(run),
+        }
+    )
     prev_held = F.lag("_held").over(order)
     # Log of the factor by which a (non-resetting) sale scales every lot.
     log_ratio = F.when(
@@ -109,8 +112,7 @@ def average_cost_basis(usable: DataFrame, extra=()) -> DataFrame:
     t = t.withColumn("_logq", F.sum("_lr").over(seg))
     is_buy = (F.col("shares") > 0) & ~F.col("_reset")
     weight = F.when(is_buy, F.col("shares") * F.exp(-F.col("_logq")))
-    t = t.withColumn("_w", weight).withColumn("_wp", weight * F.col("price"))
-    t = t.withColumn("_sw", F.sum("_w").over(seg)).withColumn("_swp", F.sum("_wp").over(seg))
+    t = t.withColumns({"_sw": F.sum(weight).over(seg), "_swp": F.sum(weight * F.col("price")).over(seg)})
     held = F.col("_held").cast("double")
     avg = F.when(F.col("_reset") | F.col("_sw").isNull(), F.lit(0.0)).otherwise(F.col("_swp") / F.col("_sw"))
     return t.select(
