@@ -46,7 +46,7 @@ def write_account_registry(spark: SparkSession, root: str, out: str) -> None:
 
 
 def write_balance_tables(spark: SparkSession, root: str, out: str) -> None:
-    """The daily balances table (partitioned by portfolio bucket) and the daily totals table."""
+    """The daily balances table and the daily totals table, clustered by portfolio and sorted by date."""
     x = balance_queries.BalanceInputs(spark, root)
     daily = bal.daily_account_balances(x.winners, x.listed, x.bounds)
     daily.repartition(P).sortWithinPartitions(P, A, "date").write.mode("overwrite").parquet(_out(out, "daily_balances"))
