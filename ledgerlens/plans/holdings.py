@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import balances as bal
 from ledgerlens.operators import holdings as hold
-from ledgerlens.operators.series import MONEY, P, money, money_sum, month_ends, running_total_at
+from ledgerlens.operators.series import MONEY, P, calendar_days, money, money_sum, month_ends, running_total_at
 from ledgerlens.plans.balances import snapshot_label
 from ledgerlens.session import reuse
 from ledgerlens.sources.tables import read_accounts, read_ledger, read_price_cache, read_trades
@@ -142,11 +142,21 @@ class NetWorthWithHoldings:
         )
 
     def daily(self) -> DataFrame:
-        total = bal.daily_net_worth(self.winners, self.bounds)
-        hold_bal = self.holding_rows.select(P, "date", F.col("balance").alias("holdings"))
-        return total.join(hold_bal, [P, "date"], "left").select(
-            P, "date", F.coalesce("holdings", F.lit(0.0)).alias("holdings"), "total"
+        """Total and Holdings balance per calendar day from one running window per
+        portfolio over the day deltas, the Holdings rows and the calendar days."""
+        probes = calendar_days(self.bounds, "first_date", "last_date", [P]).withColumn("_probe", F.lit(True))
+        deltas = bal.portfolio_deltas(self.winners).withColumn("_probe", F.lit(False))
+        held = self.holding_rows.select(P, "date", F.col("balance").alias("_h"), F.lit(False).alias("_probe"))
+        union = probes.unionByName(deltas, allowMissingColumns=True).unionByName(held, allowMissingColumns=True)
+        w = Window.partitionBy(P).orderBy("date", "_probe").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = union.select(
+            P,
+            "date",
+            "_probe",
+            F.coalesce(F.last("_h", ignorenulls=True).over(w), F.lit(0.0)).alias("holdings"),
+            F.coalesce(F.sum("delta").over(w), F.lit(0).cast(MONEY)).cast("double").alias("total"),
         )
+        return out.where("_probe").select(P, "date", "holdings", "total")
 
 
 def net_worth_with_holdings(spark: SparkSession, root: str) -> DataFrame:
