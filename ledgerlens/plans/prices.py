@@ -142,3 +142,24 @@ def price_cache_refresh(spark: SparkSession, root: str) -> DataFrame:
         "blocks",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("primary_days", "secondary_days", "null_prices", "tombstones")],
     )
+
+
+def provider_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per security and month, where the required price days come from: stored
+    prices, stored tombstones, the primary or secondary provider in this refresh,
+    or new tombstones.  The five parts add up to the required days."""
+    x = RefreshInputs(spark, root)
+    required = x.required().select("isin", "date")
+    stored = x.current.select("isin", "date", F.col("is_tombstone").alias("_stored_dead"))
+    fetched = x.fetched().select("isin", "date", F.col("provider").alias("_provider"))
+    dead = x.tombstones().select("isin", "date", F.lit(True).alias("_new_dead"))
+    rows = required.join(stored, ["isin", "date"], "left").join(fetched, ["isin", "date"], "left").join(dead, ["isin", "date"], "left")
+    stored_now = F.col("_stored_dead").isNotNull()
+    return rows.groupBy("isin", F.last_day("date").alias("month_end")).agg(
+        F.count(F.lit(1)).alias("required_days"),
+        F.count(F.when(stored_now & ~F.col("_stored_dead"), 1)).alias("cached_days"),
+        F.count(F.when(stored_now & F.col("_stored_dead"), 1)).alias("cached_tombstones"),
+        F.count(F.when(~stored_now & (F.col("_provider") == "primary"), 1)).alias("primary_days"),
+        F.count(F.when(~stored_now & (F.col("_provider") == "secondary"), 1)).alias("secondary_days"),
+        F.count(F.when(F.col("_new_dead"), 1)).alias("new_tombstones"),
+    )

@@ -115,3 +115,11 @@ def test_dashboard_smoke(spark, data_dir):
     merged = holdings.net_worth_with_holdings(spark, root)
     assert {"date", "holdings", "total"} <= set(merged.columns)
     assert merged.count() > 10
+
+
+def test_provider_coverage_adds_up(spark, root):
+    cov = prices.provider_coverage(spark, root).collect()
+    parts = ("cached_days", "cached_tombstones", "primary_days", "secondary_days", "new_tombstones")
+    assert all(sum(r[p] for p in parts) == r["required_days"] for r in cov)
+    assert sum(r["required_days"] for r in cov) == prices.required_price_dates(spark, root).count()
+    assert sum(r["new_tombstones"] for r in cov) == prices.price_tombstones(spark, root).count()
