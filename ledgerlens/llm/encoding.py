@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 # A space inside or at the end of a run of white space: there the tokenizer's own
 # splitting depends on what surrounds the space.
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+_OTHER_SPACE = re.compile(r"[^\S\n]")
 # Printable ASCII punctuation except the apostrophe, which may begin a contraction.
 _PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _LAST_PLAIN_LETTER = "ɏ"
@@ -34,25 +35,41 @@ class _Letters(dict):
         return self[code]
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit bytes."""
+    return np.array(ids, dtype="<u4").tobytes()
+
+
 class _Words(dict):
-    """Ids of a word with the space before it, as little-endian unsigned 32-bit bytes."""
+    """Ids of a word after ``space`` (a space, or nothing where a line begins)."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, space: str, line_starts: _Words | None = None):
         super().__init__()
         self.tokenizer, self.model = tokenizer, tokenizer.model
-        self.letters, self.tails = _Letters(), {"": []}
+        self.space, self.line_starts = space, self if line_starts is None else line_starts
+        self.letters, self.tails = _Letters(), {}
+
+    def whole(self, text: str) -> bytes:
+        return _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def tail(self, text: str) -> bytes:
+        if text not in self.tails:
+            self.tails[text] = self.whole(text)
+        return self.tails[text]
 
     def __missing__(self, word: str) -> bytes:
         core = word.rstrip(_PUNCTUATION)
         if core.isalpha() and (core.isascii() or max(core) <= _LAST_PLAIN_LETTER):
-            tail = word[len(core) :]
-            if tail not in self.tails:
-                self.tails[tail] = self.tokenizer.encode(tail, add_special_tokens=False).ids
-            spelled = "Ġ" + (core if core.isascii() else core.translate(self.letters))
-            ids = [token.id for token in self.model.tokenize(spelled)] + self.tails[tail]
+            if core == word:
+                spelled = core if core.isascii() else core.translate(self.letters)
+                found = _as_bytes([token.id for token in self.model.tokenize("Ġ" + spelled if self.space else spelled)])
+            else:
+                found = self[core] + self.tail(word[len(core) :])
+        elif "\n" in word and all(lines := word.split("\n")) and not _OTHER_SPACE.search(word):
+            found = self[lines[0]] + b"".join(self.tail("\n") + self.line_starts[line] for line in lines[1:])
         else:
-            ids = self.tokenizer.encode(" " + word, add_special_tokens=False).ids
-        self[word] = found = np.array(ids, dtype="<u4").tobytes()
+            found = self.whole(self.space + word)
+        self[word] = found
         return found
 
 
@@ -69,7 +86,7 @@ class TextEncoder:
     :param cached_words: the cache is emptied when it holds more words than this.
     """
 
-    def __init__(self, path: str, cached_words: int = 400_000):
+    def __init__(self, path: str, cached_words: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.cached_words = cached_words
@@ -83,21 +100,20 @@ class TextEncoder:
             and not described["normalizer"]
             and all(token["special"] for token in described["added_tokens"])
         )
-        self.words = _Words(self.tokenizer)
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self.line_starts = _Words(self.tokenizer, "")
+        self.words = _Words(self.tokenizer, " ", self.line_starts)
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit bytes; none for an empty or missing text."""
         if not text:
             return b""
         if not self.by_word or _INNER_SPACE.search(text):
-            return self._whole(text)
-        if len(self.words) > self.cached_words:
+            return self.words.whole(text)
+        if len(self.words) + len(self.line_starts) > self.cached_words:
             self.words.clear()
+            self.line_starts.clear()
         first, *rest = text.split(" ")
-        return (self._whole(first) if first else b"") + b"".join(map(self.words.__getitem__, rest))
+        return (self.line_starts[first] if first else b"") + b"".join(map(self.words.__getitem__, rest))
 
 
 @lru_cache(maxsize=2)
