@@ -21,17 +21,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     every edge points at its component's smallest node.  The number of passes grows
     with the logarithm of the longest path; nothing is collected.
     """
-    links = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    links, state = staged(links, "links"), None
-    while True:
+    links = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    links = staged(links.distinct(), "links")
+    while not _all_stars(links):
         both = links.union(links.select("v", "u"))
-        larger = _with_least(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
+        larger = _with_least(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
         smaller = _with_least(larger)
         handed = smaller.select(F.col("v").alias("u"), F.col("least").alias("v")).union(smaller.select("u", F.col("least").alias("v")))
         links = staged(handed.where("u <> v").distinct(), "links")
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
-    found = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    return found.union(links.select("v", "v")).distinct()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(links.select("v", "v").distinct())
+
+
+def _all_stars(links: DataFrame) -> bool:
+    """Whether each node points at one other at most, and none that points is pointed at."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("points")).union(links.select("v", F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.sum("points").alias("out"), F.min("points").alias("least"))
+    return nodes.where((F.col("out") > 1) | ((F.col("out") == 1) & (F.col("least") == 0))).isEmpty()

@@ -167,7 +167,7 @@ def _filter_of(ids: DataFrame) -> np.ndarray:
 
 def _full_sets(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
     """``id`` and ``shingles`` of the documents in ``pairs``."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     bits = _filter_of(ids)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,8 +227,8 @@ def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, id_col: st
     Returns per document ``doc_id``, ``n_shingles`` (size of its set), ``component_id``
     (the smallest id that links reach from it, itself included) and ``kept`` (whether
     that is its own).  Texts without words, and null texts, link with nothing.  A null
-    id links with nothing and is kept.  Rows that share an id count as one document
-    with each of their texts.  Other columns are not read.
+    id links with nothing and is kept.  Rows that share an id are judged each by its
+    own text.  Other columns are not read.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = sketch_documents(texts, words)
@@ -240,13 +240,11 @@ def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, id_col: st
     pairs = candidate_pairs(classes)
     sets = _full_sets(texts, pairs, words)
     links = _confirmed(_likely_tree(pairs), sets)
-    rest = staged(_across(pairs, connected_components(links)), "open-pairs")
-    same_id = filled.join(classes.select("set_low", "set_high", F.col("size").alias("n_shingles"), "id"), ["set_low", "set_high", "n_shingles"])
-    repeated = same_id.where("doc_id <> id").select("doc_id").join(classes.select(F.col("id").alias("doc_id")), "doc_id")
-    links = links.union(_confirmed(rest, sets))
-    # An id with several texts ties their classes together.
-    links = links.union(same_id.join(repeated.distinct(), "doc_id", "left_semi").select(F.col("id").alias("a"), F.col("doc_id").alias("b")))
-    found = staged(connected_components(links), "components")
+    found = connected_components(links)
+    rest = _across(pairs, found)
+    more = _confirmed(rest, sets)
+    if not more.isEmpty():
+        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     of = classes.select("set_low", "set_high", F.col("size").alias("n_shingles"), "id")
     rows = sketches.select("doc_id", "n_shingles", "set_low", "set_high").join(of, ["set_low", "set_high", "n_shingles"], "left")
