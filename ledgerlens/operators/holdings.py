@@ -4,27 +4,16 @@ Share counts are summed as exact decimals: a sale that closes a position
 brings the running total to exactly 0, so "still held" and "reset at 0"
 decisions never depend on the order in which floating-point sums were taken.
 
-The average-cost fold is path dependent (a holding that falls to 1e-6 or
-below resets the cost to 0), so it is not a plain window sum.  It is still
-expressed with running windows, entirely inside the JVM:
-
-* ``S``  running net shares; a sale resets when ``S`` falls to within 1e-6
-  of the running minimum of ``S`` (the level at the previous reset), and the
-  holding is ``S`` minus the level of the latest reset;
-* between resets every sale scales all lots by ``held / previous held``, so
-  the average cost after trade ``t`` is the lot-price mean weighted by
-  ``shares_i / Q_i`` where ``Q_i`` is the running product of those ratios
-  (the common factor ``Q_t`` cancels).  The product is kept as a running sum
-  of logarithms.
-
-Every one of these is an associative scan, so a (portfolio, security) with
-more trades than one task should hold is walked in ordered chunks: a scan
-inside each chunk plus an exclusive scan over per-chunk summaries
-(``average_cost_basis_chunked``; ``cost_basis`` picks the plan).
+The average cost is path dependent (a holding that falls to 1e-6 shares or
+below resets it to 0), so trades are walked in order; only that step runs in
+Python, on Arrow batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,179 +68,44 @@ def usable_trades(trades: DataFrame, columns=FOLD_COLUMNS) -> DataFrame:
 def average_cost_basis(usable: DataFrame, extra=()) -> DataFrame:
     """The state after every usable trade: held, avg_cost and invested = held x avg_cost.
 
-    Trades of one (portfolio, security) are walked in (date, row_seq) order.
+    Trades of one (portfolio, security) are walked in (date, row_seq) order.  A buy
+    averages its price into the cost; a sale keeps the cost, and one that leaves at most
+    ``EPS`` shares closes the position.  Each state follows from the one before, so a
+    pair is read by one task, but as a stream: memory does not grow with its trades.
     ``extra`` input columns (such as shares and price) are carried to the output.
     """
-    order = Window.partitionBy(P, "isin").orderBy("date", "row_seq")
-    run = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    zero = F.lit(0).cast(SHARES)
-
     cols = [P, "isin", "row_seq", "date", "shares", "price"]
-    t = usable.select(*cols, *[c for c in extra if c not in cols], F.sum(shares_dec()).over(run).alias("_s"))
-    low = F.least(zero, F.coalesce(F.min("_s").over(before), zero))
-    t = t.withColumn("_reset", (F.col("shares") <= 0) & (F.col("_s") <= low + F.lit(EPS).cast(SHARES)))
-    base = F.coalesce(F.last(F.when(F.col("_reset"), F.col("_s")), ignorenulls=True).over(run), zero)
-    t = t.withColumns(
-        {
-            "_held": F.when(F.col("_reset"), zero).otherwise(F.col("_s") - base),
-            "_seg": F.sum(F.col("_reset").cast("int")).over(run),
-        }
-    )
-    prev_held = F.lag("_held").over(order)
-    # Log of the factor by which a (non-resetting) sale scales every lot.
-    log_ratio = F.when(
-        (F.col("shares") <= 0) & ~F.col("_reset"),
-        F.log(F.col("_held").cast("double") / prev_held.cast("double")),
-    ).otherwise(F.lit(0.0))
-    t = t.withColumn("_lr", log_ratio)
-
-    seg = Window.partitionBy(P, "isin", "_seg").orderBy("date", "row_seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    t = t.withColumn("_logq", F.sum("_lr").over(seg))
-    is_buy = (F.col("shares") > 0) & ~F.col("_reset")
-    weight = F.when(is_buy, F.col("shares") * F.exp(-F.col("_logq")))
-    t = t.withColumns({"_sw": F.sum(weight).over(seg), "_swp": F.sum(weight * F.col("price")).over(seg)})
-    held = F.col("_held").cast("double")
-    avg = F.when(F.col("_reset") | F.col("_sw").isNull(), F.lit(0.0)).otherwise(F.col("_swp") / F.col("_sw"))
-    return t.select(
-        P,
-        "isin",
-        "row_seq",
-        "date",
-        held.alias("held"),
-        avg.alias("avg_cost"),
-        (held * avg).alias("invested"),
-        *extra,
-    )
-
-
-def average_cost_basis_chunked(usable: DataFrame, chunk_rows: int, extra=()) -> DataFrame:
-    """The same fold as ``average_cost_basis``, for (portfolio, security) pairs
-    too large for one task.
-
-    Each pair's trades are cut into ordered chunks of at most ``chunk_rows``
-    rows (same day, consecutive ``row_seq`` block).  Every running quantity of
-    the fold is an associative scan, so it is computed as a scan inside each
-    chunk plus an exclusive scan over the small per-chunk summaries:
-
-    1. running shares ``S`` (sum) and the running minimum of ``S``;
-    2. the level of ``S`` at the latest reset, the reset count and the
-       previous row's holding;
-    3. the running log of sale ratios and its value at the latest reset;
-    4. the running sums of lot weights and weighted prices (exact decimals,
-       so the part after the latest reset is an exact difference).
-    """
-    key = [P, "isin"]
-    order = ["date", "row_seq"]
-    zero = F.lit(0).cast(SHARES)
-    chunk = F.struct(F.col("date"), F.floor(F.col("row_seq") / chunk_rows).alias("block"))
-    t = usable.select(P, "isin", "row_seq", "date", "shares", "price").withColumn("_chunk", chunk)
-    within = Window.partitionBy(*key, "_chunk").orderBy(*order)
-    w_run = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_before = within.rowsBetween(Window.unboundedPreceding, -1)
-    chunks = Window.partitionBy(*key).orderBy("_chunk")
-    c_before = chunks.rowsBetween(Window.unboundedPreceding, -1)
-    ck = key + ["_chunk"]
-    last_row = F.struct(*[F.col(c) for c in order])
-
-    # 1. running shares and their running minimum.
-    t = t.withColumn("_sl", F.sum(shares_dec()).over(w_run)).withColumn("_ml", F.min("_sl").over(w_before))
-    c1 = t.groupBy(*ck).agg(F.sum(shares_dec()).alias("_tot"), F.min("_sl").alias("_min_l"))
-    c1 = c1.select(
-        *ck,
-        F.coalesce(F.sum("_tot").over(c_before), zero).alias("_off"),
-        F.min(F.col("_min_l") + F.coalesce(F.sum("_tot").over(c_before), zero)).over(c_before).alias("_prev_min"),
-    )
-    t = t.join(c1, ck)
-    t = t.withColumn("_s", F.col("_off") + F.col("_sl"))
-    low = F.least(zero, F.coalesce(F.col("_prev_min"), zero), F.coalesce(F.col("_off") + F.col("_ml"), zero))
-    t = t.withColumn("_reset", (F.col("shares") <= 0) & (F.col("_s") <= low + F.lit(EPS).cast(SHARES)))
-
-    # 2. level at the latest reset, reset count, holding.
-    t = t.withColumn("_base_l", F.last(F.when(F.col("_reset"), F.col("_s")), ignorenulls=True).over(w_run)).withColumn(
-        "_seg_l", F.sum(F.col("_reset").cast("int")).over(w_run)
-    )
-    c2 = t.groupBy(*ck).agg(
-        F.max_by(F.col("_s"), F.when(F.col("_reset"), last_row)).alias("_last_reset_s"),
-        F.sum(F.col("_reset").cast("int")).alias("_resets"),
-    )
-    c2 = c2.select(
-        *ck,
-        F.last("_last_reset_s", ignorenulls=True).over(c_before).alias("_prev_base"),
-        F.coalesce(F.sum("_resets").over(c_before), F.lit(0)).alias("_prev_resets"),
-    )
-    t = t.join(c2, ck)
-    base = F.coalesce(F.col("_base_l"), F.col("_prev_base"), zero)
-    t = t.withColumn("_held", F.when(F.col("_reset"), zero).otherwise(F.col("_s") - base))
-    c3 = t.groupBy(*ck).agg(F.max_by("_held", last_row).alias("_last_held"))
-    c3 = c3.select(*ck, F.lag("_last_held").over(chunks).alias("_prev_chunk_held"))
-    t = t.join(c3, ck)
-    prev_held = F.coalesce(F.lag("_held").over(within), F.col("_prev_chunk_held"))
-    lr = F.when(
-        (F.col("shares") <= 0) & ~F.col("_reset"),
-        F.log(F.col("_held").cast("double") / prev_held.cast("double")),
-    ).otherwise(F.lit(0.0))
-    t = t.withColumn("_lr", lr)
-
-    # 3. running log of sale ratios since the latest reset.
-    t = t.withColumn("_ll", F.sum("_lr").over(w_run))
-    c4 = t.groupBy(*ck).agg(F.sum("_lr").alias("_lsum"))
-    c4 = c4.select(*ck, F.coalesce(F.sum("_lsum").over(c_before), F.lit(0.0)).alias("_loff"))
-    t = t.join(c4, ck).withColumn("_L", F.col("_loff") + F.col("_ll"))
-    t = t.withColumn("_lreset_l", F.last(F.when(F.col("_reset"), F.col("_L")), ignorenulls=True).over(w_run))
-    c5 = t.groupBy(*ck).agg(F.max_by(F.col("_L"), F.when(F.col("_reset"), last_row)).alias("_last_reset_L"))
-    c5 = c5.select(*ck, F.last("_last_reset_L", ignorenulls=True).over(c_before).alias("_prev_lreset"))
-    t = t.join(c5, ck)
-    logq = F.col("_L") - F.coalesce(F.col("_lreset_l"), F.col("_prev_lreset"), F.lit(0.0))
-    is_buy = (F.col("shares") > 0) & ~F.col("_reset")
-    weight = F.when(is_buy, F.col("shares") * F.exp(-logq)).otherwise(F.lit(0.0))
-    t = t.withColumn("_w", weight.cast(MONEY)).withColumn("_wp", (weight * F.col("price")).cast(MONEY))
-    t = t.withColumn("_wp", F.coalesce(F.col("_wp"), F.lit(0).cast(MONEY)))
-
-    # 4. running lot weights and weighted prices since the latest reset.
-    t = t.withColumn("_swl", F.sum("_w").over(w_run)).withColumn("_swpl", F.sum("_wp").over(w_run))
-    c6 = t.groupBy(*ck).agg(F.sum("_w").alias("_wt"), F.sum("_wp").alias("_wpt"))
-    c6 = c6.select(
-        *ck,
-        F.coalesce(F.sum("_wt").over(c_before), F.lit(0).cast(MONEY)).alias("_woff"),
-        F.coalesce(F.sum("_wpt").over(c_before), F.lit(0).cast(MONEY)).alias("_wpoff"),
-    )
-    t = t.join(c6, ck).withColumn("_W", F.col("_woff") + F.col("_swl")).withColumn("_WP", F.col("_wpoff") + F.col("_swpl"))
-    t = t.withColumn("_wreset_l", F.last(F.when(F.col("_reset"), F.struct("_W", "_WP")), ignorenulls=True).over(w_run))
-    c7 = t.groupBy(*ck).agg(F.max_by(F.struct("_W", "_WP"), F.when(F.col("_reset"), last_row)).alias("_last_reset_w"))
-    c7 = c7.select(*ck, F.last("_last_reset_w", ignorenulls=True).over(c_before).alias("_prev_wreset"))
-    t = t.join(c7, ck)
-    at_reset = F.coalesce(F.col("_wreset_l"), F.col("_prev_wreset"))
-    sw = (F.col("_W") - F.coalesce(at_reset["_W"], F.lit(0).cast(MONEY))).cast("double")
-    swp = (F.col("_WP") - F.coalesce(at_reset["_WP"], F.lit(0).cast(MONEY))).cast("double")
-    held = F.col("_held").cast("double")
-    avg = F.when(F.col("_reset") | (sw == 0), F.lit(0.0)).otherwise(swp / sw)
-    return t.select(
-        P, "isin", "row_seq", "date", held.alias("held"), avg.alias("avg_cost"), (held * avg).alias("invested"), *extra
-    )
-
-
-def cost_basis(usable: DataFrame, max_rows_per_pair: int = 2_000_000, extra=()) -> DataFrame:
-    """The average-cost fold, split into chunks when some (portfolio, security)
-    has more than ``max_rows_per_pair`` usable trades.
-
-    One small aggregate (the largest pair's row count, a single number) decides
-    the plan: ordinary running windows per pair, or the chunked two-level scan
-    whose tasks are bounded by ``max_rows_per_pair`` rows.
-    """
-    largest = usable.groupBy(P, "isin").count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_rows_per_pair:
-        return average_cost_basis(usable, extra)
-    return average_cost_basis_chunked(usable, max_rows_per_pair, extra)
+    rows = usable.select(*cols, *[c for c in extra if c not in cols])
+    ordered = rows.repartition(P, "isin").sortWithinPartitions(P, "isin", "date", "row_seq")
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields]
+    walked = ordered.mapInArrow(_walk_costs, ", ".join([*fields, "held double", "avg_cost double", "invested double"]))
+    return walked.select(P, "isin", "row_seq", "date", "held", "avg_cost", "invested", *extra)
+
+
+def _walk_costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add held, avg_cost and invested to trades sorted by pair and order."""
+    pair, held, cost = None, 0.0, 0.0
+    for batch in batches:
+        states = []
+        for portfolio, isin, shares, price in zip(*(batch.column(name).to_pylist() for name in (P, "isin", "shares", "price"))):
+            if pair != (portfolio, isin):
+                pair, held, cost = (portfolio, isin), 0.0, 0.0
+            if shares > 0:
+                cost = (held * cost + shares * price) / (held + shares)
+                held += shares
+            else:
+                held += shares
+                if held <= EPS:
+                    held, cost = 0.0, 0.0
+            states.append((held, cost, held * cost))
+        columns = [pa.array(c, pa.float64()) for c in zip(*states)] if states else [pa.array([], pa.float64())] * 3
+        yield pa.record_batch([*batch.columns, *columns], names=[*batch.schema.names, "held", "avg_cost", "invested"])
 
 
 def trade_days(basis: DataFrame) -> DataFrame:
     """Per (portfolio, security, trade day), from the fold's output (carrying
     shares and price): net traded shares, invested after the day's last trade
-    and the price on the day's last row (which may be null).  The fold's rows
-    are already partitioned by (portfolio, security), so this needs no shuffle."""
+    and the price on the day's last row (which may be null)."""
     return basis.groupBy(P, "isin", "date").agg(
         F.sum(shares_dec()).alias("traded"),
         F.max_by(F.struct(F.col("price").alias("price")), F.col("row_seq")).alias("last_price"),
@@ -311,7 +165,7 @@ def valuation_history(usable: DataFrame, current: DataFrame, as_of: str) -> Data
     pair's first trade to the day; else the price on the last row of the
     latest trade day (null if that price is null); else the next day's price.
     """
-    basis = cost_basis(usable, extra=("shares", "price"))
+    basis = average_cost_basis(usable, extra=("shares", "price"))
     days = trade_days(basis)
     first = days.groupBy(P, "isin").agg(F.min("date").alias("first_date"))
     probes = calendar_days(first.withColumn("_end", F.to_date(F.lit(as_of))), "first_date", "_end", [P, "isin", "first_date"])

@@ -369,11 +369,11 @@ def net_worth_gbp(spark: SparkSession, root: str, currency: str = "MXN") -> Data
     both = running_totals_at(split, probes, [P], {"foreign_total": "_fd", "home_total": "_hd"})
     span = x.bounds.agg(F.min("first_date").alias("lo"), F.max("last_date").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("date"))
-    # One row per day of the overall date span: bounded by the calendar, safe to broadcast.
-    rates = F.broadcast(day_rates(fx, currency, days))
-    j = both.join(rates, "date", "left")
-    foreign_gbp = money("foreign_total") * money("rate")
-    total = (foreign_gbp + money("home_total")).cast("double")
+    j = both.join(day_rates(fx, currency, days), "date", "left")
+    # Without a balance in the currency no rate is needed.
+    nothing = F.coalesce(F.col("foreign_total"), F.lit(0)) == 0
+    foreign_gbp = F.when(nothing, F.lit(0)).otherwise(money("foreign_total") * money("rate"))
+    total = (foreign_gbp + F.coalesce(money("home_total"), F.lit(0))).cast("double")
     return j.select(
         P,
         "date",

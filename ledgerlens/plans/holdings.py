@@ -29,7 +29,7 @@ def trades_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def average_cost_basis(spark: SparkSession, root: str) -> DataFrame:
     """Holding, average cost and invested amount after every usable trade."""
-    return hold.cost_basis(hold.usable_trades(read_trades(spark, root)))
+    return hold.average_cost_basis(hold.usable_trades(read_trades(spark, root)))
 
 
 def daily_positions(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -325,13 +325,11 @@ def security_exposure(spark: SparkSession, root: str, as_of: str = AS_OF) -> Dat
 
 
 def held_securities_count_approx(
-    spark: SparkSession, root: str, start: str = COUNT_FROM, end: str = COUNT_TO, rsd: float = 0.01, exact_below: int = 200
+    spark: SparkSession, root: str, start: str = COUNT_FROM, end: str = COUNT_TO
 ) -> DataFrame:
-    """Approximate number of distinct securities held (> 1e-6 shares) in any portfolio at each month-end.
+    """Number of distinct securities held (> 1e-6 shares) in any portfolio at each month-end.
 
-    Positions are evaluated only at month-ends (no daily grid).  The count is
-    a HyperLogLog estimate; months whose estimate is small are recounted
-    exactly, so small counts carry no sketch error.
+    Positions are evaluated only at month-ends (no daily grid), and counted exactly.
     """
     usable = hold.usable_trades(read_trades(spark, root))
     per_day = usable.groupBy(P, "isin", "date").agg(F.sum(hold.shares_dec()).alias("traded"))
@@ -343,12 +341,8 @@ def held_securities_count_approx(
         spark.range(1).select(s.alias("_s"), e.alias("_e")), "_s", "_e", []
     ).select("month_end")
     held = pos.where(F.col("shares") > hold.EPS).select("month_end", "isin")
-    est = held.groupBy("month_end").agg(F.approx_count_distinct("isin", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("month_end")
-    exact = held.join(small, "month_end", "left_semi").distinct().groupBy("month_end").agg(F.count(F.lit(1)).alias("_exact"))
-    return months.join(est, "month_end", "left").join(exact, "month_end", "left").select(
-        "month_end", F.coalesce("_exact", "_est", F.lit(0)).cast("bigint").alias("held")
-    )
+    counts = held.distinct().groupBy("month_end").agg(F.count(F.lit(1)).alias("n"))
+    return months.join(counts, "month_end", "left").select("month_end", F.coalesce("n", F.lit(0)).cast("bigint").alias("held"))
 
 
 def security_month_end_positions(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:

@@ -103,8 +103,11 @@ def append_holdings_account(spark: SparkSession, root: str, out: str) -> None:
         .drop("_m")
     )
     x.accounts.unionByName(holding_accounts).write.mode("overwrite").parquet(_out(out, "accounts_with_holdings"))
-    rows = x.holding_rows.select(P, A, "date", "transaction_number", "balance")
-    x.ledger.select(P, A, "date", "transaction_number", "balance").unionByName(rows).write.mode("overwrite").parquet(
+    # Own row numbers below all others, so that copies can still be told by them.
+    rows = x.holding_rows.select(
+        P, A, (-F.abs(F.xxhash64(P, "date"))).alias("row_seq"), "date", "transaction_number", "balance", F.col("date").cast("timestamp").alias("entered_at")
+    )
+    read_ledger(spark, root).unionByName(rows).write.mode("overwrite").parquet(
         _out(out, "ledger_with_holdings")
     )
 

@@ -8,8 +8,8 @@ tables) comes from the cluster's ``spark.checkpoint.dir`` setting.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -84,7 +84,9 @@ def reuse(df: DataFrame) -> DataFrame:
 
     Branches that read the same DataFrame would otherwise each recompute it
     (their pruned sub-plans differ, so exchange reuse does not apply).  The
-    result is cached in executor memory, spilling to local disk; if an
-    executor is lost its blocks are recomputed from the lineage.
+    result is written once to a new folder in the shared checkpoint folder:
+    it outlives executors, and no later query can mistake it for its own.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{checkpoint_root(df.sparkSession)}/reused-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

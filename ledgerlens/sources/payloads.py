@@ -28,7 +28,7 @@ def quotes_from_payloads(fetches: DataFrame) -> DataFrame:
     return bars.select(
         "provider",
         "symbol",
-        F.to_date("date").alias("date"),
+        F.try_to_date("date").alias("date"),
         "close",
         "adjusted_close",
         "currency",

@@ -15,6 +15,7 @@ import io
 import re
 import zipfile
 from datetime import datetime, timedelta
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -106,7 +107,7 @@ def decode_workbook(content: bytes) -> list[tuple[str, int, int, str, str]]:
                 moment = EXCEL_EPOCH + timedelta(days=float(v.text))
                 cells.append((name, row, col, "date", moment.replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")))
             else:
-                cells.append((name, row, col, "number", v.text))
+                cells.append((name, row, col, "number", format(Decimal(v.text), "f")))
     return cells
 
 

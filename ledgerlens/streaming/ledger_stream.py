@@ -34,16 +34,14 @@ EOD_KEY = [P, A, "date"]
 BAR_KEY = ["provider", "symbol", "date"]
 
 
-def end_of_day_updates(ledger_stream: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
+def end_of_day_updates(ledger_stream: DataFrame) -> DataFrame:
     """Per (portfolio, account, date): the closing observation so far and the
     number of distinct rows.  Copies of a row (same ``row_seq``) are dropped
-    with a watermark on ``entered_at``: copies share it, so the de-duplication
-    state only needs to span ``dedupe_delay``."""
+    however late they land, so the state holds every ``row_seq`` seen."""
     rows = (
         ledger_stream.where(F.col("date").isNotNull())
         .withColumn("balance", F.nanvl("balance", F.lit(None).cast("double")))
-        .withWatermark("entered_at", dedupe_delay)
-        .dropDuplicatesWithinWatermark(["row_seq"])
+        .dropDuplicates(["row_seq"])
     )
     key = F.struct(
         F.col("transaction_number").isNotNull(),

@@ -306,16 +306,29 @@ def test_absent_price_cache_is_empty(spark, tmp_path):
     assert read_price_cache(spark, str(tmp_path)).count() == 0
 
 
-def test_chunked_fold_matches_single_walk(spark, case_b, data_dir):
-    import os
-
-    from compare import compare_frames
+def test_shares_held_after_each_trade(spark, case_b):
     from ledgerlens.sources.tables import read_trades
 
-    for root in (case_b, os.path.join(data_dir, "odd")):
-        usable = hold.usable_trades(read_trades(spark, root))
-        single = hold.average_cost_basis(usable).toPandas()
-        chunked = hold.average_cost_basis_chunked(usable, 2).toPandas()
-        assert not compare_frames(chunked, single, ["row_seq"], rel=1e-9, abs_=1e-9)
-    forced = hold.cost_basis(hold.usable_trades(read_trades(spark, case_b)), max_rows_per_pair=2)
-    assert sorted(r["held"] for r in forced.collect()) == [0, 10, 10, 15, 20]
+    states = hold.average_cost_basis(hold.usable_trades(read_trades(spark, case_b)))
+    assert sorted(r["held"] for r in states.collect()) == [0, 10, 10, 15, 20]
+
+
+def test_rolling_balances_see_rows_that_land_later(spark, tmp_path):
+    """Rows are made up for the test; the second file is written without Spark."""
+    import pyarrow.parquet as pq
+
+    from ledgerlens.plans import balances
+
+    row = (1, "CUR-1", 1, d("2024-01-01"), 1.0, 5.0, ts("2024-01-01"))
+    accounts = [(1, "CUR-1", 1, "B", "1", "Current", "GBP", "Active")]
+    root = write_tables(spark, str(tmp_path), {"ledger": [row], "accounts": accounts})
+    balances.rolling_balances(spark, root).count()
+    part = next(tmp_path.glob("ledger.parquet/part-*"))
+    later = pq.read_table(part).to_pylist()[0] | {"row_seq": 2, "date": d("2024-01-02"), "balance": 50.0}
+    import pyarrow as pa
+
+    pq.write_table(pa.Table.from_pylist([later], schema=pq.read_schema(part)), tmp_path / "ledger.parquet" / "later.parquet")
+    for query in (balances.rolling_balances, balances.daily_account_balances):
+        days = {r["date"]: r["balance"] for r in query(spark, root).collect() if "balance" in r}
+        assert not days or days[d("2024-01-02")] == 50.0
+    assert balances.rolling_balances(spark, root).agg({"date": "max"}).first()[0] == d("2024-01-02")

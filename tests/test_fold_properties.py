@@ -1,4 +1,4 @@
-"""The windowed cost fold (single walk and chunked) against a plain sequential fold."""
+"""The cost calculation against a plain loop."""
 
 import datetime as dt
 
@@ -55,11 +55,22 @@ def test_fold_matches_sequential(spark, pairs, close_out):
     for p in range(len(pairs)):
         mine = [(r[2], r[1], r[4], r[5]) for r in rows if r[3] == f"XS{p:010d}"]
         want.update(sequential(mine))
-    for got_df in (hold.average_cost_basis(df), hold.average_cost_basis_chunked(df, 3)):
-        got = {r["row_seq"]: (r["held"], r["avg_cost"], r["invested"]) for r in got_df.collect()}
-        assert got.keys() == want.keys()
-        for k, (h, a, i) in want.items():
-            gh, ga, gi = got[k]
-            assert abs(gh - h) <= 1e-6 * max(1.0, abs(h))
-            assert abs(ga - a) <= 1e-6 * max(1.0, abs(a))
-            assert abs(gi - i) <= 1e-6 * max(1.0, abs(i))
+    got = {r["row_seq"]: (r["held"], r["avg_cost"], r["invested"]) for r in hold.average_cost_basis(df).collect()}
+    assert got == want
+
+
+def test_many_rounds_and_small_remainders(spark):
+    """200 rounds that never close the position, and exits that each leave 8e-7 shares."""
+    day = dt.date(2024, 1, 1)
+    rounds = [(1, 0, day, "XS0000000001", 1.0, 10.0)]
+    for _ in range(200):
+        rounds += [(1, 0, day, "XS0000000001", 99.0, 12.0), (1, 0, day, "XS0000000001", -99.0, 12.0)]
+    exits = [(1, 0, day, "XS0000000002", shares, 11.0) for _ in range(3) for shares in (5.0, -4.9999992)]
+    rows = [(p, n, *rest) for n, (p, _, *rest) in enumerate(rounds + exits)]
+    df = spark.createDataFrame(rows, "portfolio_id bigint, row_seq bigint, date date, isin string, shares double, price double")
+    got = {r["row_seq"]: (r["held"], r["avg_cost"], r["invested"]) for r in hold.average_cost_basis(df).collect()}
+    want = {}
+    for isin in ("XS0000000001", "XS0000000002"):
+        want |= sequential([(r[2], r[1], r[4], r[5]) for r in rows if r[3] == isin])
+    assert got == want
+    assert [got[len(rounds) + k][0] for k in (1, 3, 5)] == [0.0, 0.0, 0.0]
