@@ -7,6 +7,7 @@ rest is rendered with block spacing, list markers and aligned table cells.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -79,10 +80,14 @@ def build_tree(html: str) -> Element:
     """Parse ``html`` leniently; every input gives a tree."""
     root = Element("html")
     stack, at = [root], 0
+    opened: Counter[str] = Counter()
 
     def end(tags, scope) -> None:
+        if not any(opened[tag] for tag in tags):
+            return
         for depth in range(len(stack) - 1, 0, -1):
             if stack[depth].tag in tags:
+                opened.subtract(element.tag for element in stack[depth:])
                 del stack[depth:]
                 return
             if stack[depth].tag in scope:
@@ -123,6 +128,7 @@ def build_tree(html: str) -> Element:
             at = close.end() if close else len(html)
         elif tag not in VOID:
             stack.append(element)
+            opened[tag] += 1
     return root
 
 

@@ -17,7 +17,8 @@ WORD = "[^\\x20\\x09-\\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 BUDGET = 1.5
 MOST_COPIES = 2
-LEVEL_BITS = 16
+# The leading bits of a hash make the first histogram, the others the second.
+LEVEL_BITS = (16, 48)
 
 
 def word_count(text: Column) -> Column:
@@ -66,9 +67,9 @@ def _same_source(left: DataFrame, right: DataFrame) -> Column:
 def source_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source: every document is taken ``copies`` times, and once more if its hash is below ``threshold``.
 
-    ``sizes`` has ``source``, ``size`` and ``hash`` per document.  The hash is read 16
-    bits at a time: a histogram of the documents that share the threshold's leading
-    bits gives the next ones.  A null threshold takes no document once more.
+    ``sizes`` has ``source``, ``size`` and ``hash`` per document.  A histogram by the
+    leading bits of the hash gives those of the threshold; one of the few documents that
+    share them gives the rest.  A null threshold takes no document once more.
     """
     limits = targets.select(
         "source", "source_size", "target",
@@ -76,13 +77,14 @@ def source_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     )
     limits = limits.withColumn("need", F.col("target") - F.col("copies") * F.col("source_size")).withColumn("prefix", F.lit(0).cast("bigint"))
     limits = staged(limits, "mix-limits")
-    for level in range(64 // LEVEL_BITS):
-        rest = 64 - LEVEL_BITS * (level + 1)
+    rest = 64
+    for bits in LEVEL_BITS:
+        shared, rest = rest, rest - bits
         rows = sizes.where(F.col("size") > 0)
         narrowed = limits.select("source", "prefix").alias("limit")
         inside = rows["source"].eqNullSafe(F.col("limit.source"))
-        if level:
-            inside = inside & (F.shiftrightunsigned(rows["hash"], rest + LEVEL_BITS) == F.col("limit.prefix"))
+        if shared < 64:
+            inside = inside & (F.shiftrightunsigned(rows["hash"], shared) == F.col("limit.prefix"))
         rows = rows.join(narrowed, inside, "left_semi")
         histogram = rows.groupBy("source", F.shiftrightunsigned("hash", rest).alias("bucket")).agg(F.sum("size").alias("words"))
         below = F.sum("words").over(Window.partitionBy("source").orderBy(_unsigned("bucket")).rowsBetween(Window.unboundedPreceding, -1))
