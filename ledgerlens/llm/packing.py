@@ -42,15 +42,14 @@ class _Lengths:
             offset += length
         self.sequences += times
 
-    def exact_fill(self, length: int, gap: int) -> list[int]:
-        """One, two or three lengths that sum to ``gap`` beside a piece of ``length``; none if there are none."""
-        free = self.left.copy()
+    def exact_fill(self, length: int, parts: int) -> list[int]:
+        """``parts`` lengths that fill a sequence exactly beside a piece of ``length``; none if there are none."""
+        free, gap = self.left.copy(), len(self.left) - 1 - length
         free[length] -= 1
-        if free[gap] > 0:
-            return [gap]
-        pair = self._pair(free, gap)
-        if pair:
-            return pair
+        if parts == 1:
+            return [gap] if free[gap] > 0 else []
+        if parts == 2:
+            return self._pair(free, gap)
         for first in np.flatnonzero(free[: max(gap - 1, 0)] > 0)[::-1].tolist():
             free[first] -= 1
             pair = self._pair(free, gap - first)
@@ -59,6 +58,18 @@ class _Lengths:
                 return [first, *pair]
         return []
 
+    def best_fit(self, length: int) -> list[int]:
+        """The longest pieces that fit beside a piece of ``length``, one after the other."""
+        free, gap, fill = self.left.copy(), len(self.left) - 1 - length, []
+        free[length] -= 1
+        while gap and (fitting := np.flatnonzero(free[: gap + 1])).size:
+            best = int(fitting[-1])
+            repeat = min(int(free[best]), gap // best)
+            fill += [best] * repeat
+            free[best] -= repeat
+            gap -= best * repeat
+        return fill
+
     @staticmethod
     def _pair(free: np.ndarray, total: int) -> list[int]:
         large = np.arange(total - 1, (total - 1) // 2, -1)
@@ -77,25 +88,17 @@ def packing_plan(counts: np.ndarray, capacity: int) -> np.ndarray:
     from ``sequence`` on, each at ``offset``.
     """
     lengths = _Lengths(counts)
-    for length in range(capacity, 0, -1):
-        while lengths.left[length]:
-            gap = capacity - length
-            fill = lengths.exact_fill(length, gap) if gap else []
-            if gap and not fill:
-                break
+    if lengths.left[capacity]:
+        lengths.take([capacity])
+    # Fills of one length first: they leave most pieces for the others.
+    for length in range(capacity - 1, 0, -1):
+        while lengths.left[length] and (fill := lengths.exact_fill(length, 1)):
             lengths.take([length, *fill])
-    for length in range(capacity, 0, -1):
+    # Then long pieces before short ones, which still fit when little room is left.
+    for length in range(capacity - 1, 0, -1):
         while lengths.left[length]:
-            members, gap = [length], capacity - length
-            free = lengths.left.copy()
-            free[length] -= 1
-            while gap and (fitting := np.flatnonzero(free[: gap + 1])).size:
-                best = int(fitting[-1])
-                repeat = min(int(free[best]), gap // best)
-                members += [best] * repeat
-                free[best] -= repeat
-                gap -= best * repeat
-            lengths.take(members)
+            fill = lengths.exact_fill(length, 2) or lengths.exact_fill(length, 3) or lengths.best_fit(length)
+            lengths.take([length, *fill])
     return np.array(lengths.runs, dtype=np.int64).reshape(-1, 5)
 
 

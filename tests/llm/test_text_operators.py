@@ -75,8 +75,19 @@ def test_packing_plan_uses_each_piece_once(seed):
     for places in filled.values():
         assert sum(length for _, length in places) <= 64
         assert [offset for offset, _ in sorted(places)] == list(np.cumsum([0, *(length for _, length in sorted(places))])[:-1])
-    # No plan needs fewer: all tokens must fit, and two pieces over half a sequence cannot share one.
-    assert len(filled) <= max(-(-int(counts @ np.arange(65)) // 64), int(counts[33:].sum())) + 2
+    assert len(filled) <= best_fit_decreasing(np.repeat(np.arange(65), counts)[::-1].tolist(), 64)
+
+
+def best_fit_decreasing(lengths, capacity):
+    """Sequences that a plain best-fit packing of one piece after the other needs."""
+    room = []
+    for length in lengths:
+        fits = [k for k, left in enumerate(room) if left >= length]
+        if fits:
+            room[min(fits, key=room.__getitem__)] -= length
+        else:
+            room.append(capacity - length)
+    return len(room)
 
 
 def test_token_files_round_trip(docs):
