@@ -77,3 +77,14 @@ def test_incremental_refresh_recomputes_changed_portfolios(spark, tmp_path):
     # Nothing new: a rerun writes the same table again.
     assert incremental.refresh_daily_balances(spark, full, accounts, state) == 2
     assert sorted(tuple(r) for r in incremental.current_daily_balances(spark, state).collect()) == want
+
+
+def test_rows_far_behind_are_counted_once(spark, tmp_path):
+    """A row entered two months before the newest one lands last, twice, with restarts in between."""
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    behind = [(1, "A", 8, d("2024-01-01"), 9.0, 150.0, ts("2024-01-01 12:00:00"))]
+    for name, rows in (("f1", FIRST), ("f2", SECOND), ("f3", behind), ("f4", behind + FIRST[:1])):
+        _land(spark, landing, name, rows)
+        ledger_stream.run_end_of_day(spark, f"{landing}/*", f"{state}/eod", f"{state}/ckpt")
+    found = {(r[A], r["date"]): (r["balance"], r["rows"]) for r in ledger_stream.current_end_of_day(spark, f"{state}/eod").collect()}
+    assert found["A", d("2024-01-01")] == (150.0, 4)
