@@ -37,6 +37,7 @@ POSTED = COORDINATES - LEAST_MATCHES + 1
 BAND = 4
 LONG_POSTING = 24
 FILTER_BITS = 1 << 24
+PAIRS_AT_ONCE = 1 << 17
 
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, size=COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -107,8 +108,9 @@ def _pairs_of_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for length in np.unique(lengths):
             left, right = np.triu_indices(int(length), 1)
             begin = starts[lengths == length]
-            for some in range(0, len(begin), 2000):
-                base = begin[some : some + 2000, None]
+            step = PAIRS_AT_ONCE // len(left)
+            for some in range(0, len(begin), step):
+                base = begin[some : some + step, None]
                 yield _pairs(*({name: values[(base + side).ravel()] for name, values in members.items()} for side in (left, right)))
 
 
