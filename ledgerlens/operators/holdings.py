@@ -133,12 +133,14 @@ def daily_positions(usable: DataFrame, as_of: str) -> DataFrame:
     )
 
 
-def current_cache(cache: DataFrame) -> DataFrame:
+def current_cache(cache: DataFrame, stamped: bool = False) -> DataFrame:
     """Current row per (isin, date): latest ``written_at``; on a tie a price
-    beats a tombstone and the larger price wins.  Tombstones are kept."""
+    beats a tombstone and the larger price wins.  Tombstones are kept.
+    ``stamped`` adds the row's ``written_at``."""
     key = F.struct(F.col("written_at"), F.col("close").isNotNull(), F.col("close"))
-    cur = cache.groupBy("isin", "date").agg(F.max_by(F.struct("close"), key).alias("_c"))
-    return cur.select("isin", "date", F.col("_c.close").alias("close"), F.col("_c.close").isNull().alias("is_tombstone"))
+    cur = cache.groupBy("isin", "date").agg(F.max_by(F.struct("close", "written_at"), key).alias("_c"))
+    stamp = ["_c.written_at"] if stamped else []
+    return cur.select("isin", "date", F.col("_c.close").alias("close"), F.col("_c.close").isNull().alias("is_tombstone"), *stamp)
 
 
 def security_day_prices(current: DataFrame, isin_first: DataFrame, as_of: str) -> DataFrame:

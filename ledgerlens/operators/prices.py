@@ -231,11 +231,13 @@ def tombstones(missing: DataFrame, fetched: DataFrame) -> DataFrame:
 
 
 def upsert(current: DataFrame, fetched: DataFrame, dead: DataFrame) -> DataFrame:
-    """Old and new cache rows, newest source winning per (isin, date): fetched bars, then tombstones, then the cache."""
+    """Old and new cache rows, newest source winning per (isin, date): fetched bars, then tombstones, then the cache.
+    If the cache rows have ``written_at``, they keep it; new rows have none yet."""
+    values = [c for c in ("close", "written_at") if c in current.columns]
     rows = (
         fetched.select("isin", "date", F.col("price").alias("close"), F.lit(2).alias("_gen"))
         .unionByName(dead.select("isin", "date", "close", F.lit(1).alias("_gen")))
-        .unionByName(current.select("isin", "date", "close", F.lit(0).alias("_gen")))
+        .unionByName(current.select("isin", "date", *values, F.lit(0).alias("_gen")), allowMissingColumns=True)
     )
-    won = rows.groupBy("isin", "date").agg(F.max_by(F.struct("close"), F.col("_gen")).alias("_c"))
-    return won.select("isin", "date", F.col("_c.close").alias("close"))
+    won = rows.groupBy("isin", "date").agg(F.max_by(F.struct(*values), F.col("_gen")).alias("_c"))
+    return won.select("isin", "date", *(f"_c.{c}" for c in values))

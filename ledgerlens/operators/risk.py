@@ -2,23 +2,18 @@
 
 Returns live on a per-portfolio date union, so one missing price removes that
 day's and the next day's returns for every ticker of the portfolio (a day is
-kept only when every ticker has a return).  The correlation matrix is
-computed per portfolio from its complete-days return matrix, which is bounded
-by the one-year window (at most 366 dates) x the tickers it holds; a
-self-join would instead emit every ticker pair for every date.
+kept only when every ticker has a return).  Correlations
+compare one array of returns per ticker, bounded by the one-year window; a join
+on dates would instead emit every ticker pair for every date.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.series import P
 
-CORR_SCHEMA = "portfolio_id long, ticker_a string, ticker_b string, corr double"
-
 
 def primary_closes(bars: DataFrame) -> DataFrame:
     """Primary-provider closes in quote currency, one per (symbol, date)."""
@@ -61,89 +56,46 @@ def annualized_volatility(returns: DataFrame, periods: int = 252) -> DataFrame:
     return returns.groupBy(P, "ticker").agg(F.sqrt(F.var_samp("r") * periods).alias("vol"))
 
 
-def _moments(pdf: pd.DataFrame):
-    """Tickers, sample covariance, standard deviations and date count of one portfolio's returns."""
-    wide = pdf.pivot_table(index="date", columns="ticker", values="r", aggfunc="first")
-    tickers = sorted(wide.columns)
-    x = wide[tickers].to_numpy(dtype=float)
-    n = x.shape[0]
-    if n < 2:
-        return tickers, None, None, n
-    xc = x - x.mean(axis=0)
-    cov = xc.T @ xc / (n - 1)
-    return tickers, cov, np.sqrt(np.clip(np.diag(cov), 0.0, None)), n
-
-
-def _corr_from(cov, sd, k: int):
-    corr = np.full((k, k), np.nan)
-    if cov is None:
-        return corr
-    with np.errstate(divide="ignore", invalid="ignore"):
-        corr = cov / np.outer(sd, sd)
-    corr[(sd == 0)[:, None] | (sd == 0)[None, :]] = np.nan
-    return np.clip(corr, -1.0, 1.0)
-
-
-def _risk_matrix_rows(periods: int):
-    def rows(pdf: pd.DataFrame) -> pd.DataFrame:
-        portfolio = int(pdf[P].iloc[0])
-        tickers, cov, sd, _ = _moments(pdf)
-        k = len(tickers)
-        values = _corr_from(cov, sd, k) * 100
-        if cov is not None:
-            np.fill_diagonal(values, np.sqrt(np.clip(np.diag(cov), 0.0, None) * periods) * 100)
-        a_idx, b_idx = np.indices((k, k)).reshape(2, -1)
-        names = np.array(tickers, dtype=object)
-        return pd.DataFrame(
-            {
-                P: pd.Series(np.full(len(a_idx), portfolio), dtype="int64"),
-                "ticker_a": pd.Series(names[a_idx], dtype=object),
-                "ticker_b": pd.Series(names[b_idx], dtype=object),
-                "value": pd.Series(values[a_idx, b_idx], dtype="float64"),
-            }
-        )
-
-    return rows
-
-
-def risk_matrix_from_returns(returns: DataFrame, periods: int = 252) -> DataFrame:
-    """Correlation off the diagonal and annualized volatility on it, both x 100,
-    from one per-portfolio pass over the complete-days returns."""
-    out = returns.select(P, "ticker", "date", "r").groupBy(P).applyInPandas(
-        _risk_matrix_rows(periods), "portfolio_id long, ticker_a string, ticker_b string, value double"
-    )
-    return out.withColumn("value", F.nanvl("value", F.lit(None).cast("double")))
-
-
-def _corr_matrix(pdf: pd.DataFrame) -> pd.DataFrame:
-    portfolio = int(pdf[P].iloc[0])
-    tickers, cov, sd, _ = _moments(pdf)
-    k = len(tickers)
-    corr = _corr_from(cov, sd, k)
-    a_idx, b_idx = np.where(~np.eye(k, dtype=bool))
-    names = np.array(tickers, dtype=object)
-    return pd.DataFrame(
-        {
-            P: pd.Series(np.full(len(a_idx), portfolio), dtype="int64"),
-            "ticker_a": pd.Series(names[a_idx], dtype=object),
-            "ticker_b": pd.Series(names[b_idx], dtype=object),
-            "corr": pd.Series(corr[a_idx, b_idx], dtype="float64"),
-        }
+def _ticker_pairs(returns: DataFrame, periods: int) -> DataFrame:
+    """Per portfolio the pairs ``ticker_a`` <= ``ticker_b`` with ``corr`` and, of the first, ``vol``.
+
+    A ticker's returns are one array in date order, of at most a year of days.  All
+    tickers of a portfolio have the same kept dates, so arrays are compared by position.
+    """
+    series = returns.groupBy(P, "ticker").agg(
+        F.sort_array(F.collect_list(F.struct("date", "r"))).alias("days"),
+        F.avg("r").alias("mean"),
+        (F.min("r") < F.max("r")).alias("varies"),
+        F.sqrt(F.var_samp("r") * periods).alias("vol"),
     )
+    series = series.select(P, "ticker", "varies", "vol", F.transform("days", lambda day: day["r"] - F.col("mean")).alias("centred"))
+    a, b = (series.select(P, *(F.col(c).alias(f"{c}_{side}") for c in series.columns[1:])) for side in "ab")
+    pairs = a.join(b, P).where("ticker_a <= ticker_b")
+
+    def product(x: str, y: str) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda total, v: total + v)
+
+    scale = F.sqrt(product("centred_a", "centred_a")) * F.sqrt(product("centred_b", "centred_b"))
+    corr = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), product("centred_a", "centred_b") / scale))
+    return pairs.select(P, "ticker_a", "ticker_b", F.when(F.col("varies_a") & F.col("varies_b"), corr).alias("corr"), F.col("vol_a").alias("vol"))
+
+
+def _both_orders(pairs: DataFrame, value: str) -> DataFrame:
+    swapped = F.struct(F.col("ticker_b").alias("ticker_a"), F.col("ticker_a").alias("ticker_b"))
+    orders = F.array_distinct(F.array(F.struct("ticker_a", "ticker_b"), swapped))
+    return pairs.select(P, F.explode(orders).alias("pair"), value).select(P, "pair.ticker_a", "pair.ticker_b", value)
 
 
 def return_correlation(returns: DataFrame) -> DataFrame:
     """Sample Pearson correlation of every ordered pair of distinct tickers of a
     portfolio over its kept dates (null with fewer than 2 dates or zero variance)."""
-    out = returns.select(P, "ticker", "date", "r").groupBy(P).applyInPandas(_corr_matrix, CORR_SCHEMA)
-    return out.withColumn("corr", F.nanvl("corr", F.lit(None).cast("double")))
+    return _both_orders(_ticker_pairs(returns, 1).where("ticker_a < ticker_b"), "corr")
 
 
-def risk_matrix(corr: DataFrame, vol: DataFrame) -> DataFrame:
+def risk_matrix(returns: DataFrame, periods: int = 252) -> DataFrame:
     """Correlation off the diagonal and annualized volatility on it, both x 100."""
-    diag = vol.select(P, F.col("ticker").alias("ticker_a"), F.col("ticker").alias("ticker_b"), (F.col("vol") * 100).alias("value"))
-    off = corr.select(P, "ticker_a", "ticker_b", (F.col("corr") * 100).alias("value"))
-    return off.unionByName(diag)
+    value = F.when(F.col("ticker_a") == F.col("ticker_b"), F.col("vol")).otherwise(F.col("corr")) * 100
+    return _both_orders(_ticker_pairs(returns, periods).withColumn("value", value), "value")
 
 
 def rebase(grid: DataFrame) -> DataFrame:

@@ -236,22 +236,16 @@ def report_rolling_total(spark: SparkSession, root: str, start: str = REPORT_STA
     return trailing_mean(totals, [P], "total", days, "mean14").select(P, "date", "total", "mean14")
 
 
-def active_chart_range(spark: SparkSession, root: str, years: int = 5, days: int = 7) -> DataFrame:
+def active_chart_range(spark: SparkSession, root: str, years: int = 5) -> DataFrame:
     """The date range an account chart shows: at most ``years`` years, from where its smoothed balance is first non-zero."""
-    x = BalanceInputs(spark, root)
-    accts = bal.daily_account_balances(x.winners, x.listed, x.bounds)
-    means = trailing_mean(accts, [P, A], "balance", days, "mean")
-    per = means.groupBy(P, A).agg(
-        F.min("date").alias("first_day"),
-        F.max("date").alias("end_date"),
-        F.min(F.when(F.col("mean") != 0, F.col("date"))).alias("first_nonzero"),
-    )
-    return per.select(
-        P,
-        A,
-        F.greatest(F.add_months("end_date", -12 * years), F.coalesce("first_nonzero", "first_day")).alias("start_date"),
-        "end_date",
-    )
+    return chart_ranges(BalanceInputs(spark, root), years)
+
+
+def chart_ranges(x: BalanceInputs, years: int) -> DataFrame:
+    """A trailing mean leaves 0 on the day of the first balance other than 0, so change events tell its start."""
+    first = bal.balance_events(x.winners).where(F.col("balance") != 0).groupBy(P, A).agg(F.min("date").alias("first_nonzero"))
+    start = F.greatest(F.add_months("last_date", -12 * years), F.coalesce("first_nonzero", "first_date"))
+    return x.listed.join(x.bounds, P).join(first, [P, A], "left").select(P, A, start.alias("start_date"), F.col("last_date").alias("end_date"))
 
 
 def stacked_month_offsets(spark: SparkSession, root: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
@@ -403,16 +397,8 @@ def account_chart_series(spark: SparkSession, root: str, years: int = 5, days: i
     x = BalanceInputs(spark, root)
     accts = bal.daily_account_balances(x.winners, x.listed, x.bounds)
     means = trailing_mean(accts, [P, A], "balance", days, "mean")
-    per = means.groupBy(P, A).agg(
-        F.min("date").alias("_first"),
-        F.max("date").alias("_end"),
-        F.min(F.when(F.col("mean") != 0, F.col("date"))).alias("_nonzero"),
-    )
-    span = per.select(
-        P, A, F.greatest(F.add_months("_end", -12 * years), F.coalesce("_nonzero", "_first")).alias("_start"), "_end"
-    )
     pos, neg = split_sign("mean")
-    return means.join(span, [P, A]).where(F.col("date").between(F.col("_start"), F.col("_end"))).select(
+    return means.join(chart_ranges(x, years), [P, A]).where(F.col("date").between(F.col("start_date"), F.col("end_date"))).select(
         P, A, safe_name(A).alias("file_name"), "date", "mean", pos.alias("positive"), neg.alias("negative")
     )
 

@@ -125,7 +125,7 @@ def refresh_price_cache(spark: SparkSession, root: str, cache_root: str, as_of:
         base = read_price_cache(spark, root)
     trades = read_trades(spark, root)
     usable = hold.usable_trades(trades)
-    current = hold.current_cache(base)
+    current = hold.current_cache(base, stamped=True)
     missing = px.missing_dates(px.required_dates(usable, as_of), base)
     blocks = px.fetch_blocks(missing, max_gap_days)
     bars = px.major_units(px.latest_bars(read_quotes(spark, root)))
@@ -136,7 +136,7 @@ def refresh_price_cache(spark: SparkSession, root: str, cache_root: str, as_of:
     if missing.isEmpty():
         return None
     now = datetime.now(timezone.utc).replace(tzinfo=None)
-    merged = px.upsert(current, fetched, dead).withColumn("written_at", F.lit(now).cast("timestamp"))
+    merged = px.upsert(current, fetched, dead).withColumn("written_at", F.coalesce("written_at", F.lit(now).cast("timestamp")))
     return table.write(merged, metadata={"refreshed_at": now.isoformat()}, sort_by=["isin", "date"])
 
 

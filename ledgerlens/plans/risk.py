@@ -51,7 +51,7 @@ def annualized_volatility(spark: SparkSession, root: str, periods: int = PERIODS
 
 def risk_matrix(spark: SparkSession, root: str, periods: int = PERIODS) -> DataFrame:
     """Correlation off the diagonal and annualized volatility on it, in percent."""
-    return risk.risk_matrix_from_returns(RiskInputs(spark, root).complete(), periods)
+    return risk.risk_matrix(RiskInputs(spark, root).complete(), periods)
 
 
 def rebased_price_history(spark: SparkSession, root: str) -> DataFrame:
