@@ -96,11 +96,8 @@ def whole_money(col: str | Column, pound: bool = True) -> Column:
 
 
 def short_money(col: str | Column) -> Column:
-    """Compact pound label for chart axes: ``£1.2k`` from 1,000 up, else whole pounds."""
-    c = _c(col)
-    return F.when(F.abs(c) >= 1000, F.concat(F.lit("£"), F.format_number(c / 1000, 1), F.lit("k"))).otherwise(
-        F.concat(F.lit("£"), F.format_number(c, 0))
-    )
+    """Compact pound label in thousands with one decimal, such as ``£0.5k`` for 500."""
+    return F.concat(F.lit("£"), F.format_number(_c(col) / 1000, 1), F.lit("k"))
 
 
 def safe_name(col: str | Column) -> Column:

@@ -24,12 +24,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.series import (
-    MONEY,
+    LEVEL,
     P,
     calendar_days,
     carry_at,
     money,
-    money_sum,
     month_ends,
     running_total_at,
 )
@@ -163,12 +162,8 @@ def balance_deltas(winners: DataFrame) -> DataFrame:
     """Per account change event, the exact decimal change of the carried balance."""
     ev = balance_events(winners)
     w = Window.partitionBy(P, A).orderBy("date")
-    return ev.select(
-        P,
-        A,
-        "date",
-        (money("balance") - F.coalesce(F.lag(money("balance")).over(w), F.lit(0).cast(MONEY))).alias("delta"),
-    )
+    level = F.col("balance").cast(LEVEL)
+    return ev.select(P, A, "date", (level - F.coalesce(F.lag(level).over(w), F.lit(0).cast(LEVEL))).alias("delta"))
 
 
 def portfolio_deltas(winners: DataFrame) -> DataFrame:
@@ -252,10 +247,6 @@ def monthly_change(month_totals: DataFrame) -> DataFrame:
     )
 
 
-def sum_money(df: DataFrame, keys, col: str, out: str) -> DataFrame:
-    return df.groupBy(*keys).agg(money_sum(col).alias(out))
-
-
 def year_over_year(winners: DataFrame, bounds: DataFrame, double_count: bool = False) -> DataFrame:
     """Latest total minus the total one calendar year earlier (29 Feb maps to 28 Feb),
     or on the first calendar day when that is later.

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.series import MONEY, P, calendar_days
+from ledgerlens.operators.series import LEVEL, MONEY, P, calendar_days
 
 EPS = 1e-6
 SHARES = "decimal(38,10)"
@@ -211,6 +211,101 @@ def valuation_history(usable: DataFrame, current: DataFrame, as_of: str) -> Data
     )
 
 
+def holdings_on(days: DataFrame, current: DataFrame, wanted: DataFrame, as_of: str) -> DataFrame:
+    """The rows of ``valuation_history`` for the (portfolio, date) pairs in ``wanted`` alone.
+
+    ``days`` are ``trade_days``.  Only trade days, stored prices and the wanted
+    days are sorted; no day between them is built.
+    """
+    end = F.to_date(F.lit(as_of))
+    days = days.where(F.col("date") <= end)
+    first = days.groupBy(P, "isin").agg(F.min("date").alias("first_date"))
+    probes = first.join(wanted.select(P, "date").distinct(), P).where(F.col("date").between(F.col("first_date"), end))
+
+    def price_at(rank: int, price: str):
+        return F.when(F.col(price).isNotNull(), F.struct(F.col("date").alias("at"), F.lit(rank).alias("rank"), F.col(price).alias("price")))
+
+    def around(events: DataFrame, asked: DataFrame, keys: list[str]):
+        """Events and asked days in one table, with the windows up to a row and from the day after it."""
+        union = asked.withColumn("_probe", F.lit(True)).unionByName(events.withColumn("_probe", F.lit(False)), allowMissingColumns=True)
+        frame = (Window.unboundedPreceding, Window.currentRow)
+        upto = Window.partitionBy(*keys).orderBy("date", "_probe").rowsBetween(*frame)
+        after = Window.partitionBy(*keys).orderBy(F.desc("date"), F.desc("_probe")).rowsBetween(*frame)
+        return union, upto, after
+
+    union, upto, after = around(days.withColumn("_traded", price_at(1, "last_price.price")), probes, [P, "isin"])
+    held = union.select(
+        P,
+        "isin",
+        "date",
+        "first_date",
+        "_probe",
+        F.coalesce(F.sum("traded").over(upto), F.lit(0).cast(SHARES)).cast("double").alias("shares"),
+        F.coalesce(F.last("invested", ignorenulls=True).over(upto), F.lit(0.0)).alias("invested"),
+        F.last("last_price", ignorenulls=True).over(upto).alias("_trade_price"),
+        F.last("_traded", ignorenulls=True).over(after).alias("_next_traded"),
+    ).where("_probe")
+    stored = current.where(F.col("close").isNotNull() & (F.col("date") <= end)).select("isin", "date", price_at(0, "close").alias("_stored"))
+    union, upto, after = around(stored, probes.select("isin", "date").distinct(), ["isin"])
+    prices = union.select(
+        "isin",
+        "date",
+        "_probe",
+        F.last("_stored", ignorenulls=True).over(upto).alias("_cached"),
+        F.last("_stored", ignorenulls=True).over(after).alias("_next_cached"),
+    ).where("_probe")
+    cached = F.when(F.col("_cached.at") >= F.col("first_date"), F.col("_cached.price"))
+    price = F.coalesce(cached, F.col("_trade_price.price"), F.least("_next_cached", "_next_traded")["price"])
+    valued = held.drop("_probe").join(prices.drop("_probe"), ["isin", "date"], "left").withColumn("price", price)
+    valuation = F.col("shares") * F.col("price")
+    return valued.select(
+        P, "isin", "date", "shares", "invested", "price", valuation.alias("valuation"), (valuation - F.col("invested")).alias("unrealized")
+    )
+
+
+def cost_by_trade_day(days: DataFrame) -> DataFrame:
+    """Total invested per portfolio after each day with trades, from the changes of each security's cost."""
+    zero = F.lit(0).cast(LEVEL)
+    invested = F.coalesce(F.col("invested").cast(LEVEL), zero)
+    before = F.lag(invested).over(Window.partitionBy(P, "isin").orderBy("date"))
+    changes = days.select(P, "date", (invested - F.coalesce(before, zero)).alias("change"))
+    daily = changes.groupBy(P, "date").agg(F.sum("change").alias("change"))
+    upto = Window.partitionBy(P).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select(P, "date", F.sum("change").over(upto).cast("double").alias("balance"))
+
+
+def realized_gains(usable: DataFrame) -> DataFrame:
+    """Gains from sales at average cost, per portfolio, security and UK tax year (from 6 April).
+
+    Shares sold beyond the holding are ignored.  Sales without a price are counted
+    as ``unpriced`` and left out of the sums.
+    """
+    basis = average_cost_basis(usable, extra=("shares", "price"))
+    order = Window.partitionBy(P, "isin").orderBy("date", "row_seq")
+    sales = basis.select("*", F.lag("held").over(order).alias("_held"), F.lag("avg_cost").over(order).alias("_cost"))
+    sales = sales.where((F.col("shares") < 0) & (F.col("_held") > 0))
+    sold = F.least(-F.col("shares"), F.col("_held"))
+    priced = F.col("price").isNotNull()
+    zero = F.lit(0).cast(MONEY)
+    tax_year = F.year("date") - F.when(F.date_format("date", "MMdd") < "0406", 1).otherwise(0)
+    sums = sales.groupBy(P, "isin", tax_year.alias("tax_year")).agg(
+        F.count("price").alias("disposals"),
+        F.count(F.when(~priced, 1)).alias("unpriced"),
+        F.coalesce(F.sum((sold * F.col("price")).cast(MONEY)), zero).alias("_proceeds"),
+        F.coalesce(F.sum(F.when(priced, sold * F.col("_cost")).cast(MONEY)), zero).alias("_spent"),
+    )
+    return sums.select(
+        P,
+        "isin",
+        "tax_year",
+        "disposals",
+        "unpriced",
+        F.round("_proceeds", 6).cast("double").alias("proceeds"),
+        F.round("_spent", 6).cast("double").alias("cost"),
+        F.round(F.col("_proceeds") - F.col("_spent"), 6).cast("double").alias("gain"),
+    )
+
+
 def holdings_totals(history: DataFrame) -> DataFrame:
     """Per portfolio and day: total invested, total valuation (nulls as 0) and a day counter from 1."""
     daily = history.groupBy(P, "date").agg(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 P = "portfolio_id"
 MONEY = "decimal(38,10)"
+LEVEL = "decimal(37,10)"  # one digit less than MONEY: the difference of two levels keeps all ten places
 _FLAG = "_is_probe"
 
 

@@ -7,6 +7,7 @@ has a parameterised operator in ``ledgerlens.operators``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,6 +41,7 @@ FROM_START_END = "2025-06-30"
 SNAPSHOT_ON = "2024-06-15"  # allocation view date
 BARS_YEAR = 2024  # monthly change chart year
 LATEST_DAYS = 3
+DEBT_TYPES = ("Credit Card", "Loan")  # accounts that get monthly statements
 
 
 class BalanceInputs:
@@ -402,3 +404,19 @@ def account_chart_series(spark: SparkSession, root: str, years: int = 5, days: i
         P, A, safe_name(A).alias("file_name"), "date", "mean", pos.alias("positive"), neg.alias("negative")
     )
 
+
+def monthly_account_statements(spark: SparkSession, root: str, types: Sequence[str] = DEBT_TYPES) -> DataFrame:
+    """Monthly statements of the active accounts of some types: opening, closing,
+    extremes, average and days in debt."""
+    x = BalanceInputs(spark, root)
+    chosen = x.registry().where(F.col("is_active") & F.col("type").isin(*types)).select(P, A)
+    daily = bal.daily_account_balances(x.winners.join(chosen, [P, A], "left_semi"), chosen, x.bounds)
+    months = daily.groupBy(P, A, F.last_day("date").alias("month_end")).agg(
+        F.max_by("balance", "date").alias("closing"),
+        F.min("balance").alias("lowest"),
+        F.max("balance").alias("highest"),
+        (F.sum(money("balance")).cast("double") / F.count("balance")).alias("average"),
+        F.count(F.when(F.col("balance") < 0, 1)).alias("days_in_debt"),
+    )
+    opening = F.lag("closing", 1, 0.0).over(Window.partitionBy(P, A).orderBy("month_end"))
+    return months.select(P, A, "month_end", opening.alias("opening"), "closing", "lowest", "highest", "average", "days_in_debt")

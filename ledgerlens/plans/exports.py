@@ -79,7 +79,7 @@ def holdings_wide_export(spark: SparkSession, root: str) -> DataFrame:
     """Per portfolio: ``date``, each security's P&L, each ``_valuation``, each ``_invested``,
     then ``balance,valuation,transaction_number``.  Securities are titled by name; a
     name shared by two securities of a portfolio gets its ISIN appended."""
-    x = HoldingsInputs(spark, root)
+    x = HoldingsInputs.read(spark, root)
     hist = x.history()
     names = x.names().select(P, "isin", F.coalesce("isin_name", "isin").alias("_n"))
     clash = F.count(F.lit(1)).over(Window.partitionBy(P, "_n")) > 1

@@ -5,11 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.text import whole_money
 from ledgerlens.operators import balances as bal
 from ledgerlens.operators import holdings as hold
-from ledgerlens.operators.series import MONEY, P, calendar_days, money, money_sum, month_ends, running_total_at
+from ledgerlens.operators.series import (
+    MONEY,
+    P,
+    calendar_days,
+    carry_at,
+    money,
+    money_sum,
+    month_ends,
+    running_total_at,
+    running_totals_at,
+)
 from ledgerlens.plans.balances import snapshot_label
-from ledgerlens.session import reuse
 from ledgerlens.sources.tables import read_accounts, read_ledger, read_price_cache, read_trades
 
 A = "account_id"
@@ -48,38 +58,55 @@ def active_tickers(spark: SparkSession, root: str) -> DataFrame:
 
 
 class HoldingsInputs:
-    def __init__(self, spark: SparkSession, root: str, as_of: str = AS_OF):
-        self.trades = read_trades(spark, root)
-        self.usable = hold.usable_trades(self.trades)
-        self.cache = hold.current_cache(read_price_cache(spark, root))
+    """Trades and stored prices, valued up to ``as_of``."""
+
+    def __init__(self, trades: DataFrame, price_cache: DataFrame, as_of: str = AS_OF):
+        self.trades = trades
+        self.usable = hold.usable_trades(trades)
+        self.cache = hold.current_cache(price_cache)
         self.as_of = as_of
 
+    @classmethod
+    def read(cls, spark: SparkSession, root: str, as_of: str = AS_OF) -> HoldingsInputs:
+        return cls(read_trades(spark, root), read_price_cache(spark, root), as_of)
+
     def history(self) -> DataFrame:
         return hold.valuation_history(self.usable, self.cache, self.as_of)
 
+    def trade_days(self) -> DataFrame:
+        basis = hold.average_cost_basis(self.usable, extra=("shares", "price"))
+        return hold.trade_days(basis).where(F.col("date") <= F.to_date(F.lit(self.as_of)))
+
+    def on(self, wanted: DataFrame) -> DataFrame:
+        """The history's rows for (portfolio, date) pairs."""
+        return hold.holdings_on(self.trade_days(), self.cache, wanted, self.as_of)
+
+    def portfolios(self) -> DataFrame:
+        """Portfolios with usable trades, and the first and last day of their history."""
+        end = F.to_date(F.lit(self.as_of))
+        first = self.usable.groupBy(P).agg(F.min("date").alias("first_date"))
+        return first.where(F.col("first_date") <= end).withColumn("last_date", end)
+
     def names(self) -> DataFrame:
         return hold.security_names(self.trades)
 
 
 def holdings_valuation_history(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Daily shares, invested, price, valuation and unrealized gain per portfolio and security."""
-    return HoldingsInputs(spark, root, as_of).history()
+    return HoldingsInputs.read(spark, root, as_of).history()
 
 
 def holdings_daily_totals(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Per portfolio and day: total invested at cost, total market valuation and a day counter."""
-    return hold.holdings_totals(HoldingsInputs(spark, root, as_of).history())
+    return hold.holdings_totals(HoldingsInputs.read(spark, root, as_of).history())
 
 
-def holdings_snapshot(spark: SparkSession, root: str, on: str = SNAPSHOT_ON) -> DataFrame:
+def holdings_snapshot(spark: SparkSession, root: str, on: str = SNAPSHOT_ON, as_of: str = AS_OF) -> DataFrame:
     """Securities held at cost on the latest history day on or before ``on``, with the sign of their gain."""
-    x = HoldingsInputs(spark, root)
-    hist = x.history()
-    on_d = F.to_date(F.lit(on))
-    days = hist.groupBy(P).agg(F.max(F.when(F.col("date") <= on_d, F.col("date"))).alias("_day"))
-    rows = hist.join(days, P).where((F.col("date") == F.col("_day")) & (F.col("invested") > 0))
+    x = HoldingsInputs.read(spark, root, as_of)
+    days = x.portfolios().select(P, F.least(F.to_date(F.lit(on)), "last_date").alias("date"))
     names = x.names().select(P, "isin", F.col("isin_name").alias("name"))
-    return rows.join(names, [P, "isin"], "left").select(
+    return x.on(days).where(F.col("invested") > 0).join(names, [P, "isin"], "left").select(
         P,
         "date",
         "isin",
@@ -90,9 +117,9 @@ def holdings_snapshot(spark: SparkSession, root: str, on: str = SNAPSHOT_ON) ->
     )
 
 
-def pnl_series(spark: SparkSession, root: str, start: str = PNL_START, end: str = PNL_END) -> DataFrame:
+def pnl_series(spark: SparkSession, root: str, start: str = PNL_START, end: str = PNL_END, as_of: str = AS_OF) -> DataFrame:
     """Daily unrealized gain per security over a range, labelled by security name."""
-    x = HoldingsInputs(spark, root)
+    x = HoldingsInputs.read(spark, root, as_of)
     hist = x.history().where(F.col("date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
     names = x.names().select(P, "isin", F.col("isin_name").alias("name"))
     return hist.join(names, [P, "isin"], "left").select(P, "date", "isin", "name", "unrealized")
@@ -100,74 +127,61 @@ def pnl_series(spark: SparkSession, root: str, start: str = PNL_START, end: str
 
 class NetWorthWithHoldings:
     """Ledger accounts plus, for portfolios with usable trades, an account
-    ``Holdings`` whose daily balance is the holdings' total cost."""
-
-    def __init__(self, spark: SparkSession, root: str, as_of: str = AS_OF):
-        self.accounts = read_accounts(spark, root)
-        self.ledger = read_ledger(spark, root)
-        self.holdings = HoldingsInputs(spark, root, as_of)
-        self.history = self.holdings.history()
-        # The holdings totals feed the deltas, the holdings column and the summary.
-        self.totals = reuse(hold.holdings_totals(self.history))
-        self.listed = bal.listed_accounts(self.accounts)
-        self.ledger_winners = bal.listed_winners(self.ledger, self.accounts)
-        holding_rows = self.totals.select(
-            P,
-            F.lit(HOLDINGS_ACCOUNT).alias(A),
-            "date",
-            F.col("transaction_number").cast("double").alias("transaction_number"),
-            "balance",
-            F.lit(None).cast("bigint").alias("row_seq"),
-        )
-        self.holding_rows = holding_rows
-        self.winners = self.ledger_winners.unionByName(holding_rows)
-        # Calendars from narrow scans: the ledger's dates, and the holdings
-        # account's days (first usable trade to as_of), not from the totals.
-        end = F.to_date(F.lit(as_of))
-        trade_bounds = (
-            self.holdings.usable.groupBy(P)
-            .agg(F.min("date").alias("first_date"))
-            .where(F.col("first_date") <= end)
-            .withColumn("last_date", end)
-        )
-        self.holding_portfolios = trade_bounds.select(P)
+    ``Holdings`` whose balance is the holdings' total cost.
+
+    The cost changes on trade days only, so ``winners`` has no other days of it.
+    """
+
+    def __init__(self, accounts: DataFrame, ledger: DataFrame, holdings: HoldingsInputs):
+        self.accounts = accounts
+        self.ledger = ledger
+        self.holdings = holdings
+        self.listed = bal.listed_accounts(accounts)
+        self.costs = hold.cost_by_trade_day(holdings.trade_days())
+        cost_rows = self.costs.select(P, F.lit(HOLDINGS_ACCOUNT).alias(A), "date", "balance")
+        self.winners = bal.listed_winners(ledger, accounts).select(P, A, "date", "balance").unionByName(cost_rows)
+        self.holding_days = holdings.portfolios()
         self.all_listed = self.listed.unionByName(
-            self.holding_portfolios.select(P, F.lit(HOLDINGS_ACCOUNT).alias(A))
+            self.holding_days.select(P, F.lit(HOLDINGS_ACCOUNT).alias(A))
         ).distinct()
         self.bounds = (
-            bal.ledger_bounds(self.ledger, self.accounts)
-            .unionByName(trade_bounds)
+            bal.ledger_bounds(ledger, accounts)
+            .unionByName(self.holding_days)
             .groupBy(P)
             .agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
         )
 
+    @classmethod
+    def read(cls, spark: SparkSession, root: str, as_of: str = AS_OF) -> NetWorthWithHoldings:
+        return cls(read_accounts(spark, root), read_ledger(spark, root), HoldingsInputs.read(spark, root, as_of))
+
+    def daily_costs(self) -> DataFrame:
+        """The ``Holdings`` account's rows as a ledger would hold them: one per day, numbered from 1."""
+        days = calendar_days(self.holding_days, "first_date", "last_date", [P, "first_date"])
+        number = (F.datediff("date", "first_date") + 1).cast("double")
+        return carry_at(self.costs, days, [P], ["balance"]).select(
+            P, F.lit(HOLDINGS_ACCOUNT).alias(A), "date", number.alias("transaction_number"), "balance"
+        )
+
     def daily(self) -> DataFrame:
         """Total and Holdings balance per calendar day from one running window per
-        portfolio over the day deltas, the Holdings rows and the calendar days."""
-        probes = calendar_days(self.bounds, "first_date", "last_date", [P]).withColumn("_probe", F.lit(True))
-        deltas = bal.portfolio_deltas(self.winners).withColumn("_probe", F.lit(False))
-        held = self.holding_rows.select(P, "date", F.col("balance").alias("_h"), F.lit(False).alias("_probe"))
-        union = probes.unionByName(deltas, allowMissingColumns=True).unionByName(held, allowMissingColumns=True)
-        w = Window.partitionBy(P).orderBy("date", "_probe").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = union.select(
-            P,
-            "date",
-            "_probe",
-            F.coalesce(F.last("_h", ignorenulls=True).over(w), F.lit(0.0)).alias("holdings"),
-            F.coalesce(F.sum("delta").over(w), F.lit(0).cast(MONEY)).cast("double").alias("total"),
-        )
-        return out.where("_probe").select(P, "date", "holdings", "total")
+        portfolio over the changes of each day and the calendar days."""
+        probes = calendar_days(self.bounds, "first_date", "last_date", [P])
+        deltas = bal.balance_deltas(self.winners)
+        held = F.when(F.col(A) == HOLDINGS_ACCOUNT, F.col("delta"))
+        deltas = deltas.groupBy(P, "date").agg(F.sum("delta").alias("delta"), F.sum(held).alias("held"))
+        totals = running_totals_at(deltas, probes, [P], {"holdings": "held", "total": "delta"})
+        return totals.select(P, "date", "holdings", "total")
 
 
-def net_worth_with_holdings(spark: SparkSession, root: str) -> DataFrame:
+def net_worth_with_holdings(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Daily net worth with investments added as an extra account valued at cost."""
-    return NetWorthWithHoldings(spark, root).daily()
+    return NetWorthWithHoldings.read(spark, root, as_of).daily()
 
 
-def portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
+def portfolio_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Dashboard headline figures per portfolio."""
-    x = NetWorthWithHoldings(spark, root)
-    return summary_figures(x)
+    return summary_figures(NetWorthWithHoldings.read(spark, root, as_of))
 
 
 def summary_figures(x: NetWorthWithHoldings) -> DataFrame:
@@ -200,7 +214,9 @@ def summary_figures(x: NetWorthWithHoldings) -> DataFrame:
         F.count(F.when(F.col("is_active"), 1)).alias("_active"),
         F.count(F.when(~F.col("is_active"), 1)).alias("closed_accounts"),
     )
-    has_hold = x.holding_portfolios.select(P, F.lit(1).alias("_h"))
+    has_hold = x.holding_days.select(
+        P, F.lit(1).alias("_h"), (F.datediff("last_date", "first_date") + 1).alias("_hdays")
+    )
     used_rows = (
         x.ledger.where(F.col("date").isNotNull())
         .join(x.listed, [P, A], "left_semi")
@@ -209,16 +225,16 @@ def summary_figures(x: NetWorthWithHoldings) -> DataFrame:
         .groupBy(P)
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    hold_days = x.totals.groupBy(P).agg(
-        F.count(F.lit(1)).alias("_hdays"),
-        F.max_by(F.col("valuation") - F.col("balance"), F.col("date")).alias("unrealized_gain"),
+    cost = F.coalesce(F.sum(money("invested")), zero).cast("double")
+    gains = x.holdings.on(x.holding_days.select(P, F.col("last_date").alias("date"))).groupBy(P).agg(
+        (F.coalesce(F.sum(money("valuation")), zero).cast("double") - cost).alias("unrealized_gain")
     )
     out = (
         last.join(on_last, P, "left")
         .join(counts, P, "left")
         .join(has_hold, P, "left")
         .join(used_rows, P, "left")
-        .join(hold_days, P, "left")
+        .join(gains, P, "left")
     )
     return out.select(
         P,
@@ -234,33 +250,33 @@ def summary_figures(x: NetWorthWithHoldings) -> DataFrame:
     )
 
 
-def money_text(col: str, pound: bool) -> F.Column:
-    """Whole pounds, half to even, with thousands separators and a leading minus."""
-    r = F.bround(F.col(col), 0)
-    body = F.format_number(F.abs(r), 0)
-    text = F.concat(F.when(r < 0, F.lit("-")).otherwise(F.lit("")), body)
-    if pound:
-        text = F.concat(F.lit("£"), text)
-    return F.when(F.col(col).isNull(), None).otherwise(text)
-
-
-def summary_display(spark: SparkSession, root: str) -> DataFrame:
+def summary_display(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Headline figures as printed on the dashboard."""
-    s = portfolio_summary(spark, root)
+    s = portfolio_summary(spark, root, as_of)
     return s.select(
         P,
-        money_text("total", True).alias("total_text"),
-        money_text("year_change", False).alias("delta_text"),
-        money_text("credit", True).alias("credit_text"),
-        money_text("unrealized_gain", True).alias("gain_text"),
+        whole_money("total", True).alias("total_text"),
+        whole_money("year_change", False).alias("delta_text"),
+        whole_money("credit", True).alias("credit_text"),
+        whole_money("unrealized_gain", True).alias("gain_text"),
     )
 
 
-def allocation_tree(spark: SparkSession, root: str, on: str = SNAPSHOT_ON) -> DataFrame:
+def allocation_tree(spark: SparkSession, root: str, on: str = SNAPSHOT_ON, as_of: str = AS_OF) -> DataFrame:
     """Banks with their accounts, and holdings at cost with their securities, at a month-end."""
-    x = NetWorthWithHoldings(spark, root)
-    label = snapshot_label(x.bounds, on)
-    probes = x.all_listed.join(label, P)
+    x = NetWorthWithHoldings.read(spark, root, as_of)
+    return allocation_nodes(x, snapshot_label(x.bounds, on))
+
+
+def monthly_allocation_history(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """The allocation tree at every month-end, where losses below a millionth of a pound count as gains."""
+    x = NetWorthWithHoldings.read(spark, root, as_of)
+    return allocation_nodes(x, month_ends(x.bounds, "first_date", "last_date", [P]), rounding=1e-6)
+
+
+def allocation_nodes(x: NetWorthWithHoldings, months: DataFrame, rounding: float = 0.0) -> DataFrame:
+    """Allocation trees for month-ends (``month_end`` and the day ``cutoff`` that it is read on)."""
+    probes = x.all_listed.join(months, P)
     at = bal.account_balances_at(x.winners, probes, date="cutoff")
     positive = at.where(F.col("balance") > 0)
     reg = bal.account_registry(x.accounts).select(P, A, "bank_label")
@@ -282,17 +298,19 @@ def allocation_tree(spark: SparkSession, root: str, on: str = SNAPSHOT_ON) -> Da
         "value",
         F.lit(None).cast("boolean").alias("is_gain"),
     )
+    days = months.select(P, "month_end", F.least("cutoff", F.to_date(F.lit(x.holdings.as_of))).alias("date"))
+    held = x.holdings.on(days).where(F.col("invested") > 0).join(days, [P, "date"])
     hold_on = positive.where(F.col(A) == HOLDINGS_ACCOUNT).select(P, "month_end")
-    hist = x.history.join(hold_on, P).where((F.col("date") == F.col("month_end")) & (F.col("invested") > 0))
+    held = held.join(hold_on, [P, "month_end"], "left_semi")
     names = x.holdings.names().select(P, "isin", "isin_name")
-    sec_leaves = hist.join(names, [P, "isin"], "left").select(
+    sec_leaves = held.join(names, [P, "isin"], "left").select(
         P,
         "month_end",
         F.concat(F.lit(HOLDINGS_ACCOUNT + "_"), "isin").alias("id"),
         F.col("isin_name").alias("label"),
         F.lit(HOLDINGS_ACCOUNT).alias("parent"),
         F.col("invested").alias("value"),
-        (F.col("unrealized") >= 0).alias("is_gain"),
+        ((F.col("unrealized") >= 0) | (F.col("unrealized") > -rounding)).alias("is_gain"),
     )
     hold_node = (
         sec_leaves.groupBy(P, "month_end")
@@ -313,9 +331,10 @@ def allocation_tree(spark: SparkSession, root: str, on: str = SNAPSHOT_ON) -> Da
 
 def security_exposure(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Across portfolios, who holds each security on the valuation date and what it is worth."""
-    hist = HoldingsInputs(spark, root, as_of).history().where(F.col("date") == F.to_date(F.lit(as_of)))
+    x = HoldingsInputs.read(spark, root, as_of)
+    held = x.on(x.portfolios().select(P, F.col("last_date").alias("date")))
     zero = F.lit(0).cast(MONEY)
-    return hist.groupBy("isin").agg(
+    return held.groupBy("isin").agg(
         F.count(F.when(F.col("shares") > hold.EPS, 1)).alias("holders"),
         F.count(F.when(F.col("shares") < -hold.EPS, 1)).alias("short_holders"),
         F.sum(F.col("shares").cast(hold.SHARES)).cast("double").alias("shares"),
@@ -349,9 +368,9 @@ def security_month_end_positions(spark: SparkSession, root: str, as_of: str = AS
     """Per portfolio, security and month-end (the valuation date for the last,
     partial month): shares, cost invested, price, market value and unrealized
     gain, for month-end holdings reports."""
-    hist = HoldingsInputs(spark, root, as_of).history()
-    cut = F.least(F.last_day("date"), F.to_date(F.lit(as_of)))
-    return hist.where(F.col("date") == cut).select(
+    x = HoldingsInputs.read(spark, root, as_of)
+    months = month_ends(x.portfolios(), "first_date", "last_date", [P])
+    return x.on(months.select(P, F.col("cutoff").alias("date"))).select(
         P,
         "isin",
         F.last_day("date").alias("month_end"),
@@ -362,3 +381,7 @@ def security_month_end_positions(spark: SparkSession, root: str, as_of: str = AS
         "unrealized",
     )
 
+
+def realized_gains_by_tax_year(spark: SparkSession, root: str) -> DataFrame:
+    """Gains realized by selling securities, per UK tax year and at average cost."""
+    return hold.realized_gains(hold.usable_trades(read_trades(spark, root)))

@@ -20,7 +20,7 @@ from ledgerlens.operators import prices as px
 from ledgerlens.operators.series import P
 from ledgerlens.plans import balances as balance_queries
 from ledgerlens.plans import exports
-from ledgerlens.plans.holdings import HOLDINGS_ACCOUNT, NetWorthWithHoldings
+from ledgerlens.plans.holdings import HOLDINGS_ACCOUNT, HoldingsInputs, NetWorthWithHoldings
 from ledgerlens.sources import workbook as wb
 from ledgerlens.sources.tables import (
     read_accounts,
@@ -77,16 +77,15 @@ def quarantine_trades(spark: SparkSession, root: str, out: str) -> None:
 
 def write_holdings_history(spark: SparkSession, root: str, out: str) -> None:
     """The holdings history table and its CSV export with a header."""
-    x = NetWorthWithHoldings(spark, root)
-    hist = x.history.repartition(P).sortWithinPartitions(P, "isin", "date")
+    hist = HoldingsInputs.read(spark, root).history().repartition(P).sortWithinPartitions(P, "isin", "date")
     hist.write.mode("overwrite").parquet(_out(out, "holdings_history"))
     hist.write.mode("overwrite").option("header", True).csv(_out(out, "holdings_history_csv"))
 
 
 def append_holdings_account(spark: SparkSession, root: str, out: str) -> None:
     """The account list and ledger with the ``Holdings`` account and its daily cost rows appended."""
-    x = NetWorthWithHoldings(spark, root)
-    holding_accounts = x.holding_portfolios.select(
+    x = NetWorthWithHoldings.read(spark, root)
+    holding_accounts = x.holding_days.select(
         P,
         F.lit(HOLDINGS_ACCOUNT).alias(A),
         F.lit(None).cast("bigint").alias("account_seq"),
@@ -104,7 +103,7 @@ def append_holdings_account(spark: SparkSession, root: str, out: str) -> None:
     )
     x.accounts.unionByName(holding_accounts).write.mode("overwrite").parquet(_out(out, "accounts_with_holdings"))
     # Own row numbers below all others, so that copies can still be told by them.
-    rows = x.holding_rows.select(
+    rows = x.daily_costs().select(
         P, A, (-F.abs(F.xxhash64(P, "date"))).alias("row_seq"), "date", "transaction_number", "balance", F.col("date").cast("timestamp").alias("entered_at")
     )
     read_ledger(spark, root).unionByName(rows).write.mode("overwrite").parquet(

@@ -171,3 +171,22 @@ def validation_report(cells: DataFrame) -> DataFrame:
     )
     out = bad_header.unionByName(missing).unionByName(bad_date).unionByName(bad_number)
     return out.select("book_id", "sheet", F.col("row_num").cast("int").alias("row_num"), "header", "reason")
+
+
+def intake(cells: DataFrame) -> DataFrame:
+    """Per listed account sheet: its problems, its ledger rows, and whether the
+    whole workbook is free of problems and so accepted."""
+    headers = header_names(cells)
+    accounts = load_accounts(cells, headers)
+    rows = load_ledger(cells, accounts, headers).groupBy("book_id", "account_id").agg(F.count(F.lit(1)).alias("ledger_rows"))
+    problems = validation_report(cells).groupBy("book_id", F.col("sheet").alias("account_id")).agg(F.count(F.lit(1)).alias("problems"))
+    refused = problems.select("book_id").distinct().withColumn("_refused", F.lit(True))
+    sheets = accounts.select("book_id", "account_id")
+    joined = sheets.join(problems, ["book_id", "account_id"], "left").join(rows, ["book_id", "account_id"], "left")
+    return joined.join(refused, "book_id", "left").select(
+        "book_id",
+        "account_id",
+        F.coalesce("problems", F.lit(0)).cast("bigint").alias("problems"),
+        F.coalesce("ledger_rows", F.lit(0)).cast("bigint").alias("ledger_rows"),
+        F.col("_refused").isNull().alias("book_accepted"),
+    )
