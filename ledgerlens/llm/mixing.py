@@ -17,8 +17,9 @@ WORD = "[^\\x20\\x09-\\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 BUDGET = 1.5
 MOST_COPIES = 2
-# The leading bits of a hash make the first histogram, the others the second.
-LEVEL_BITS = (16, 48)
+# Each histogram takes the next bits of the hash, so that one has at most 4096 buckets a
+# source; the last holds only the documents that share their first 24 bits.
+LEVEL_BITS = (12, 12, 40)
 
 
 def word_count(text: Column) -> Column:
@@ -68,8 +69,8 @@ def source_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source: every document is taken ``copies`` times, and once more if its hash is below ``threshold``.
 
     ``sizes`` has ``source``, ``size`` and ``hash`` per document.  A histogram by the
-    leading bits of the hash gives those of the threshold; one of the few documents that
-    share them gives the rest.  A null threshold takes no document once more.
+    leading bits of the hash gives those of the threshold; further ones of the documents
+    that share them give the rest.  A null threshold takes no document once more.
     """
     limits = targets.select(
         "source", "source_size", "target",
