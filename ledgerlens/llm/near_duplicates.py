@@ -8,11 +8,13 @@ and pairs below the threshold are skipped.
 
 A long posting, as a passage that many texts share makes one, is not paired out.  Its
 members are posted again under several coordinates at once, which separates texts that
-share only the passage.  What is still long holds copies of one text: each member is
-paired with the one that has most of the common values.
+share only the passage.  What is still long mostly holds copies of one text: each member
+is paired with the one that has most of the common values.
 
 Candidates are confirmed on the full sets.  Pairs that confirmed links already join
-need no confirmation of their own.
+need no confirmation of their own.  Where the members of a long posting are not all
+joined by then, those outside its largest group are compared with every other member,
+block by block.
 """
 
 from __future__ import annotations
@@ -38,6 +40,9 @@ BAND = 4
 LONG_POSTING = 24
 FILTER_BITS = 1 << 24
 PAIRS_AT_ONCE = 1 << 17
+# A block of members holds about so many shingles; each member counts as some more, for its sketch.
+BLOCK_SHINGLES = 1 << 19
+MEMBER_SHINGLES = 256
 
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, size=COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -138,8 +143,12 @@ def _bands(sketch: Column) -> Column:
     return F.array(*(F.xxhash64(F.lit(start), F.substring(sketch, start + 1, BAND)) for start in starts))
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs of classes (``id``, ``size``, ``postings``, ``sketch``) that agree in enough coordinates."""
+def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of classes (``id``, ``size``, ``postings``, ``sketch``) that agree in enough coordinates.
+
+    Also returns the members of long bands (``key``, ``id``), of which only the pairs
+    with one member of each band are among the first.
+    """
     rows = classes.select("id", "size", "sketch")
     short, long = _posted(classes, F.col("postings"), "postings")
     # How many long postings a class is in tells how much of it is common.
@@ -154,7 +163,7 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
     stars = stars.join(member, F.col("id") == F.col("member_id")).join(centre, F.col("centre") == F.col("centre_id"))
     pairs = _short_pairs(short, rows).union(_short_pairs(short_again, again.drop("common")))
     pairs = pairs.union(stars.select("member", "middle").mapInArrow(_pairs_of_rows, PAIRS))
-    return staged(pairs.distinct(), "candidate-pairs")
+    return staged(pairs.distinct(), "candidate-pairs"), copies.select("key", "id")
 
 
 def _filter_of(ids: DataFrame) -> np.ndarray:
@@ -167,9 +176,8 @@ def _filter_of(ids: DataFrame) -> np.ndarray:
     return bits
 
 
-def _full_sets(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """``id`` and ``shingles`` of the documents in ``pairs``."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+def _full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``id`` and ``shingles`` of the documents with one of ``ids``."""
     bits = _filter_of(ids)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,6 +191,12 @@ def _full_sets(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
     return staged(known.mapInArrow(sets, "id bigint, shingles binary").join(ids, "id", "left_semi"), "full-sets")
 
 
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    both = np.sort(np.concatenate([a, b]), kind="stable")
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= SIMILAR_PERCENT * (len(both) - shared)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose sets are similar enough."""
 
@@ -190,10 +204,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             similar = []
             for row in range(batch.num_rows):
-                a, b = (np.frombuffer(batch.column(k)[row].as_buffer(), dtype=np.uint64) for k in (2, 3))
-                both = np.sort(np.concatenate([a, b]), kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                similar.append(100 * shared >= SIMILAR_PERCENT * (len(both) - shared))
+                similar.append(_similar(*(np.frombuffer(batch.column(k)[row].as_buffer(), dtype=np.uint64) for k in (2, 3))))
             yield batch.filter(pa.array(similar, pa.bool_())).select(["a", "b"])
 
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("a_set"))
@@ -223,6 +234,96 @@ def _across(pairs: DataFrame, components: DataFrame) -> DataFrame:
     return joined.where(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b")
 
 
+def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links."""
+    return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+
+def _in_blocks(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of bands that hold several components, once for each pair of blocks to compare.
+
+    Two members in different components are not both in the band's largest one.  So the
+    members outside it (``side`` 1) meet all members (``side`` 0).  Both are dealt into
+    blocks, and each pair of blocks (``key``, ``outer``, ``inner``) is work of its own.
+    """
+    rows = members.join(components, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id")).drop("node")
+    parts = rows.groupBy("key", "component").agg(F.sum(F.col("size") + MEMBER_SHINGLES).alias("weight"))
+    bands = parts.groupBy(F.col("key").alias("of")).agg(
+        F.max_by("component", F.struct("weight", "component")).alias("largest"), F.sum("weight").alias("all"), F.max("weight").alias("most")
+    )
+    bands = bands.where(F.col("all") > F.col("most")).select(
+        "of", "largest", F.ceil(F.col("all") / BLOCK_SHINGLES).alias("inners"), F.ceil((F.col("all") - F.col("most")) / BLOCK_SHINGLES).alias("outers")
+    )
+    rows = rows.join(bands, F.col("key") == F.col("of")).withColumn("apart", F.col("component") != F.col("largest"))
+
+    def block(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(count))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+
+    columns = [name for name in rows.columns if name not in ("of", "largest", "inners", "outers")]
+    inner = rows.select(*columns, F.lit(0).alias("side"), block("inners").alias("inner"), every("outers").alias("outer"))
+    outer = rows.where("apart").select(*columns, F.lit(1).alias("side"), block("outers").alias("outer"), every("inners").alias("inner"))
+    return inner.unionByName(outer)
+
+
+def _open_pairs(table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each row outside the largest component the rows it may link with, and the components of all rows.
+
+    A change to the components holds for the rows that follow.  Pairs that share an
+    earlier band are left to that one.
+    """
+    table = table.combine_chunks()
+    ids, sizes, components, apart, side = (table[name].to_numpy() for name in ("id", "size", "component", "apart", "side"))
+    components = components.copy()
+    sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, COORDINATES)
+    bands = sketches.view(np.uint32)
+    band = table["band"][0].as_py()
+    inner = np.flatnonzero(side == 0)
+    for row in np.flatnonzero(side == 1).tolist():
+        others = inner[(components[inner] != components[row]) & (~apart[inner] | (ids[inner] > ids[row]))]
+        one = {"id": ids[row], "size": sizes[row], "sketch": sketches[row]}
+        _, enough = _matching(one, {"id": ids[others], "size": sizes[others], "sketch": sketches[others]})
+        others = others[enough]
+        others = others[(bands[others] == bands[row]).argmax(axis=-1) == band]
+        if len(others):
+            yield row, others, components
+
+
+def _ids_of_open_pairs(table: pa.Table) -> pa.Table:
+    found = [np.append(others, row) for row, others, _ in _open_pairs(table)]
+    return pa.table({"id": table["id"].to_numpy()[np.unique(np.concatenate(found))] if found else np.zeros(0, np.int64)})
+
+
+def _links_of_open_pairs(table: pa.Table) -> pa.Table:
+    """Similar pairs in different components; what these join is not compared again."""
+    ids, sets = table["id"].to_numpy(), table["shingles"].combine_chunks()
+    links = []
+    for row, others, components in _open_pairs(table):
+        mine = np.frombuffer(sets[row].as_buffer(), dtype=np.uint64)
+        for other in others.tolist():
+            if components[other] != components[row] and _similar(mine, np.frombuffer(sets[other].as_buffer(), dtype=np.uint64)):
+                links.append((ids[row], ids[other]))
+                components[components == components[other]] = components[row]
+    a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def _links_in_long_bands(docs: DataFrame, classes: DataFrame, copies: DataFrame, components: DataFrame, words: int) -> DataFrame | None:
+    """Links between members of long bands that lie in different components."""
+    sketches = classes.select(F.col("id").alias("member"), "size", "sketch")
+    members = copies.join(sketches, F.col("id") == F.col("member")).drop("member")
+    members = members.withColumn("band", F.array_position(_bands(F.col("sketch")), F.col("key")) - 1).where("band >= 0")
+    pair = ("key", "outer", "inner")
+    ids = _in_blocks(members, components).groupBy(*pair).applyInArrow(_ids_of_open_pairs, "id bigint")
+    ids = staged(ids.distinct(), "open-members")
+    if ids.isEmpty():
+        return None
+    blocks = _in_blocks(members.join(ids, "id", "left_semi"), components).join(_full_sets(docs, ids, words).distinct(), "id")
+    return staged(blocks.groupBy(*pair).applyInArrow(_links_of_open_pairs, "a bigint, b bigint"), "links")
+
+
 def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of at least 0.8.
 
@@ -239,14 +340,17 @@ def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, id_col: st
         F.min("doc_id").alias("id"), F.any_value("postings").alias("postings"), F.any_value("sketch").alias("sketch")
     )
     classes = staged(classes, "set-classes")
-    pairs = candidate_pairs(classes)
-    sets = _full_sets(texts, pairs, words)
+    pairs, copies = candidate_pairs(classes)
+    sets = _full_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), words)
     links = _confirmed(_likely_tree(pairs), sets)
     found = connected_components(links)
     rest = _across(pairs, found)
     more = _confirmed(rest, sets)
     if not more.isEmpty():
-        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+        found = _joined(found, more)
+    more = _links_in_long_bands(texts, classes, copies, found, words)
+    if more is not None:
+        found = _joined(found, more)
 
     of = classes.select("set_low", "set_high", F.col("size").alias("n_shingles"), "id")
     rows = sketches.select("doc_id", "n_shingles", "set_low", "set_high").join(of, ["set_low", "set_high", "n_shingles"], "left")

@@ -166,6 +166,27 @@ def test_large_group_of_near_copies(spark):
     assert {r["component_id"] for r in found} == {0}
 
 
+def test_unevenly_edited_copies(spark):
+    """The smaller the id, the more a copy was edited; much edited ones are near to little edited ones only."""
+    random = np.random.default_rng(3)
+    base = [f"b{k}" for k in range(1000)]
+    texts = []
+    for k in range(300):
+        words = list(base)
+        for place in random.choice(1000, round(22 * (1 - k / 299)), replace=False):
+            words[place] = f"w{k}.{place}"
+        texts.append(words)
+    sets = [{tuple(words[k : k + 5]) for k in range(996)} for words in texts]
+    group = list(range(300))
+    for a in range(300):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.find_near_duplicates(docs).collect()} == dict(enumerate(group))
+
+
 def test_secrets_and_their_owners(docs):
     rows = {r["doc_id"]: r for r in secret_scan.scan_secrets(docs).collect()}
     at = TEXTS[8].index("token")
