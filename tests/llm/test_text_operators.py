@@ -193,10 +193,23 @@ def test_secrets_and_their_owners(docs):
     spans = f"assign:{at}:{at + len(SECRET) - 1},hex:{at + 9}:{at + len(SECRET) - 1}"
     assert rows[8]["spans"] == spans and rows[8]["n_assign"] == rows[8]["n_hex"] == 1
     assert rows[8]["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
-    assert {f["verdict"] for f in rows[8]["findings"]} == {"example"}
+    assert {(f["verdict"], f["owners"]) for f in rows[8]["findings"]} == {("live", 2)}
     assert rows[2]["spans"] == "" and rows[2]["findings"] == []
 
 
+def test_copies_of_a_document_do_not_clear_its_secrets(spark):
+    """Both keys are made up; one is in copies of a single document, the other in documents of their own."""
+    copied, example = "Qm7xR2vLp9TzK4wYb8NcJ5hD", "Zt3kW8nHs6VbG1qXe5RfU9mC"
+    rows = [(k, f"{sentence(20, 200)} {copied} end{k}", f"s{k}") for k in range(6)]
+    rows += [(10 + k, f"{sentence(30 + k, 40)} {example}", f"s{k}") for k in range(6)]
+    found = {r["doc_id"]: r for r in secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    for k in range(6):
+        assert [(f["verdict"], f["owners"], f["repositories"]) for f in found[k]["findings"]] == [("live", 1, 1)]
+        assert found[k]["spans"].startswith("opaque:")
+        assert [(f["verdict"], f["owners"], f["repositories"]) for f in found[10 + k]["findings"]] == [("example", 6, 6)]
+        assert found[10 + k]["spans"] == ""
+
+
 def test_personal_data(docs):
     rows = {r["doc_id"]: r for r in personal_data.find_personal_data(docs).collect()}
     found = {kind: PERSON[int(a) : int(b)] for kind, a, b in (s.split(":") for s in rows[10]["spans"].split(","))}
