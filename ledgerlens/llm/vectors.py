@@ -20,7 +20,7 @@ def usable_vectors(table: DataFrame, id_col: str, vector_col: str, nonzero: bool
 
     Left out are null ids and vectors, empty ones, those with a null or non-finite
     component, with ``nonzero`` also those of zeros, and those of another length than
-    the longest.  Rows that share an id count as one, with the vector that sorts first.
+    most (of equally frequent lengths the largest counts).  Rows that share an id count as one, with the vector that sorts first.
     """
     x = F.col("vector")
     finite = F.forall(x, lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)) & ~F.isnan(v))
@@ -30,7 +30,8 @@ def usable_vectors(table: DataFrame, id_col: str, vector_col: str, nonzero: bool
         rows = rows.where(F.exists(x, lambda v: v != 0))
     tasks = 2 * table.sparkSession.sparkContext.defaultParallelism
     rows = staged(rows.repartition(tasks, "vec_id").groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
-    length = rows.agg(F.max(F.size("vector"))).first()[0] or 0
+    lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("n"))
+    length = lengths.agg(F.max_by("length", F.struct("n", "length"))).first()[0] or 0
     return rows.where(F.size("vector") == length)
 
 

@@ -50,6 +50,15 @@ def test_neighbours_recall_and_scores(table, vectors):
     assert hits >= 0.9 * 20 * len(found)
 
 
+def test_one_overlong_vector_leaves_the_others(spark, table):
+    """The long vector is malformed on purpose."""
+    some = table.where("vec_id < 300")
+    more = some.union(spark.createDataFrame([(6000, [1.0] * 17, 1, 1.0)], some.schema))
+    for search in (top_scores, nearest_neighbours):
+        rows = search(more).collect()
+        assert rows and sorted(rows) == sorted(search(some).collect())
+
+
 def test_search_in_an_empty_table(table):
     assert top_scores(table.limit(0)).count() == nearest_neighbours(table.limit(0)).count() == 0
 
