@@ -31,6 +31,8 @@ _DIGIT = re.compile(r"[0-9]")
 _SIGN = re.compile(r"[0-9@]")
 STEP = WINDOW // 2
 AROUND = WINDOW // 4
+# What does not end an address.
+_ADDRESS = re.compile(r"""[^\s@<>()\[\]{}"',;:|]""")
 
 Span = tuple[str, int, int]
 
@@ -80,9 +82,23 @@ _SHAPES = {
 }
 
 
+def _grown(text: str, start: int, end: int, part: re.Pattern[str] | None = None) -> tuple[int, int]:
+    """The stretch with the characters joined to it: those that ``part`` matches, or all but white space."""
+    joined = part.match if part else lambda c: not c.isspace()
+    while start and joined(text[start - 1]):
+        start -= 1
+    while end < len(text) and joined(text[end]):
+        end += 1
+    return start, end
+
+
 def _open_places(text: str, known: list[Span]) -> list[tuple[int, int]]:
-    """Stretches around the characters that may belong to a span and are in no known one."""
+    """Stretches around the characters that may belong to a span and are in no known one.
+
+    Addresses have any length, so around ``@`` a stretch reaches to the white space.
+    """
     places: list[tuple[int, int]] = []
+    word = (0, 0)
     ends, nearest = sorted((start, end) for _, start, end in known), 0
     for sign in _SIGN.finditer(text):
         at = sign.start()
@@ -90,17 +106,22 @@ def _open_places(text: str, known: list[Span]) -> list[tuple[int, int]]:
             nearest += 1
         if nearest < len(ends) and ends[nearest][0] <= at:
             continue
-        if places and at - AROUND <= places[-1][1]:
-            places[-1] = (places[-1][0], min(at + AROUND, len(text)))
-        else:
-            places.append((max(at - AROUND, 0), min(at + AROUND, len(text))))
+        first, last = max(at - AROUND, 0), min(at + AROUND, len(text))
+        if sign[0] == "@":
+            if at >= word[1]:
+                word = _grown(text, at, at + 1)
+            first, last = min(first, word[0]), max(last, word[1])
+        while places and first <= places[-1][1]:
+            before = places.pop()
+            first, last = min(first, before[0]), max(last, before[1])
+        places.append((first, last))
     return places
 
 
 def tagged_spans(texts: list[str], known: list[list[Span]], tagger: SpanTagger) -> list[list[Span]]:
     """Spans that the tagger finds in each text outside the ``known`` ones.
 
-    Windows overlap by half.  All spans found in a text are reconciled together: the
+    Windows overlap by half; an address that one cuts is completed.  All spans found in a text are reconciled together: the
     longest stays, and none that overlaps a longer or a known one.
     """
     windows, origins = [], []
@@ -118,9 +139,13 @@ def tagged_spans(texts: list[str], known: list[list[Span]], tagger: SpanTagger)
                     end += 1
                 kind = tagger.kinds[line[begin] // 2]
                 shape, valid = _SHAPES[kind]
-                part = texts[row][start + begin : start + end]
+                text, first, last = texts[row], start + begin, start + end
+                if kind == "email" and "@" in text[first:last]:
+                    left, right = _grown(text, first, last, _ADDRESS)
+                    first, last = left if begin == 0 else first, right if end == WINDOW else last
+                part = text[first:last]
                 if shape.fullmatch(part) and valid(part):
-                    found[row].append((kind, start + begin, start + end))
+                    found[row].append((kind, first, last))
         windows.clear()
         origins.clear()
 

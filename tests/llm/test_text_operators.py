@@ -218,6 +218,15 @@ def test_personal_data(docs):
     assert all(rows[k]["spans"] == "" for k in (1, 2, 3, 7, 15))
 
 
+@pytest.mark.parametrize("length", [12, 30, 45, 80, 130])
+def test_long_addresses_are_redacted_whole(length):
+    """The address is made up; its domain is not ASCII."""
+    name = ("maria.lopez_garcia." * 8)[: length - 1] + "a"
+    text = f"some words before it and {name}@müller.example.com and some words after it"
+    _, (spans,) = personal_data._all_spans([text], personal_data.default_tagger())
+    assert personal_data.redact(text, spans) == "some words before it and [email] and some words after it"
+
+
 def test_tagger_on_held_out_examples():
     examples = personal_data.labelled_examples(300, seed=99)
     texts = [text for text, _ in examples]
