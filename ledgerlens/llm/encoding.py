@@ -16,6 +16,10 @@ _OTHER_SPACE = re.compile(r"[^\S\n]")
 # Printable ASCII punctuation except the apostrophe, which may begin a contraction.
 _PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _LAST_PLAIN_LETTER = "ɏ"
+# Longer words rarely come back, so they are not kept.
+_KEPT_LETTERS = 48
+# What a cached word takes besides its letters and ids.
+_ENTRY_BYTES = 180
 
 
 def _byte_letters() -> dict[int, str]:
@@ -47,15 +51,25 @@ class _Words(dict):
         super().__init__()
         self.tokenizer, self.model = tokenizer, tokenizer.model
         self.space, self.line_starts = space, self if line_starts is None else line_starts
-        self.letters, self.tails = _Letters(), {}
+        self.letters, self.tails, self.held_bytes = _Letters(), {}, 0
 
     def whole(self, text: str) -> bytes:
         return _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def tail(self, text: str) -> bytes:
-        if text not in self.tails:
-            self.tails[text] = self.whole(text)
-        return self.tails[text]
+        if text in self.tails:
+            return self.tails[text]
+        found = self.whole(text)
+        if len(text) <= _KEPT_LETTERS:
+            self.tails[text] = found
+            self.held_bytes += len(text) + len(found) + _ENTRY_BYTES
+        return found
+
+    def empty(self) -> None:
+        """Forget all words."""
+        self.clear()
+        self.tails.clear()
+        self.held_bytes = 0
 
     def __missing__(self, word: str) -> bytes:
         core = word.rstrip(_PUNCTUATION)
@@ -69,7 +83,9 @@ class _Words(dict):
             found = self[lines[0]] + b"".join(self.tail("\n") + self.line_starts[line] for line in lines[1:])
         else:
             found = self.whole(self.space + word)
-        self[word] = found
+        if len(word) <= _KEPT_LETTERS:
+            self[word] = found
+            self.held_bytes += len(word) + len(found) + _ENTRY_BYTES
         return found
 
 
@@ -78,20 +94,22 @@ class TextEncoder:
 
     A byte-level tokenizer never joins a word with the next one, so texts are
     split at spaces and each distinct word is encoded once while it stays in
-    the cache.  Texts with longer runs of white space, and all texts under
-    tokenizers of another kind, are encoded in one piece.  Strings of special
-    tokens in a text are ordinary text.
+    the cache.  Texts with longer runs of white space or with the string of a
+    special token, and all texts under tokenizers of another kind, are encoded in
+    one piece.  As by the library's default, such a string becomes that token.
 
     :param path: the tokenizer's JSON file.
-    :param cached_words: the cache is emptied when it holds more words than this.
+    :param cached_bytes: the cache is emptied when it takes more memory than this.
     """
 
-    def __init__(self, path: str, cached_words: int = 600_000):
+    def __init__(self, path: str, cached_bytes: int = 40 << 20):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.cached_words = cached_words
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.cached_bytes = cached_bytes
         self.vocabulary = self.tokenizer.get_vocab_size()
         described = json.loads(self.tokenizer.to_str())
+        self.special = tuple(token["content"] for token in described["added_tokens"])
         splitter = described["pre_tokenizer"] or {}
         self.by_word = (
             splitter.get("type") == "ByteLevel"
@@ -107,11 +125,11 @@ class TextEncoder:
         """Ids as little-endian unsigned 32-bit bytes; none for an empty or missing text."""
         if not text:
             return b""
-        if not self.by_word or _INNER_SPACE.search(text):
+        if not self.by_word or _INNER_SPACE.search(text) or any(string in text for string in self.special):
             return self.words.whole(text)
-        if len(self.words) + len(self.line_starts) > self.cached_words:
-            self.words.clear()
-            self.line_starts.clear()
+        if self.words.held_bytes + self.line_starts.held_bytes > self.cached_bytes:
+            self.words.empty()
+            self.line_starts.empty()
         first, *rest = text.split(" ")
         return (self.line_starts[first] if first else b"") + b"".join(map(self.words.__getitem__, rest))
 

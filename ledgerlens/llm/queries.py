@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.llm import (
+    collocations,
     exact_search,
     html_text,
     mixing,
@@ -16,6 +17,7 @@ from ledgerlens.llm import (
     prefix_forest,
     quality,
     secret_scan,
+    token_counts,
     token_files,
 )
 
@@ -78,3 +80,13 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in documents."""
     return personal_data.find_personal_data(_table(spark, root, "documents"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds one sequence."""
+    return token_counts.count_tokens(_table(spark, root, "documents"), default_tokenizer())
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations.mine_collocations(_table(spark, root, "documents"))
