@@ -113,22 +113,29 @@ def _counted(texts: DataFrame, size: int, frequent: np.ndarray | None, least: in
     The pass over single words also counts the empty phrase, which stands before every word.
     """
 
+    def count_texts(by_lang: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
+        for lang, some in by_lang.items():
+            for chunk in _chunks(some):
+                words = _Words(chunk, lang)
+                if len(words.word) < size:
+                    continue
+                phrases, places, counts = words.phrases(size, frequent)
+                if size == 1:
+                    phrases = pa.concat_arrays([phrases, pa.array([b""])])
+                    places, counts = np.append(places, 0), np.append(counts, len(words.word))
+                columns = [pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(places.astype(np.int32)), pa.array(counts)]
+                yield pa.record_batch(columns, names=["lang", "phrase", "place", "a"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_bytes = defaultdict(list), 0
         for batch in batches:
-            by_lang = defaultdict(list)
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                by_lang[lang].append(text)
-            for lang, some in by_lang.items():
-                for chunk in _chunks(some):
-                    words = _Words(chunk, lang)
-                    if len(words.word) < size:
-                        continue
-                    phrases, places, counts = words.phrases(size, frequent)
-                    if size == 1:
-                        phrases = pa.concat_arrays([phrases, pa.array([b""])])
-                        places, counts = np.append(places, 0), np.append(counts, len(words.word))
-                    columns = [pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(places.astype(np.int32)), pa.array(counts)]
-                    yield pa.record_batch(columns, names=["lang", "phrase", "place", "a"])
+                held[lang].append(text)
+                held_bytes += len(text)
+            if held_bytes > 2 * CHUNK_BYTES:
+                yield from count_texts(held)
+                held, held_bytes = defaultdict(list), 0
+        yield from count_texts(held)
 
     sums = texts.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(F.min("place").alias("place"), F.sum("a").alias("a"))
     kept = sums.where((F.col("a") >= least) | (F.octet_length("phrase") == 0))

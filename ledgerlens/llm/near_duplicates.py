@@ -36,7 +36,9 @@ COORDINATES = 64
 # Sets with a similarity of 0.8 agree in 51 coordinates on average and in fewer than 38 about once in 30,000 pairs.
 LEAST_MATCHES = 38
 POSTED = COORDINATES - LEAST_MATCHES + 1
-BAND = 4
+# Neighbouring coordinates in a band: at a similarity of 0.8, one pair in 3 million has none of the 21 bands in common.
+BAND = 3
+BANDS = COORDINATES // BAND
 LONG_POSTING = 24
 FILTER_BITS = 1 << 24
 PAIRS_AT_ONCE = 1 << 17
@@ -139,7 +141,7 @@ def _short_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _bands(sketch: Column) -> Column:
     """Keys of ``BAND`` neighbouring coordinates each."""
-    starts = range(0, COORDINATES, BAND)
+    starts = range(0, BANDS * BAND, BAND)
     return F.array(*(F.xxhash64(F.lit(start), F.substring(sketch, start + 1, BAND)) for start in starts))
 
 
@@ -278,7 +280,7 @@ def _open_pairs(table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     ids, sizes, components, apart, side = (table[name].to_numpy() for name in ("id", "size", "component", "apart", "side"))
     components = components.copy()
     sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, COORDINATES)
-    bands = sketches.view(np.uint32)
+    bands = sketches[:, : BANDS * BAND].reshape(-1, BANDS, BAND)
     band = table["band"][0].as_py()
     inner = np.flatnonzero(side == 0)
     for row in np.flatnonzero(side == 1).tolist():
@@ -286,7 +288,7 @@ def _open_pairs(table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         one = {"id": ids[row], "size": sizes[row], "sketch": sketches[row]}
         _, enough = _matching(one, {"id": ids[others], "size": sizes[others], "sketch": sketches[others]})
         others = others[enough]
-        others = others[(bands[others] == bands[row]).argmax(axis=-1) == band]
+        others = others[(bands[others] == bands[row]).all(axis=-1).argmax(axis=-1) == band]
         if len(others):
             yield row, others, components
 
@@ -315,13 +317,14 @@ def _links_in_long_bands(docs: DataFrame, classes: DataFrame, copies: DataFrame,
     sketches = classes.select(F.col("id").alias("member"), "size", "sketch")
     members = copies.join(sketches, F.col("id") == F.col("member")).drop("member")
     members = members.withColumn("band", F.array_position(_bands(F.col("sketch")), F.col("key")) - 1).where("band >= 0")
+    # Without dealing them out, all blocks of a band would stay in the task that found them.
     pair = ("key", "outer", "inner")
-    ids = _in_blocks(members, components).groupBy(*pair).applyInArrow(_ids_of_open_pairs, "id bigint")
+    ids = _in_blocks(members, components).repartition(*pair).groupBy(*pair).applyInArrow(_ids_of_open_pairs, "id bigint")
     ids = staged(ids.distinct(), "open-members")
     if ids.isEmpty():
         return None
     blocks = _in_blocks(members.join(ids, "id", "left_semi"), components).join(_full_sets(docs, ids, words).distinct(), "id")
-    return staged(blocks.groupBy(*pair).applyInArrow(_links_of_open_pairs, "a bigint, b bigint"), "links")
+    return staged(blocks.repartition(*pair).groupBy(*pair).applyInArrow(_links_of_open_pairs, "a bigint, b bigint"), "links")
 
 
 def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

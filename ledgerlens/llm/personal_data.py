@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.span_tagger import PADDING, WINDOW, SpanTagger, character_classes, train_tagger
 
 KINDS = ("email", "ip", "card", "phone")
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# An address is ``[A-Za-z0-9._%+-]+@`` and a domain; it is searched from its ``@``, as its
+# name may be any length.  A number that has no match from its first digit has none from a later one.
+_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
@@ -48,7 +51,8 @@ def _digits(text: str) -> str:
 
 
 def _is_ip(text: str) -> bool:
-    return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in text.split("."))
+    parts = (part.lstrip("0") or "0" for part in text.split("."))
+    return all(len(part) <= 3 and int(part) <= 255 for part in parts)
 
 
 def _is_card(text: str) -> bool:
@@ -60,11 +64,25 @@ def _is_phone(text: str) -> bool:
     return 9 <= len(_digits(text)) <= 15
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every address, none of which begins before the end of the one before."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > end and text[start - 1] in _NAME:
+            start -= 1
+        domain = _DOMAIN.match(text, at) if start < at else None
+        end = domain.end() if domain else max(end, at)
+        if domain:
+            yield start, end
+        at = text.find("@", at + 1)
+
+
 def pattern_spans(text: str) -> list[Span]:
     """``(kind, start, end)`` of every pattern match that passes its check, by start and then kind."""
     found: list[Span] = []
     if "@" in text:
-        found += [("email", *m.span()) for m in _EMAIL.finditer(text)]
+        found += [("email", *span) for span in _emails(text)]
     if _DIGIT.search(text):
         found += [("ip", *m.span()) for m in _IP.finditer(text) if _is_ip(m[0])]
         found += [("card", *m.span()) for m in _CARD.finditer(text) if _is_card(m[0])]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ledgerlens.session import checkpoint_root
 
 # Rows here carry whole texts and sets, so what a task hands to Python at once is bounded in bytes.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 

@@ -2,10 +2,13 @@
 
 import hashlib
 import re
+import time
 import zlib
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ledgerlens.llm import mixing, near_duplicates, packing, personal_data, quality, secret_scan, token_files
 from ledgerlens.llm.queries import default_tokenizer
@@ -218,6 +221,38 @@ def test_personal_data(docs):
     assert all(rows[k]["spans"] == "" for k in (1, 2, 3, 7, 15))
 
 
+def plain_spans(text):
+    """The same search with the patterns as they are stated."""
+    digits = lambda part: re.sub("[^0-9]", "", part)
+    checks = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda part: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda part: max(map(int, part.split("."))) <= 255),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda part: 12 <= len(digits(part)) <= 19 and luhn(digits(part))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda part: 9 <= len(digits(part)) <= 15),
+    }
+    found = [(m.start(), k, f"{kind}:{m.start()}:{m.end()}") for k, (kind, (pattern, valid)) in enumerate(checks.items()) for m in re.finditer(pattern, text) if valid(m[0])]
+    return ",".join(span for *_, span in sorted(found))
+
+
+def luhn(number):
+    doubled = [int(d) * (2 if k % 2 else 1) for k, d in enumerate(reversed(number))]
+    return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+
+@settings(max_examples=3000, deadline=None)
+@given(st.text(alphabet="ab@@..-+%_ 0012589()é", max_size=60) | st.from_regex(r"([0-9]{1,4}[ .-]?){3,6}(\+[0-9 ()-]{8,18})?", fullmatch=True))
+def test_patterns_equal_their_statement(text):
+    assert personal_data.spell(personal_data.pattern_spans(text)) == plain_spans(text)
+
+
+@pytest.mark.parametrize("text", ["a" * 1_000_000 + " a@b.c", "1" * 1_000_000, "0" * 5001 + ".2.3.4", "a@" * 300_000, "+1(" * 300_000, "1.2.3 " * 150_000])
+def test_long_runs_end_in_time(text):
+    started = time.monotonic()
+    (base,), (spans,) = personal_data._all_spans([text], personal_data.default_tagger())
+    assert set(base) <= set(spans)
+    assert time.monotonic() - started < 60
+
+
 @pytest.mark.parametrize("length", [12, 30, 45, 80, 130])
 def test_long_addresses_are_redacted_whole(length):
     """The address is made up; its domain is not ASCII."""
