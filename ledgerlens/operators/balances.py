@@ -71,7 +71,8 @@ def account_registry(accounts: DataFrame) -> DataFrame:
     )
 
 
-def _winner_key():
+def winner_key():
+    """What orders the observations of one day; the largest closes it."""
     return F.struct(
         F.col("transaction_number").isNotNull(),
         F.coalesce(F.col("transaction_number"), F.lit(0.0)),
@@ -88,7 +89,7 @@ def day_winners(ledger: DataFrame) -> DataFrame:
     won = (
         ledger.where(F.col("date").isNotNull())
         .groupBy(P, A, "date")
-        .agg(F.max_by(F.struct("transaction_number", "balance", "row_seq"), _winner_key()).alias("_w"))
+        .agg(F.max_by(F.struct("transaction_number", "balance", "row_seq"), winner_key()).alias("_w"))
     )
     return won.select(P, A, "date", "_w.transaction_number", "_w.balance", "_w.row_seq")
 
@@ -101,7 +102,7 @@ def end_of_day_balances(ledger: DataFrame) -> DataFrame:
         .distinct()
     )
     won = unique.groupBy(P, A, "date").agg(
-        F.max_by(F.struct("transaction_number", "balance", "row_seq"), _winner_key()).alias("_w"),
+        F.max_by(F.struct("transaction_number", "balance", "row_seq"), winner_key()).alias("_w"),
         F.count(F.lit(1)).alias("rows"),
     )
     return won.select(

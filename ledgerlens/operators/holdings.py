@@ -17,9 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.cost_scan import EPS, RUN, runs_with_start
 from ledgerlens.operators.series import LEVEL, MONEY, P, calendar_days
+from ledgerlens.session import reuse
 
-EPS = 1e-6
+# A security with more trades in one portfolio is spread over tasks.
+MANY_TRADES = 1_000_000
 SHARES = "decimal(38,10)"
 
 
@@ -65,41 +68,62 @@ def usable_trades(trades: DataFrame, columns=FOLD_COLUMNS) -> DataFrame:
     return unique_trades(trades.where(usable_condition()), columns)
 
 
-def average_cost_basis(usable: DataFrame, extra=()) -> DataFrame:
+def average_cost_basis(usable: DataFrame, extra=(), many_trades: int = MANY_TRADES) -> DataFrame:
     """The state after every usable trade: held, avg_cost and invested = held x avg_cost.
 
     Trades of one (portfolio, security) are walked in (date, row_seq) order.  A buy
     averages its price into the cost; a sale keeps the cost, and one that leaves at most
     ``EPS`` shares closes the position.  Each state follows from the one before, so a
-    pair is read by one task, but as a stream: memory does not grow with its trades.
-    ``extra`` input columns (such as shares and price) are carried to the output.
+    pair is read by one task, as a stream: memory does not grow with its trades.  Pairs
+    with more than ``many_trades`` are read month by month instead, by many tasks (see
+    ``cost_scan``).  ``extra`` input columns (such as shares and price) are carried to
+    the output.
     """
     cols = [P, "isin", "row_seq", "date", "shares", "price"]
     rows = usable.select(*cols, *[c for c in extra if c not in cols])
-    ordered = rows.repartition(P, "isin").sortWithinPartitions(P, "isin", "date", "row_seq")
+    counts = usable.groupBy(P, "isin").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > many_trades).select(P, "isin")
+    if counts.isEmpty():
+        return _states(rows, (P, "isin"), extra)
+    large = reuse(counts)
+    few = _states(rows.join(large, [P, "isin"], "left_anti"), (P, "isin"), extra)
+    return few.unionByName(_states(runs_with_start(rows.join(large, [P, "isin"], "left_semi")), RUN, extra))
+
+
+def _states(rows: DataFrame, keys: tuple[str, ...], extra) -> DataFrame:
+    """Walk the trades of each of ``keys`` in order, on one task per key."""
+    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, "date", "row_seq")
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields]
-    walked = ordered.mapInArrow(_walk_costs, ", ".join([*fields, "held double", "avg_cost double", "invested double"]))
+    walked = ordered.mapInArrow(_walk_costs(keys), ", ".join([*fields, "held double", "avg_cost double", "invested double"]))
     return walked.select(P, "isin", "row_seq", "date", "held", "avg_cost", "invested", *extra)
 
 
-def _walk_costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add held, avg_cost and invested to trades sorted by pair and order."""
-    pair, held, cost = None, 0.0, 0.0
-    for batch in batches:
-        states = []
-        for portfolio, isin, shares, price in zip(*(batch.column(name).to_pylist() for name in (P, "isin", "shares", "price"))):
-            if pair != (portfolio, isin):
-                pair, held, cost = (portfolio, isin), 0.0, 0.0
-            if shares > 0:
-                cost = (held * cost + shares * price) / (held + shares)
-                held += shares
-            else:
-                held += shares
-                if held <= EPS:
-                    held, cost = 0.0, 0.0
-            states.append((held, cost, held * cost))
-        columns = [pa.array(c, pa.float64()) for c in zip(*states)] if states else [pa.array([], pa.float64())] * 3
-        yield pa.record_batch([*batch.columns, *columns], names=[*batch.schema.names, "held", "avg_cost", "invested"])
+def _walk_costs(keys: tuple[str, ...]):
+    """A function that adds held, avg_cost and invested to sorted trades.
+
+    It starts from nothing where a key begins, or from ``held_before`` and ``cost_before``."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held, cost = None, 0.0, 0.0
+        for batch in batches:
+            nothing = pa.repeat(pa.scalar(0.0), batch.num_rows)
+            starts = [batch.column(name) if name in batch.schema.names else nothing for name in ("held_before", "cost_before")]
+            columns = [*starts, batch.column("shares"), batch.column("price"), *(batch.column(name) for name in keys)]
+            states = []
+            for held_before, cost_before, shares, price, *key in zip(*(column.to_pylist() for column in columns)):
+                if current != key:
+                    current, held, cost = key, held_before, cost_before
+                if shares > 0:
+                    cost = (held * cost + shares * price) / (held + shares)
+                    held += shares
+                else:
+                    held += shares
+                    if held <= EPS:
+                        held, cost = 0.0, 0.0
+                states.append((held, cost, held * cost))
+            added = [pa.array(c, pa.float64()) for c in zip(*states)] if states else [pa.array([], pa.float64())] * 3
+            yield pa.record_batch([*batch.columns, *added], names=[*batch.schema.names, "held", "avg_cost", "invested"])
+
+    return walk
 
 
 def trade_days(basis: DataFrame) -> DataFrame:

@@ -31,8 +31,9 @@ def money_sum(col: str | Column) -> Column:
     return F.sum(money(col)).cast("double")
 
 
-def day_number(col: str = "date") -> Column:
-    return F.unix_date(F.col(col))
+def utc_day(timestamp: str) -> Column:
+    """The UTC day of a timestamp column, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))
 
 
 def slice_dates(df: DataFrame, start=None, end=None, date: str = "date") -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import safe_name
 from ledgerlens.operators import balances as bal
+from ledgerlens.operators import restatements
 from ledgerlens.operators.series import (
     P,
     calendar_days,
@@ -25,6 +26,7 @@ from ledgerlens.operators.series import (
     running_total_at,
     running_totals_at,
     split_sign,
+    utc_day,
 )
 from ledgerlens.session import reuse
 from ledgerlens.sources.tables import read_accounts, read_fx_rates, read_ledger
@@ -381,8 +383,7 @@ def net_worth_gbp(spark: SparkSession, root: str, currency: str = "MXN") -> Data
 def late_observation_report(spark: SparkSession, root: str, late_days: int = 7) -> DataFrame:
     """How late balance observations are recorded, per account."""
     ledger = read_ledger(spark, root).where(F.col("date").isNotNull()).select(P, A, "row_seq", "date", "entered_at").distinct()
-    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("entered_at") / 86400).cast("int"))
-    lagged = ledger.select(P, A, F.datediff(utc_day, F.col("date")).alias("lag"))
+    lagged = ledger.select(P, A, F.datediff(utc_day("entered_at"), F.col("date")).alias("lag"))
     out = lagged.groupBy(P, A).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("lag") > late_days, 1)).alias("late_rows"),
@@ -391,6 +392,14 @@ def late_observation_report(spark: SparkSession, root: str, late_days: int = 7)
     return out.select(P, A, "rows", "late_rows", "max_lag", (F.col("late_rows") / F.col("rows")).alias("late_share"))
 
 
+def net_worth_restatements(spark: SparkSession, root: str, grace_days: int = restatements.GRACE_DAYS) -> DataFrame:
+    """How much each month-end net worth changed after it was first reported.
+
+    The first report knows what was recorded up to ``grace_days`` after the month's end."""
+    versions = restatements.closing_versions(read_ledger(spark, root), read_accounts(spark, root), grace_days)
+    return restatements.month_end_restatements(reuse(versions))
+
+
 def account_chart_series(spark: SparkSession, root: str, years: int = 5, days: int = 7) -> DataFrame:
     """The data behind each account's line chart: its 7-day mean with positive
     and negative parts over the account's active chart range (at most five

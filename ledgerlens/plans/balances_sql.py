@@ -281,3 +281,30 @@ SELECT portfolio_id, account_id, count(*) AS rows, count(*) FILTER (WHERE lag >
        max(lag) AS max_lag, count(*) FILTER (WHERE lag > 7) / count(*) AS late_share
 FROM lagged GROUP BY 1, 2
 """
+
+# Every month-end report is made from the rows that were known at its own cut-off.
+NET_WORTH_RESTATEMENTS = "WITH " + _WINNERS + """,
+months AS (
+  SELECT portfolio_id, last_day(m) AS month_end, least(last_day(m), last_date) AS day
+  FROM (SELECT *, CAST(unnest(generate_series(date_trunc('month', first_date), last_date, INTERVAL 1 MONTH)) AS DATE) AS m FROM bounds)),
+known AS (
+  SELECT m.portfolio_id, m.month_end, l.account_id, l.date,
+         CASE WHEN isnan(l.balance) THEN NULL ELSE l.balance END AS balance,
+         row_number() OVER (PARTITION BY m.portfolio_id, m.month_end, l.account_id, l.date
+                            ORDER BY l.transaction_number DESC NULLS LAST, l.row_seq) AS rn
+  FROM months m JOIN listed a ON a.portfolio_id = m.portfolio_id
+  JOIN ledger l ON l.portfolio_id = a.portfolio_id AND l.account_id = a.account_id AND l.date <= m.day
+   AND CAST(timezone('UTC', l.entered_at) AS DATE) <= m.month_end + 7),
+first_balances AS (SELECT portfolio_id, month_end, account_id, arg_max(balance, date) FILTER (WHERE balance IS NOT NULL) AS balance
+                   FROM known WHERE rn = 1 GROUP BY ALL),
+final_balances AS (SELECT m.portfolio_id, m.month_end, w.account_id, arg_max(w.balance, w.date) FILTER (WHERE w.balance IS NOT NULL) AS balance
+                   FROM months m JOIN win w ON w.portfolio_id = m.portfolio_id AND w.date <= m.day GROUP BY ALL),
+both_balances AS (
+  SELECT m.portfolio_id, m.month_end, coalesce(a.balance, 0) AS first, coalesce(b.balance, 0) AS final
+  FROM months m JOIN listed l ON l.portfolio_id = m.portfolio_id
+  LEFT JOIN first_balances a ON (a.portfolio_id, a.month_end, a.account_id) = (m.portfolio_id, m.month_end, l.account_id)
+  LEFT JOIN final_balances b ON (b.portfolio_id, b.month_end, b.account_id) = (m.portfolio_id, m.month_end, l.account_id))
+SELECT portfolio_id, month_end, sum(first) AS first_total, sum(final) AS final_total,
+       round(sum(final) - sum(first), 6) AS revision, count(*) FILTER (WHERE first <> final) AS accounts_revised
+FROM both_balances GROUP BY 1, 2
+"""

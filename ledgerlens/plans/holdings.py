@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import whole_money
 from ledgerlens.operators import balances as bal
 from ledgerlens.operators import holdings as hold
+from ledgerlens.operators import performance
 from ledgerlens.operators.series import (
     MONEY,
     P,
@@ -20,6 +21,7 @@ from ledgerlens.operators.series import (
     running_totals_at,
 )
 from ledgerlens.plans.balances import snapshot_label
+from ledgerlens.session import reuse
 from ledgerlens.sources.tables import read_accounts, read_ledger, read_price_cache, read_trades
 
 A = "account_id"
@@ -385,3 +387,14 @@ def security_month_end_positions(spark: SparkSession, root: str, as_of: str = AS
 def realized_gains_by_tax_year(spark: SparkSession, root: str) -> DataFrame:
     """Gains realized by selling securities, per UK tax year and at average cost."""
     return hold.realized_gains(hold.usable_trades(read_trades(spark, root)))
+
+
+def annual_investment_performance(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """What each portfolio's investments earned in every calendar year, in pounds and as a return."""
+    x = HoldingsInputs.read(spark, root, as_of)
+    years = performance.year_ends(x.portfolios())
+    traded = x.usable.where(F.col("date") <= F.to_date(F.lit(as_of)))
+    # Values are needed on the last day of each year and where a sale has no price.
+    wanted = years.select(P, "date").unionByName(traded.where(F.col("price").isNull()).select(P, "date"))
+    valued = reuse(x.on(wanted))
+    return performance.annual_performance(years, valued, performance.trade_amounts(traded, valued))

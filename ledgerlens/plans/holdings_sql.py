@@ -300,3 +300,23 @@ SELECT m.month_end, CAST(count(DISTINCT p.isin) AS BIGINT) AS held
 FROM months m LEFT JOIN pos p ON p.month_end = m.month_end AND p.shares > 1e-6
 GROUP BY 1
 """
+
+ANNUAL_INVESTMENT_PERFORMANCE = "WITH RECURSIVE " + _HISTORY + """,
+flows AS (
+  SELECT u.portfolio_id, u.date, u.shares * coalesce(u.price, h.price, 0) AS amount
+  FROM usable u LEFT JOIN hist h USING (portfolio_id, isin, date) WHERE u.date <= DATE '2025-12-31'),
+years AS (
+  SELECT portfolio_id, first_date, CAST(unnest(generate_series(year(first_date), 2025)) AS INTEGER) AS year
+  FROM (SELECT portfolio_id, min(date) AS first_date FROM flows GROUP BY 1)),
+spans AS (SELECT *, make_date(year, 12, 31) AS last, greatest(first_date, make_date(year - 1, 12, 31)) AS start FROM years),
+sums AS (
+  SELECT s.portfolio_id, s.year, s.last - s.start AS days, t.valuation AS closing,
+         coalesce(lag(t.valuation) OVER (PARTITION BY s.portfolio_id ORDER BY s.year), 0) AS opening,
+         coalesce((SELECT sum(amount) FROM flows f WHERE f.portfolio_id = s.portfolio_id AND year(f.date) = s.year), 0) AS net,
+         coalesce((SELECT sum(amount * (s.last - f.date)) FROM flows f WHERE f.portfolio_id = s.portfolio_id AND year(f.date) = s.year), 0) AS money_days
+  FROM spans s JOIN htot t ON t.portfolio_id = s.portfolio_id AND t.date = s.last),
+rated AS (SELECT *, closing - opening - net AS gain, CASE WHEN days > 0 THEN opening + money_days / days END AS divisor FROM sums)
+SELECT portfolio_id, year, round(opening, 6) AS opening, round(net, 6) AS net_invested, round(closing, 6) AS closing,
+       round(gain, 6) AS gain, CASE WHEN divisor >= 0.01 THEN gain / divisor END AS rate
+FROM rated
+"""

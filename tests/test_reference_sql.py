@@ -43,6 +43,7 @@ CASES = [
     (balances.balances_by_currency, balances_sql.BALANCES_BY_CURRENCY, [P, "currency"]),
     (balances.bank_exposure_monthly, balances_sql.BANK_EXPOSURE_MONTHLY, ["bank_label", "month_end"]),
     (balances.net_worth_gbp, balances_sql.NET_WORTH_GBP, [P, "date"]),
+    (balances.net_worth_restatements, balances_sql.NET_WORTH_RESTATEMENTS, [P, "month_end"]),
     (balances.late_observation_report, balances_sql.LATE_OBSERVATION_REPORT, [P, A]),
     (holdings.trades_rejects, holdings_sql.TRADES_REJECTS, ["row_seq", "reason"]),
     (holdings.average_cost_basis, holdings_sql.AVERAGE_COST_BASIS, ["row_seq"]),
@@ -56,6 +57,7 @@ CASES = [
     (holdings.net_worth_with_holdings, holdings_sql.NET_WORTH_WITH_HOLDINGS, [P, "date"]),
     (holdings.portfolio_summary, holdings_sql.PORTFOLIO_SUMMARY, [P]),
     (holdings.summary_display, holdings_sql.SUMMARY_DISPLAY, [P]),
+    (holdings.annual_investment_performance, holdings_sql.ANNUAL_INVESTMENT_PERFORMANCE, [P, "year"]),
     (holdings.allocation_tree, holdings_sql.ALLOCATION_TREE, [P, "id"]),
     (holdings.security_exposure, holdings_sql.SECURITY_EXPOSURE, ["isin"]),
     (holdings.held_securities_count_approx, holdings_sql.HELD_SECURITIES_COUNT_APPROX, ["month_end"]),
