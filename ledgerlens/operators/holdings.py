@@ -359,9 +359,11 @@ def security_names(trades: DataFrame) -> DataFrame:
 
 
 def active_tickers(trades: DataFrame) -> DataFrame:
-    """Tickers whose exact net shares over all the portfolio's trades are > 0."""
+    """Tickers whose exact net shares over all the portfolio's trades are > 0.
+
+    Each share count is taken as its shortest decimal form, with up to 20 places."""
     t = unique_trades(trades, (P, "row_seq", "ticker", "shares")).where(
         F.col("ticker").isNotNull() & F.col("shares").isNotNull()
     )
-    net = t.groupBy(P, "ticker").agg(F.sum(shares_dec()).alias("_net"))
+    net = t.groupBy(P, "ticker").agg(F.sum(F.col("shares").cast("decimal(38,20)")).alias("_net"))
     return net.where(F.col("_net") > 0).select(P, "ticker", F.col("_net").cast("double").alias("net_shares"))

@@ -76,7 +76,7 @@ def day_rates(fx: DataFrame) -> DataFrame:
 
 def rate_coverage(rates: DataFrame) -> DataFrame:
     """Per currency and every calendar day of its rate range, the number of
-    rate dates up to that day.  Fixed size (currencies x days), so broadcast."""
+    rate dates up to that day.  Its size is currencies x days."""
     span = rates.groupBy("currency").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
     days = calendar_days(span, "_lo", "_hi", ["currency", "_lo", "_hi"])
     marked = days.join(rates.select("currency", "date", F.lit(1).alias("_has")), ["currency", "date"], "left")
@@ -93,17 +93,16 @@ def convert_to_home(prices: DataFrame, rates: DataFrame, series_keys) -> DataFra
     its earliest later rate; rates on days without a price are ignored, so a
     series none of whose days has a rate converts to null.
 
-    ``rates`` is a (currency, date, rate) table of fixed size (a handful of
-    currencies x business days), so it and its per-day coverage counts are
-    broadcast.  The input is read once: the series span comes from windows.
+    ``rates`` is a (currency, date, rate) table; it and its per-day coverage
+    counts do not grow with the number of series.  The input is read once: the
+    series span comes from windows.
     """
     keys = list(series_keys)
-    r = F.broadcast(rates)
-    cov = F.broadcast(rate_coverage(rates))
+    cov = rate_coverage(rates)
     series = Window.partitionBy(*keys, "currency")
     fwd = series.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bwd = series.orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_rate = prices.join(r, ["currency", "date"], "left")
+    with_rate = prices.join(rates, ["currency", "date"], "left")
     filled = with_rate.select(
         *prices.columns,
         "rate",
@@ -114,7 +113,7 @@ def convert_to_home(prices: DataFrame, rates: DataFrame, series_keys) -> DataFra
     # Number of rate dates in [first, last]: coverage count at the (clamped) last
     # day minus the count at the day before the first.
     lo_c = cov.groupBy("currency").agg(F.min("date").alias("_clo"), F.max("date").alias("_chi"))
-    x = filled.join(F.broadcast(lo_c), "currency", "left")
+    x = filled.join(lo_c, "currency", "left")
     day_b = F.date_sub("_first", 1)
     probe_b = F.when(day_b < F.col("_clo"), None).otherwise(F.least(day_b, F.col("_chi")))
     probe_e = F.when(F.col("_last") < F.col("_clo"), None).otherwise(F.least(F.col("_last"), F.col("_chi")))

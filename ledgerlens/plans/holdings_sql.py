@@ -133,8 +133,8 @@ SELECT portfolio_id, isin, isin_name, ticker, ticker_name FROM sec_names
 ACTIVE_TICKERS = """
 WITH t AS (SELECT DISTINCT portfolio_id, row_seq, ticker, shares FROM trades
            WHERE ticker IS NOT NULL AND shares IS NOT NULL AND NOT isnan(shares))
-SELECT portfolio_id, ticker, CAST(sum(CAST(shares AS DECIMAL(38,10))) AS DOUBLE) AS net_shares
-FROM t GROUP BY 1, 2 HAVING sum(CAST(shares AS DECIMAL(38,10))) > 0
+SELECT portfolio_id, ticker, CAST(sum(CAST(CAST(shares AS VARCHAR) AS DECIMAL(38,20))) AS DOUBLE) AS net_shares
+FROM t GROUP BY 1, 2 HAVING sum(CAST(CAST(shares AS VARCHAR) AS DECIMAL(38,20))) > 0
 """
 
 HOLDINGS_VALUATION_HISTORY = "WITH RECURSIVE " + _HISTORY + """

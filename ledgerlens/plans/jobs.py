@@ -4,7 +4,7 @@ Each job reads a data folder, runs the matching queries and writes the
 results under an output folder the caller names.  Outputs are written with
 ``mode("overwrite")`` to a folder the job owns, so a job that is stopped and
 rerun writes the same result; tables another job reads back (the price cache,
-the incremental balances) are versioned instead (see ``sources.versioned``).
+the incremental balances) are replaced part by part instead (see ``sources.parts``).
 """
 
 from __future__ import annotations
@@ -21,18 +21,16 @@ from ledgerlens.operators.series import P
 from ledgerlens.plans import balances as balance_queries
 from ledgerlens.plans import exports
 from ledgerlens.plans.holdings import HOLDINGS_ACCOUNT, HoldingsInputs, NetWorthWithHoldings
+from ledgerlens.plans.prices import RefreshInputs
+from ledgerlens.session import reuse
 from ledgerlens.sources import workbook as wb
 from ledgerlens.sources.tables import (
     read_accounts,
-    read_fx_rates,
     read_ledger,
-    read_listings,
-    read_price_cache,
-    read_quotes,
     read_trades,
     read_workbook_cells,
 )
-from ledgerlens.sources.versioned import VersionedTable
+from ledgerlens.sources.parts import PartTable
 
 A = "account_id"
 
@@ -111,32 +109,34 @@ def append_holdings_account(spark: SparkSession, root: str, out: str) -> None:
     )
 
 
+def price_cache_table(spark: SparkSession, cache_root: str) -> PartTable:
+    """The stored price cache, in months."""
+    return PartTable(spark, cache_root, 12 * F.year("date") + F.month("date"))
+
+
 def refresh_price_cache(spark: SparkSession, root: str, cache_root: str, as_of: str = "2025-12-31", max_gap_days: int = 7) -> int | None:
-    """One refresh of the shared price cache, stored as a new version.
+    """One refresh of the shared price cache, which writes only the months with new rows.
 
-    The base is the latest committed version under ``cache_root`` (the data
-    folder's ``price_cache`` table on the first run).  Nothing is written when
-    the refresh has no new rows.  Returns the new version, or None.
+    The base is the cache stored under ``cache_root`` (the data folder's
+    ``price_cache`` table on the first run).  Nothing is written when the refresh
+    has no new rows.  Returns the number of the refresh, or None.
     """
-    table = VersionedTable(spark, cache_root)
-    base = table.read()
-    if base is None:
-        base = read_price_cache(spark, root)
-    trades = read_trades(spark, root)
-    usable = hold.usable_trades(trades)
-    current = hold.current_cache(base, stamped=True)
-    missing = px.missing_dates(px.required_dates(usable, as_of), base)
-    blocks = px.fetch_blocks(missing, max_gap_days)
-    bars = px.major_units(px.latest_bars(read_quotes(spark, root)))
-    rates = px.day_rates(read_fx_rates(spark, root))
-    symbols = px.resolve_symbols(read_listings(spark, root))
-    fetched = px.backfill(blocks, px.primary_tickers(trades), symbols, bars, rates)
-    dead = px.tombstones(missing, fetched)
-    if missing.isEmpty():
+    table = price_cache_table(spark, cache_root)
+    stored = table.read()
+    x = RefreshInputs(spark, root, as_of, max_gap_days, cache=stored)
+    if x.missing().isEmpty():
         return None
+    fetched, dead = x.fetched(), reuse(x.tombstones())
+    if stored is None:
+        months = table.parts_of(x.cache.select("date").union(fetched.select("date")).union(dead.select("date")))
+        old = x.cache
+    else:
+        months = reuse(table.parts_of(fetched.select("date").union(dead.select("date"))))
+        old = table.read(months)
     now = datetime.now(timezone.utc).replace(tzinfo=None)
-    merged = px.upsert(current, fetched, dead).withColumn("written_at", F.coalesce("written_at", F.lit(now).cast("timestamp")))
-    return table.write(merged, metadata={"refreshed_at": now.isoformat()}, sort_by=["isin", "date"])
+    merged = px.upsert(hold.current_cache(old, stamped=True), fetched, dead)
+    merged = merged.withColumn("written_at", F.coalesce("written_at", F.lit(now).cast("timestamp")))
+    return table.replace(merged, months, metadata={"refreshed_at": now.isoformat()})
 
 
 def load_workbooks(spark: SparkSession, root: str, out: str) -> None:

@@ -47,12 +47,12 @@ def resolve_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 
 class RefreshInputs:
-    """The chain of a price-cache refresh over one data folder."""
+    """The chain of a price-cache refresh over one data folder, or over another ``cache``."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: str = AS_OF, max_gap_days: int = MAX_GAP_DAYS):
+    def __init__(self, spark: SparkSession, root: str, as_of: str = AS_OF, max_gap_days: int = MAX_GAP_DAYS, cache: DataFrame | None = None):
         self.trades = read_trades(spark, root)
         self.usable = hold.usable_trades(self.trades)
-        self.cache = read_price_cache(spark, root)
+        self.cache = read_price_cache(spark, root) if cache is None else cache
         self.current = hold.current_cache(self.cache)
         self.as_of = as_of
         self.max_gap_days = max_gap_days

@@ -5,11 +5,13 @@ with a ledger row entered after the stored high-water mark of ``entered_at``,
 and those whose account rows differ from the stored per-portfolio account
 fingerprints.  The other portfolios keep their stored rows.
 
-Commit order makes the job restartable: the fingerprints are written first
-as a new version, then the balances as a new version whose commit marker
-carries the new high-water mark and the fingerprint version it belongs to.
-A run stopped before that marker leaves the previous state in force, and the
-rerun recomputes the same portfolios and writes the same table.
+Portfolios are stored in buckets, and a run writes only the buckets of those it
+recomputed.  Commit order makes the job restartable: the fingerprints are
+written first as a new version, then the balances with the new high-water mark
+and the fingerprint version they belong to.  A run stopped before that leaves
+the previous state in force, and the rerun recomputes the same portfolios and
+writes the same table; one stopped while buckets are replaced is finished by
+the next (see ``sources.parts``).
 """
 
 from __future__ import annotations
@@ -19,9 +21,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import balances as bal
 from ledgerlens.operators.series import P
+from ledgerlens.session import reuse
+from ledgerlens.sources.parts import PartTable
 from ledgerlens.sources.versioned import VersionedTable
 
 A = "account_id"
+BUCKETS = 64
 ACCOUNT_COLUMNS = ["account_id", "account_seq", "bank", "account_number", "type", "currency", "status"]
 
 
@@ -48,11 +53,15 @@ def changed_portfolios(ledger: DataFrame, new_prints: DataFrame, old_prints: Dat
     return by_rows.unionByName(diff.select(P)).distinct()
 
 
+def _balances_table(spark: SparkSession, state_root: str) -> PartTable:
+    return PartTable(spark, f"{state_root.rstrip('/')}/daily_balances", F.pmod(F.xxhash64(P), F.lit(BUCKETS)))
+
+
 def refresh_daily_balances(spark: SparkSession, ledger: DataFrame, accounts: DataFrame, state_root: str) -> int:
-    """Bring the stored daily balances up to date; returns the committed version."""
-    balances = VersionedTable(spark, f"{state_root.rstrip('/')}/daily_balances")
+    """Bring the stored daily balances up to date; returns the number of the refresh."""
+    balances = _balances_table(spark, state_root)
     prints = VersionedTable(spark, f"{state_root.rstrip('/')}/account_fingerprints")
-    meta = balances.metadata()
+    old, meta = balances.read(), balances.metadata()
     mark = meta.get("high_water") if meta else None
     old_prints = prints.read(meta["fingerprints_version"]) if meta else None
     new_prints = account_fingerprints(accounts)
@@ -60,23 +69,22 @@ def refresh_daily_balances(spark: SparkSession, ledger: DataFrame, accounts: Dat
 
     changed = changed_portfolios(ledger, new_prints, old_prints, mark)
     if changed is None:
-        led, acc = ledger, accounts
+        led, acc, changed = ledger, accounts, accounts.select(P).distinct()
     else:
-        changed = changed.persist()
+        changed = reuse(changed)
         led = ledger.join(changed, P, "left_semi")
         acc = accounts.join(changed, P, "left_semi")
     winners = bal.listed_winners(led, acc)
-    fresh = bal.daily_account_balances(winners, bal.listed_accounts(acc), bal.date_bounds(winners))
-    old = balances.read() if meta else None
-    merged = fresh if (old is None or changed is None) else old.join(changed, P, "left_anti").unionByName(fresh)
-
-    prints_version = prints.write(new_prints)
-    return balances.write(
-        merged,
-        metadata={"high_water": new_mark, "fingerprints_version": prints_version},
-        sort_by=[P, A, "date"],
+    rows = bal.daily_account_balances(winners, bal.listed_accounts(acc), bal.date_bounds(winners))
+    buckets = balances.parts_of(changed)
+    if old is not None:
+        rows = rows.unionByName(balances.read(buckets).join(changed, P, "left_anti"))
+    return balances.replace(
+        rows.repartition(P).sortWithinPartitions(P, A, "date"),
+        buckets,
+        metadata={"high_water": new_mark, "fingerprints_version": prints.write(new_prints)},
     )
 
 
 def current_daily_balances(spark: SparkSession, state_root: str) -> DataFrame | None:
-    return VersionedTable(spark, f"{state_root.rstrip('/')}/daily_balances").read()
+    return _balances_table(spark, state_root).read()

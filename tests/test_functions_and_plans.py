@@ -140,9 +140,9 @@ def test_price_refresh_law(spark, data_dir, tmp_path):
     cache_root = str(tmp_path / "cache")
     assert jobs.refresh_price_cache(spark, root, cache_root) == 0
     stored = spark.read.parquet(f"{root}/price_cache.parquet").groupBy("isin", "date").agg(F.max("written_at").alias("was"))
-    kept = VersionedTable(spark, cache_root).read().join(stored, ["isin", "date"]).where("close IS NOT NULL")
+    kept = jobs.price_cache_table(spark, cache_root).read().join(stored, ["isin", "date"]).where("close IS NOT NULL")
     assert kept.where("written_at = was").count() > 0.9 * kept.count() > 0  # fetched blocks may replace a few
-    refreshed = VersionedTable(spark, cache_root).read()
+    refreshed = jobs.price_cache_table(spark, cache_root).read()
     inputs = prices.RefreshInputs(spark, root)
     from ledgerlens.operators import prices as px
 
