@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import short_money
 from ledgerlens.operators.series import P
 from ledgerlens.plans.holdings import HoldingsInputs, NetWorthWithHoldings, summary_figures
+from ledgerlens.session import checkpoint_root
 from ledgerlens.sources import workbook as wb
+from ledgerlens.sources.intake import WorkbookStore
 from ledgerlens.sources.tables import read_price_cache, read_workbook_cells
 
 
@@ -39,11 +43,15 @@ def workbook_validation_report(spark: SparkSession, root: str) -> DataFrame:
     return wb.validation_report(read_workbook_cells(spark, root))
 
 
-def workbook_intake(spark: SparkSession, root: str) -> DataFrame:
+def workbook_intake(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Each listed account sheet's problems and ledger rows, and whether its workbook is accepted.
 
-    One problem anywhere refuses the whole workbook."""
-    return wb.intake(read_workbook_cells(spark, root))
+    One problem anywhere refuses the whole workbook.  The accounts and ledger rows of
+    accepted books are stored under ``store``, and the problems of the others; without it,
+    in a new folder of the checkpoint folder.  Read them with ``WorkbookStore``."""
+    cells = read_workbook_cells(spark, root)
+    WorkbookStore(spark, store or f"{checkpoint_root(spark)}/workbooks-{uuid.uuid4().hex}").load(cells)
+    return wb.intake(cells)
 
 
 def workbook_dashboard(spark: SparkSession, root: str, as_of: str = "2024-12-31") -> DataFrame:

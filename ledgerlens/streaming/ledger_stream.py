@@ -8,6 +8,9 @@ the keys it changed (``update`` mode) and ``foreachBatch`` appends those whole
 per-key rows to a change log (``sources.versioned.ChangeLog``) in a folder of
 its own: a micro-batch costs its own size, a replay after a stop rewrites the
 same folder, and the current table is the latest row per key.
+
+Net worth depends on all accounts of a portfolio, so its job keeps each account's
+closing balances as state and adds what a micro-batch changes to stored totals.
 """
 
 from __future__ import annotations
@@ -19,7 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.operators import balances as bal
 from ledgerlens.operators import prices as px
 from ledgerlens.operators.series import P
+from ledgerlens.session import reuse
+from ledgerlens.sources.parts import PartTable
 from ledgerlens.sources.versioned import ChangeLog
+from ledgerlens.streaming.account_state import account_changes, changed_totals
 
 A = "account_id"
 LEDGER_SCHEMA = (
@@ -32,6 +38,7 @@ QUOTES_SCHEMA = (
 )
 EOD_KEY = [P, A, "date"]
 BAR_KEY = ["provider", "symbol", "date"]
+BUCKETS = 64
 
 
 def end_of_day_updates(ledger_stream: DataFrame) -> DataFrame:
@@ -86,6 +93,10 @@ def run_end_of_day(
     return _run(builder, trigger_once)
 
 
+def _totals_table(spark: SparkSession, state_root: str) -> PartTable:
+    return PartTable(spark, f"{state_root}/totals", F.pmod(F.xxhash64(P), F.lit(BUCKETS)))
+
+
 def run_net_worth(
     spark: SparkSession,
     source_dir: str,
@@ -97,26 +108,32 @@ def run_net_worth(
 ) -> StreamingQuery:
     """Keep daily net worth per portfolio up to date from landing ledger files.
 
-    Each micro-batch appends its changed day winners to a winners log, then
-    recomputes the daily totals of the portfolios it touched (a late row can
-    change every later day and extend the calendar, and calendars only grow)
-    and appends those portfolios' totals to the totals log.
+    The state of each account tells how a micro-batch changes its balances (see
+    ``account_changes``).  The changes are added to the stored totals of the
+    portfolios they belong to, from their day on; a late row may so change every later
+    day and extend the calendar.  Only the buckets of these portfolios are read and
+    written.  A micro-batch that is replayed after a stop is not added again.
     """
-    winners_log = ChangeLog(spark, f"{state_root}/winners", EOD_KEY)
-    totals_log = ChangeLog(spark, f"{state_root}/totals", [P, "date"])
+    totals = _totals_table(spark, state_root)
     listed = bal.listed_accounts(accounts)
     stream = spark.readStream.schema(LEDGER_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Materialize the micro-batch once (reliable checkpoint): it is read twice below.
-        batch = batch.checkpoint(eager=True)
-        winners_log.append(batch, batch_id)
-        touched = batch.select(P).distinct()
-        winners = winners_log.current().join(touched, P, "left_semi").join(listed, [P, A], "left_semi")
-        totals_log.append(bal.daily_net_worth(winners, bal.date_bounds(winners)), batch_id)
+        changes = reuse(batch.groupBy(P, "date").agg(F.sum("change").alias("change")))
+        done = totals.metadata()
+        if done and done["batch"] >= batch_id:
+            return
+        touched = changes.select(P).distinct()
+        buckets = totals.parts_of(touched)
+        stored = totals.read(buckets)
+        if stored is None:
+            rows = changed_totals(changes)
+        else:
+            rows = changed_totals(changes, stored.join(touched, P, "left_semi")).unionByName(stored.join(touched, P, "left_anti"))
+        totals.replace(rows, buckets, {"batch": batch_id})
 
     builder = (
-        end_of_day_updates(stream)
+        account_changes(stream.join(listed, [P, A], "left_semi"))
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(apply)
@@ -146,7 +163,8 @@ def current_end_of_day(spark: SparkSession, table_root: str) -> DataFrame | None
 
 def current_totals(spark: SparkSession, state_root: str) -> DataFrame | None:
     """The daily totals table kept by ``run_net_worth``."""
-    return ChangeLog(spark, f"{state_root}/totals", [P, "date"]).current()
+    totals = _totals_table(spark, state_root).read()
+    return None if totals is None else totals.select(P, "date", F.col("total").cast("double").alias("total"))
 
 
 def current_bars(spark: SparkSession, table_root: str) -> DataFrame | None:

@@ -88,3 +88,31 @@ def test_rows_far_behind_are_counted_once(spark, tmp_path):
         ledger_stream.run_end_of_day(spark, f"{landing}/*", f"{state}/eod", f"{state}/ckpt")
     found = {(r[A], r["date"]): (r["balance"], r["rows"]) for r in ledger_stream.current_end_of_day(spark, f"{state}/eod").collect()}
     assert found["A", d("2024-01-01")] == (150.0, 4)
+
+
+def test_net_worth_after_late_rows_and_a_replayed_batch(spark, tmp_path):
+    """Late rows change and take back balances, extend the calendar to both sides, and a batch arrives twice."""
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    accounts = spark.createDataFrame(ACCOUNTS, SCHEMAS["accounts"])
+    late = [
+        (1, "A", 10, d("2024-01-02"), 1.0, 40.5, ts("2024-05-01 08:00:00")),
+        (1, "A", 11, d("2024-01-01"), 9.0, None, ts("2024-05-01 08:00:00")),  # takes the day's balance back
+        (1, "B", 12, d("2023-12-30"), 1.0, 3.25, ts("2024-05-01 08:00:00")),
+        (2, "C", 13, d("2024-01-09"), 1.0, None, ts("2024-05-01 08:00:00")),
+        (2, "X", 14, d("2020-01-01"), 1.0, 1.0, ts("2024-05-01 08:00:00")),  # not listed
+    ]
+    landed = []
+    for name, rows in (("f1", FIRST), ("f2", SECOND), ("f3", late), ("f4", late + FIRST[:2])):
+        _land(spark, landing, name, rows)
+        landed += rows
+        ledger_stream.run_net_worth(spark, f"{landing}/*", accounts, state, f"{state}/ckpt")
+        ledger = spark.createDataFrame(landed, SCHEMAS["ledger"]).withColumn("balance", F.nanvl("balance", F.lit(None).cast("double")))
+        winners = bal.listed_winners(ledger, accounts)
+        want = sorted(tuple(r) for r in bal.daily_net_worth(winners, bal.date_bounds(winners)).collect())
+        assert sorted(tuple(r) for r in ledger_stream.current_totals(spark, state).collect()) == want
+    # A stop after the totals were stored, but before the stream knew: the last batch runs again.
+    commits = sorted((tmp_path / "state" / "ckpt" / "commits").glob("[0-9]*"), key=lambda path: int(path.name))
+    for path in (commits[-1], commits[-1].with_name(f".{commits[-1].name}.crc")):
+        path.rename(tmp_path / path.name)
+    ledger_stream.run_net_worth(spark, f"{landing}/*", accounts, state, f"{state}/ckpt")
+    assert sorted(tuple(r) for r in ledger_stream.current_totals(spark, state).collect()) == want
