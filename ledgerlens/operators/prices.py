@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.holdings import EPS, SHARES, shares_dec
-from ledgerlens.operators.series import P, calendar_days, date_blocks
+from ledgerlens.operators.series import P, calendar_days, carry_at, date_blocks, numbered_blocks, utc_day
 
 PENCE = ("GBp", "GBX")  # currency codes quoted in pence (case matters)
 HOME = "GBP"
@@ -130,13 +130,16 @@ def convert_to_home(prices: DataFrame, rates: DataFrame, series_keys) -> DataFra
     )
 
 
-def resolve_symbols(listings: DataFrame) -> DataFrame:
-    """Secondary-provider symbol ``<code>.<exchange>`` and currency from each ISIN's first search hit."""
+def resolve_symbols(listings: DataFrame, *others: str) -> DataFrame:
+    """Secondary-provider symbol ``<code>.<exchange>`` and currency from each ISIN's first search hit.
+
+    ``others`` are columns to keep."""
     first = F.col("hits")[0]
     return listings.where(F.size("hits") > 0).select(
         "isin",
         F.concat(first["code"], F.lit("."), first["exchange"]).alias("symbol"),
         F.coalesce(first["currency"], F.lit(HOME)).alias("currency"),
+        *others,
     )
 
 
@@ -240,3 +243,44 @@ def upsert(current: DataFrame, fetched: DataFrame, dead: DataFrame) -> DataFrame
     )
     won = rows.groupBy("isin", "date").agg(F.max_by(F.struct(*values), F.col("_gen")).alias("_c"))
     return won.select("isin", "date", *(f"_c.{c}" for c in values))
+
+
+def symbol_requests(missing: DataFrame, searches: DataFrame, max_gap_days: int = 7) -> DataFrame:
+    """Requests to the secondary provider for the missing days, each under the symbol of its time.
+
+    A day takes the symbol and currency of its security's latest usable search up to
+    that day (UTC), else of the earliest one.  Within a request block, a change of either
+    starts a new request.  Securities without a usable search give none.
+    """
+    found = resolve_symbols(searches, "searched_at").where(F.col("symbol").isNotNull())
+    found = found.select("isin", utc_day("searched_at").alias("date"), "searched_at", F.struct("symbol", "currency").alias("listing"))
+    per_day = found.groupBy("isin", "date").agg(F.max_by("listing", "searched_at").alias("listing"))
+    earliest = found.groupBy("isin").agg(F.min_by("listing", "searched_at").alias("earliest"))
+    days = carry_at(per_day, numbered_blocks(missing, ["isin"], max_gap_days), ["isin"], ["listing"]).join(earliest, "isin")
+    days = days.select("isin", "block", "date", F.coalesce("listing", "earliest").alias("listing"))
+    block = Window.partitionBy("isin", "block").orderBy("date")
+    changed = F.lag("listing").over(block) != F.col("listing")
+    runs = days.withColumn("_new", F.when(changed, 1).otherwise(0)).withColumn("run", F.sum("_new").over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    requests = runs.groupBy("isin", "block", "run", "listing").agg(
+        F.min("date").alias("request_start"), F.max("date").alias("request_end"), F.count(F.lit(1)).alias("days")
+    )
+    return requests.select("isin", "request_start", "request_end", "listing.symbol", "listing.currency", "days")
+
+
+def provider_gaps(trades: DataFrame, symbols: DataFrame, converted: DataFrame) -> DataFrame:
+    """Per traded security, how the secondary provider's pound prices relate to the primary's.
+
+    A median ratio near 100 or 0.01 tells of pence taken for pounds; one far from 1, of a
+    wrong symbol.  Only days on which both prices are above 0 are compared.
+    """
+    pairs = primary_tickers(trades).join(symbols.select("isin", "symbol"), "isin")
+    prices = converted.where(F.col("price_gbp") > 0)
+
+    def series(provider: str, name: str) -> DataFrame:
+        return prices.where(F.col("provider") == provider).select(F.col("symbol").alias(name), "date", F.col("price_gbp").alias(provider))
+
+    days = pairs.join(series("primary", "ticker"), "ticker").join(series("secondary", "symbol"), ["symbol", "date"])
+    ratio = F.col("secondary") / F.col("primary")
+    return days.groupBy("isin", "ticker", "symbol").agg(
+        F.count(F.lit(1)).alias("days"), F.median(ratio).alias("median_ratio"), F.min(ratio).alias("min_ratio"), F.max(ratio).alias("max_ratio")
+    )

@@ -207,16 +207,20 @@ def split_sign(value: str | Column) -> tuple[Column, Column]:
     )
 
 
-def date_blocks(dates: DataFrame, keys: Sequence[str], max_gap_days: int = 7, date: str = "date") -> DataFrame:
-    """Gaps and islands: consecutive dates of a key form one block until the gap
-    to the previous date is more than ``max_gap_days``."""
+def numbered_blocks(dates: DataFrame, keys: Sequence[str], max_gap_days: int = 7, date: str = "date") -> DataFrame:
+    """Gaps and islands: consecutive dates of a key get the same number ``block``
+    until the gap to the previous date is more than ``max_gap_days``."""
     w = Window.partitionBy(*keys).orderBy(date)
-    wr = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     gap = F.datediff(F.col(date), F.lag(date).over(w))
     flagged = dates.withColumn("_new", F.when(gap.isNull() | (gap > max_gap_days), 1).otherwise(0))
-    numbered = flagged.withColumn("_block", F.sum("_new").over(wr))
-    return numbered.groupBy(*keys, "_block").agg(
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return flagged.withColumn("block", F.sum("_new").over(upto)).drop("_new")
+
+
+def date_blocks(dates: DataFrame, keys: Sequence[str], max_gap_days: int = 7, date: str = "date") -> DataFrame:
+    """First and last date and number of dates of each of ``numbered_blocks``."""
+    return numbered_blocks(dates, keys, max_gap_days, date).groupBy(*keys, "block").agg(
         F.min(date).alias("block_start"),
         F.max(date).alias("block_end"),
         F.count(F.lit(1)).alias("days"),
-    ).drop("_block")
+    ).drop("block")

@@ -12,6 +12,7 @@ from ledgerlens.operators import prices as px
 from ledgerlens.session import reuse
 from ledgerlens.sources.tables import (
     read_fx_rates,
+    read_listing_searches,
     read_listings,
     read_price_cache,
     read_quotes,
@@ -163,3 +164,15 @@ def provider_coverage(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(~stored_now & (F.col("_provider") == "secondary"), 1)).alias("secondary_days"),
         F.count(F.when(F.col("_new_dead"), 1)).alias("new_tombstones"),
     )
+
+
+def secondary_price_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Price requests to the secondary provider, under the symbol each security had on the missing days."""
+    x = RefreshInputs(spark, root)
+    return px.symbol_requests(x.missing(), read_listing_searches(spark, root), x.max_gap_days)
+
+
+def provider_price_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """How far both providers' pound prices of a security lie apart, to catch wrong symbols and pence errors."""
+    symbols = px.resolve_symbols(read_listings(spark, root))
+    return px.provider_gaps(read_trades(spark, root), symbols, convert_quotes_to_gbp(spark, root))

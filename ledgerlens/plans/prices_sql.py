@@ -149,3 +149,33 @@ allrows AS (SELECT isin, date, price AS close, 2 AS gen FROM fetched
 ranked AS (SELECT *, row_number() OVER (PARTITION BY isin, date ORDER BY gen DESC) AS rk FROM allrows)
 SELECT isin, date, close FROM ranked WHERE rk = 1
 """
+
+SECONDARY_PRICE_REQUESTS = "WITH " + _REQUIRED + """,
+found AS (SELECT DISTINCT isin, searched_at, CAST(timezone('UTC', searched_at) AS DATE) AS day,
+                 hits[1].code || '.' || hits[1].exchange AS symbol, coalesce(hits[1].currency, 'GBP') AS currency
+          FROM listing_searches WHERE len(hits) > 0 AND hits[1].code IS NOT NULL AND hits[1].exchange IS NOT NULL),
+asked AS (
+  SELECT m.isin, m.b, m.date, f.symbol, f.currency,
+         row_number() OVER (PARTITION BY m.isin, m.date
+                            ORDER BY f.day <= m.date DESC, CASE WHEN f.day <= m.date THEN f.searched_at END DESC, f.searched_at) AS rn
+  FROM mnum m JOIN found f USING (isin)),
+flagged AS (
+  SELECT *, coalesce((symbol, currency) <> lag((symbol, currency)) OVER (PARTITION BY isin, b ORDER BY date), false) AS changed
+  FROM asked WHERE rn = 1),
+runs AS (SELECT *, count(*) FILTER (WHERE changed) OVER (PARTITION BY isin, b ORDER BY date) AS run FROM flagged)
+SELECT isin, min(date) AS request_start, max(date) AS request_end, any_value(symbol) AS symbol, any_value(currency) AS currency, count(*) AS days
+FROM runs GROUP BY isin, b, run
+"""
+
+PROVIDER_PRICE_GAPS = "WITH " + _MAJOR + "," + _convert("mu", "provider, symbol") + """,
+tick AS (SELECT isin, arg_min(ticker, (portfolio_id, row_seq)) AS ticker FROM trades
+         WHERE isin IS NOT NULL AND ticker IS NOT NULL GROUP BY 1),
+sym AS (SELECT isin, hits[1].code || '.' || hits[1].exchange AS symbol FROM listings WHERE len(hits) > 0),
+ratios AS (
+  SELECT isin, ticker, sym.symbol, s.price_gbp / p.price_gbp AS ratio
+  FROM tick JOIN sym USING (isin)
+  JOIN conv p ON p.provider = 'primary' AND p.symbol = ticker AND p.price_gbp > 0
+  JOIN conv s ON s.provider = 'secondary' AND s.symbol = sym.symbol AND s.date = p.date AND s.price_gbp > 0)
+SELECT isin, ticker, symbol, count(*) AS days, median(ratio) AS median_ratio, min(ratio) AS min_ratio, max(ratio) AS max_ratio
+FROM ratios GROUP BY 1, 2, 3
+"""

@@ -21,6 +21,7 @@ OWN_TABLES = (
     "fx_rates",
     "price_cache",
     "listings",
+    "listing_searches",
     "workbook_cells",
 )
 
@@ -116,6 +117,11 @@ def read_listings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "listings").select("isin", "searched_at", "hits")
 
 
+def read_listing_searches(spark: SparkSession, root: str) -> DataFrame:
+    """Every symbol search, also those that a later one of the same ISIN replaced."""
+    return read_table(spark, root, "listing_searches").select("isin", "searched_at", "hits")
+
+
 def read_workbook_cells(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "workbook_cells").select(
         "book_id", "sheet", "row_num", "col_num", "kind", "value"

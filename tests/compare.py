@@ -9,7 +9,7 @@ from datetime import date, datetime
 import duckdb
 import pandas as pd
 
-TABLES = ("accounts", "ledger", "trades", "quotes", "fx_rates", "price_cache", "listings", "workbook_cells")
+TABLES = ("accounts", "ledger", "trades", "quotes", "fx_rates", "price_cache", "listings", "listing_searches", "workbook_cells")
 
 
 def data_root(scale: str) -> str:

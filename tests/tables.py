@@ -17,6 +17,7 @@ SCHEMAS = {
     "fx_rates": "currency string, date date, rate double",
     "price_cache": "isin string, date date, close double, written_at timestamp",
     "listings": "isin string, searched_at timestamp, hits array<struct<code:string,exchange:string,currency:string>>",
+    "listing_searches": "isin string, searched_at timestamp, hits array<struct<code:string,exchange:string,currency:string>>",
     "workbook_cells": "book_id bigint, sheet string, row_num int, col_num int, kind string, value string",
 }
 

@@ -70,6 +70,8 @@ CASES = [
     (prices.price_fetch_blocks, prices_sql.PRICE_FETCH_BLOCKS, ["isin", "block_start"]),
     (prices.backfill_quotes, prices_sql.BACKFILL_QUOTES, ["isin", "date"]),
     (prices.price_tombstones, prices_sql.PRICE_TOMBSTONES, ["isin", "date"]),
+    (prices.secondary_price_requests, prices_sql.SECONDARY_PRICE_REQUESTS, ["isin", "request_start"]),
+    (prices.provider_price_gaps, prices_sql.PROVIDER_PRICE_GAPS, ["isin"]),
     (prices.price_cache_upsert, prices_sql.PRICE_CACHE_UPSERT, ["isin", "date"]),
     (risk.daily_log_returns, risk_sql.DAILY_LOG_RETURNS, [P, "ticker", "date"]),
     (risk.complete_return_days, risk_sql.COMPLETE_RETURN_DAYS, [P, "ticker", "date"]),
