@@ -36,8 +36,8 @@ COORDINATES = 64
 # Sets with a similarity of 0.8 agree in 51 coordinates on average and in fewer than 38 about once in 30,000 pairs.
 LEAST_MATCHES = 38
 POSTED = COORDINATES - LEAST_MATCHES + 1
-# Neighbouring coordinates in a band: at a similarity of 0.8, one pair in 3 million has none of the 21 bands in common.
-BAND = 3
+# Neighbouring coordinates in a band.  Narrower ones bring together many texts that only share a passage.
+BAND = 4
 BANDS = COORDINATES // BAND
 LONG_POSTING = 24
 FILTER_BITS = 1 << 24
