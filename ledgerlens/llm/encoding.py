@@ -11,10 +11,10 @@ from tokenizers import Tokenizer
 
 # A space inside or at the end of a run of white space: there the tokenizer's own
 # splitting depends on what surrounds the space.
-_INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
-_OTHER_SPACE = re.compile(r"[^\S\n]")
+INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+OTHER_SPACE = re.compile(r"[^\S\n]")
 # Printable ASCII punctuation except the apostrophe, which may begin a contraction.
-_PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _LAST_PLAIN_LETTER = "ɏ"
 # Longer words rarely come back, so they are not kept.
 _KEPT_LETTERS = 48
@@ -29,7 +29,12 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) if b in shown else chr(next(hidden)) for b in range(256)}
 
 
-class _Letters(dict):
+def is_plain_word(word: str) -> bool:
+    """Whether a word is made of letters that the tokenizer surely keeps together."""
+    return word.isalpha() and (word.isascii() or max(word) <= _LAST_PLAIN_LETTER)
+
+
+class ByteLetters(dict):
     """``str.translate`` table from characters to the letters of their UTF-8 bytes."""
 
     letters = _byte_letters()
@@ -51,7 +56,7 @@ class _Words(dict):
         super().__init__()
         self.tokenizer, self.model = tokenizer, tokenizer.model
         self.space, self.line_starts = space, self if line_starts is None else line_starts
-        self.letters, self.tails, self.held_bytes = _Letters(), {}, 0
+        self.letters, self.tails, self.held_bytes = ByteLetters(), {}, 0
 
     def whole(self, text: str) -> bytes:
         return _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -72,14 +77,14 @@ class _Words(dict):
         self.held_bytes = 0
 
     def __missing__(self, word: str) -> bytes:
-        core = word.rstrip(_PUNCTUATION)
-        if core.isalpha() and (core.isascii() or max(core) <= _LAST_PLAIN_LETTER):
+        core = word.rstrip(PUNCTUATION)
+        if is_plain_word(core):
             if core == word:
                 spelled = core if core.isascii() else core.translate(self.letters)
                 found = _as_bytes([token.id for token in self.model.tokenize("Ġ" + spelled if self.space else spelled)])
             else:
                 found = self[core] + self.tail(word[len(core) :])
-        elif "\n" in word and all(lines := word.split("\n")) and not _OTHER_SPACE.search(word):
+        elif "\n" in word and all(lines := word.split("\n")) and not OTHER_SPACE.search(word):
             found = self[lines[0]] + b"".join(self.tail("\n") + self.line_starts[line] for line in lines[1:])
         else:
             found = self.whole(self.space + word)
@@ -125,7 +130,7 @@ class TextEncoder:
         """Ids as little-endian unsigned 32-bit bytes; none for an empty or missing text."""
         if not text:
             return b""
-        if not self.by_word or _INNER_SPACE.search(text) or any(string in text for string in self.special):
+        if not self.by_word or INNER_SPACE.search(text) or any(string in text for string in self.special):
             return self.words.whole(text)
         if self.words.held_bytes + self.line_starts.held_bytes > self.cached_bytes:
             self.words.empty()

@@ -9,7 +9,6 @@ among those count as one, and only the others are merged.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -18,12 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerlens.llm.encoding import INNER_SPACE, OTHER_SPACE, PUNCTUATION, ByteLetters, is_plain_word
+
 LIMIT = 1024
-# White space before or after a space, or a space at the end: there the splitting of the
-# tokenizer depends on more than the word after the space.
-_INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 _KEPT_LETTERS = 48
-_KEPT_WORDS = 250_000
+_KEPT_WORDS = 400_000
 
 
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
@@ -56,30 +54,49 @@ class TokenCounter(dict):
             and not described["normalizer"]
         )
         self.whole = whole_tokens(self.tokenizer)
+        self.letters, self.tails = ByteLetters(), {}
+
+    def merged(self, part: str) -> int:
+        """Tokens of one pre-token."""
+        return 1 if part in self.whole else len(self.tokenizer.model.tokenize(part))
 
     def pre_tokens(self, text: str) -> int:
         """Tokens of a text without special strings, one pre-token after the other."""
-        normalizer, tokenize = self.tokenizer.normalizer, self.tokenizer.model.tokenize
+        normalizer = self.tokenizer.normalizer
         text = normalizer.normalize_str(text) if normalizer else text
-        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
-        return sum(1 if part in self.whole else len(tokenize(part)) for part, _ in parts)
+        return sum(self.merged(part) for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
     def __missing__(self, word: str) -> int:
-        count = self.pre_tokens(" " + word)
+        core = word.rstrip(PUNCTUATION)
+        if is_plain_word(core):
+            # The letters are one pre-token with the space before them, and what follows does not depend on them.
+            count = self.merged("Ġ" + (core if core.isascii() else core.translate(self.letters))) if core == word else self[core] + self.tail(word[len(core) :])
+        elif "\n" in word and all(lines := word.split("\n")) and not OTHER_SPACE.search(word):
+            count = self[lines[0]] + sum(self.tail("\n") + self.tail(line) for line in lines[1:])
+        else:
+            count = self.pre_tokens(" " + word)
         if len(word) <= _KEPT_LETTERS:
             self[word] = count
         return count
 
+    def tail(self, text: str) -> int:
+        if len(text) > _KEPT_LETTERS:
+            return self.pre_tokens(text)
+        if text not in self.tails:
+            self.tails[text] = self.pre_tokens(text)
+        return self.tails[text]
+
     def count(self, text: str | None) -> int:
         """The number of ids that the tokenizers library gives for ``text``."""
         if not text:
             return 0
         if not self.splits or any(string in text for string in self.special):
             return len(self.tokenizer.encode(text, add_special_tokens=False))
-        if not self.by_word or _INNER_SPACE.search(text):
+        if not self.by_word or INNER_SPACE.search(text):
             return self.pre_tokens(text)
         if len(self) > _KEPT_WORDS:
             self.clear()
+            self.tails.clear()
         first, *rest = text.split(" ")
         return (self.pre_tokens(first) if first else 0) + sum(map(self.__getitem__, rest))
 
