@@ -107,7 +107,7 @@ class TextEncoder:
     :param cached_bytes: the cache is emptied when it takes more memory than this.
     """
 
-    def __init__(self, path: str, cached_bytes: int = 40 << 20):
+    def __init__(self, path: str, cached_bytes: int = 70 << 20):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
