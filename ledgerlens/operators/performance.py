@@ -1,10 +1,11 @@
-"""What investments earned: gains and returns per calendar year."""
+"""What investments earned: returns per calendar year, and falls from a peak."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.cost_scan import EPS
 from ledgerlens.operators.series import MONEY, P
 
 # Less invested money than this (pounds) gives no meaningful return.
@@ -55,3 +56,40 @@ def annual_performance(years: DataFrame, valued: DataFrame, amounts: DataFrame)
     rate = F.when((F.col("days") > 0) & (divisor >= LEAST_INVESTED), F.col("gain").cast("double") / divisor)
     pounds = (F.round(name, 6).cast("double").alias(name) for name in ("opening", "net_invested", "closing", "gain"))
     return rows.select(P, "year", *pounds, rate.alias("rate"))
+
+
+def growth_index(history: DataFrame) -> DataFrame:
+    """Per portfolio and day, how far its investments grew since the first day, whatever was bought or sold.
+
+    Each day's factor compares the shares of the day before at both days' prices.
+    """
+    security = Window.partitionBy(P, "isin").orderBy("date")
+    days = history.select(P, "date", "price", F.lag("shares").over(security).alias("held"), F.lag("price").over(security).alias("before"))
+    counted = (F.col("held") > EPS) & F.col("price").isNotNull() & F.col("before").isNotNull()
+    worth = days.groupBy(P, "date").agg(
+        F.sum(F.when(counted, F.col("held") * F.col("price"))).alias("now"), F.sum(F.when(counted, F.col("held") * F.col("before"))).alias("then")
+    )
+    factor = F.when(F.col("then") >= LEAST_INVESTED, F.col("now") / F.col("then")).otherwise(F.lit(1.0))
+    upto = Window.partitionBy(P).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return worth.withColumn("factor", factor).select(P, "date", F.round(F.product("factor").over(upto), 6).alias("index"))
+
+
+def drawdowns(index: DataFrame) -> DataFrame:
+    """The deepest fall of each portfolio's index below its highest value so far, and when it was made good."""
+    upto = Window.partitionBy(P).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The earliest day with the highest index so far.
+    peak = F.max(F.struct("index", (-F.unix_date("date")).alias("earlier"))).over(upto)
+    days = index.withColumn("peak", peak).withColumn("fall", F.col("index") / F.col("peak.index") - 1)
+    every = Window.partitionBy(P)
+    deepest = F.min(F.struct("fall", "date", "peak")).over(every)
+    days = days.withColumn("deepest", deepest)
+    recovered = F.when((F.col("date") > F.col("deepest.date")) & (F.col("index") >= F.col("deepest.peak.index")), F.col("date"))
+    found = days.groupBy(P).agg(
+        F.min("date").alias("first_date"), (F.max_by("index", "date") - 1).alias("growth"), F.any_value("deepest").alias("deepest"), F.min(recovered).alias("recovered")
+    )
+    fell = F.col("deepest.fall") < 0
+    return found.select(
+        P, "first_date", "growth", F.when(fell, F.col("deepest.fall")).otherwise(F.lit(0.0)).alias("drawdown"),
+        F.when(fell, F.date_from_unix_date(-F.col("deepest.peak.earlier"))).alias("peak_date"),
+        F.when(fell, F.col("deepest.date")).alias("trough_date"), F.when(fell, F.col("recovered")).alias("recovery_date"),
+    )

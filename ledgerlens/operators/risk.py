@@ -119,3 +119,23 @@ def ticker_names(trades: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct("full_name"), F.col("row_seq")).alias("_n"))
         .select(P, "ticker", F.col("_n.full_name").alias("name"))
     )
+
+
+def risk_contributions(returns: DataFrame, values: DataFrame, periods: int = 252) -> DataFrame:
+    """Each held ticker's share of its portfolio's money and of its yearly volatility.
+
+    ``values`` holds the money in a (portfolio, ticker).  A ticker contributes the
+    covariance of its return with the portfolio's, scaled so that all contributions add
+    up to the portfolio's volatility.
+    """
+    day = Window.partitionBy(P, "date")
+    held = returns.join(values, [P, "ticker"], "left").withColumn("value", F.coalesce("value", F.lit(0.0)))
+    total = F.sum("value").over(day)
+    held = held.withColumn("weight", F.when(total >= 0.01, F.col("value") / total))
+    held = held.withColumn("together", F.sum(F.col("weight") * F.col("r")).over(day))
+    sums = held.groupBy(P, "ticker", "value").agg(
+        F.any_value("weight").alias("weight"), F.covar_samp("r", "together").alias("covariance"), F.sqrt(periods * F.var_samp("together")).alias("volatility")
+    )
+    share = periods * F.col("weight") * F.col("covariance") / F.col("volatility")
+    contribution = F.when(F.col("volatility") < 1e-9, F.lit(0.0)).when(F.col("volatility").isNotNull(), share)
+    return sums.select(P, "ticker", "value", "weight", contribution.alias("contribution"), "volatility")

@@ -398,3 +398,8 @@ def annual_investment_performance(spark: SparkSession, root: str, as_of: str = A
     wanted = years.select(P, "date").unionByName(traded.where(F.col("price").isNull()).select(P, "date"))
     valued = reuse(x.on(wanted))
     return performance.annual_performance(years, valued, performance.trade_amounts(traded, valued))
+
+
+def investment_drawdowns(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """How far each portfolio's investments ever fell from a peak, and when they recovered."""
+    return performance.drawdowns(performance.growth_index(HoldingsInputs.read(spark, root, as_of).history()))

@@ -320,3 +320,22 @@ SELECT portfolio_id, year, round(opening, 6) AS opening, round(net, 6) AS net_in
        round(gain, 6) AS gain, CASE WHEN divisor >= 0.01 THEN gain / divisor END AS rate
 FROM rated
 """
+
+INVESTMENT_DRAWDOWNS = "WITH RECURSIVE " + _HISTORY + """,
+lagged AS (SELECT portfolio_id, date, price, lag(shares) OVER w AS held, lag(price) OVER w AS before
+           FROM hist WINDOW w AS (PARTITION BY portfolio_id, isin ORDER BY date)),
+worth AS (SELECT portfolio_id, date, sum(held * price) FILTER (WHERE held > 1e-6 AND before IS NOT NULL) AS now,
+                 sum(held * before) FILTER (WHERE held > 1e-6 AND price IS NOT NULL) AS before
+          FROM lagged GROUP BY 1, 2),
+grown AS (SELECT portfolio_id, date, round(product(CASE WHEN before >= 0.01 THEN now / before ELSE 1 END)
+                                           OVER (PARTITION BY portfolio_id ORDER BY date), 6) AS idx FROM worth),
+peaks AS (SELECT *, max(idx) OVER (PARTITION BY portfolio_id ORDER BY date) AS peak FROM grown),
+falls AS (SELECT portfolio_id, min(date) AS first_date, arg_max(idx, date) - 1 AS growth, min(idx / peak - 1) AS drawdown FROM peaks GROUP BY 1),
+troughs AS (SELECT f.*, (SELECT min(p.date) FROM peaks p WHERE p.portfolio_id = f.portfolio_id AND p.idx / p.peak - 1 = f.drawdown) AS trough FROM falls f),
+tops AS (SELECT t.*, p.peak FROM troughs t JOIN peaks p ON p.portfolio_id = t.portfolio_id AND p.date = t.trough)
+SELECT portfolio_id, first_date, growth, drawdown,
+       CASE WHEN drawdown < 0 THEN (SELECT min(g.date) FROM grown g WHERE g.portfolio_id = t.portfolio_id AND g.idx = t.peak) END AS peak_date,
+       CASE WHEN drawdown < 0 THEN trough END AS trough_date,
+       CASE WHEN drawdown < 0 THEN (SELECT min(g.date) FROM grown g WHERE g.portfolio_id = t.portfolio_id AND g.date > t.trough AND g.idx >= t.peak) END AS recovery_date
+FROM tops t
+"""

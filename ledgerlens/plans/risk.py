@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import holdings as hold
 from ledgerlens.operators import prices as px
 from ledgerlens.operators import risk
-from ledgerlens.operators.series import P
+from ledgerlens.operators.series import MONEY, P
+from ledgerlens.plans.holdings import HoldingsInputs
 from ledgerlens.sources.tables import read_quotes, read_trades
 
 AS_OF = "2025-12-31"
@@ -61,3 +63,12 @@ def rebased_price_history(spark: SparkSession, root: str) -> DataFrame:
     return risk.rebase(x.grid).join(names, [P, "ticker"], "left").select(
         P, "ticker", "name", "date", "price", "rebased"
     )
+
+
+def risk_contributions(spark: SparkSession, root: str, periods: int = PERIODS) -> DataFrame:
+    """Which held tickers make a portfolio volatile, next to their share of its money."""
+    holdings = HoldingsInputs.read(spark, root, AS_OF)
+    valued = holdings.on(holdings.portfolios().select(P, F.col("last_date").alias("date")))
+    tickers = holdings.names().where(F.col("ticker").isNotNull()).select(P, "isin", "ticker")
+    values = valued.join(tickers, [P, "isin"]).groupBy(P, "ticker").agg(F.sum(F.col("valuation").cast(MONEY)).cast("double").alias("value"))
+    return risk.risk_contributions(RiskInputs(spark, root).complete(), values, periods)

@@ -36,6 +36,24 @@ def quotes_from_payloads(fetches: DataFrame) -> DataFrame:
     ).where(F.col("date").isNotNull())
 
 
+def is_complete_json(body: str):
+    """Whether a text is JSON to its end; a text that breaks off is not."""
+    return F.coalesce(F.try_parse_json(F.col(body)).isNotNull(), F.lit(False))
+
+
+def load_quote_responses(fetches: DataFrame, quarantine: str) -> DataFrame:
+    """The distinct bars of all complete responses.
+
+    Responses that are not complete JSON give no bars, not even the readable ones at
+    their beginning; they are written whole to the folder ``quarantine``.  Loading a
+    response again changes nothing.
+    """
+    fetches.where(~is_complete_json("body")).write.mode("overwrite").parquet(quarantine)
+    return quotes_from_payloads(fetches.where(is_complete_json("body"))).select(
+        "provider", "symbol", "date", "close", "adjusted_close", "currency", "fetched_at"
+    ).distinct()
+
+
 def read_quote_payloads(spark: SparkSession, path: str) -> DataFrame:
     return quotes_from_payloads(spark.read.schema(FETCH_SCHEMA).json(path))
 

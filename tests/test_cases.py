@@ -265,6 +265,18 @@ def test_complete_days_and_risk(spark, case_d):
     assert m[("X", "X")]["value"] == pytest.approx(1270.559769, abs=1e-5)
 
 
+def test_contributions_add_up_to_the_volatility(spark, case_d):
+    """Both holdings cost 5 pounds at the last trade price, so each return counts half."""
+    rows = rows_by(risk.risk_contributions(spark, case_d), "ticker")
+    assert {r["weight"] for r in rows.values()} == {0.5}
+    kept = rows_by(risk.complete_return_days(spark, case_d), "ticker", "date")
+    together = [(kept["X", day]["r"] + kept["Y", day]["r"]) / 2 for day in sorted({day for _, day in kept})]
+    mean = sum(together) / len(together)
+    volatility = math.sqrt(252 * sum((r - mean) ** 2 for r in together) / (len(together) - 1))
+    assert sum(r["contribution"] for r in rows.values()) == pytest.approx(volatility)
+    assert all(r["volatility"] == pytest.approx(volatility) for r in rows.values())
+
+
 def test_rebase(spark):
     from ledgerlens.operators.risk import rebase
 

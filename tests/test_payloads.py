@@ -1,9 +1,10 @@
 """Landed vendor payloads to quotes and listings, and on through the price queries."""
 
+import datetime as dt
 import json
 
 from ledgerlens.operators import prices as px
-from ledgerlens.sources.payloads import read_quote_payloads, read_search_payloads
+from ledgerlens.sources.payloads import load_quote_responses, read_quote_payloads, read_search_payloads
 
 
 def test_quote_payloads(spark, tmp_path):
@@ -37,3 +38,15 @@ def test_search_payloads(spark, tmp_path):
     path.write_text("\n".join(json.dumps(x) for x in lines))
     resolved = px.resolve_symbols(read_search_payloads(spark, str(path))).collect()
     assert [(r["isin"], r["symbol"], r["currency"]) for r in resolved] == [("XS0000000001", "ABC.LSE", "GBP")]
+
+
+def test_incomplete_responses_are_kept_apart(spark, tmp_path):
+    """The bodies are made up: a whole one twice, one that breaks off, an empty list, none, and a bar without prices."""
+    whole = '[{"date":"2024-01-02","close":0.1},{"date":"2024-01-03","adjusted_close":3}]'
+    bodies = [whole, whole, whole[:-1], "[]", None, '[{"date":"2024-01-04"}]', "[{"]
+    rows = [("primary", "A", None, dt.datetime(2024, 1, 5), body) for body in bodies]
+    fetches = spark.createDataFrame(rows, "provider string, symbol string, currency string, fetched_at timestamp, body string")
+    found = load_quote_responses(fetches, str(tmp_path / "unreadable"))
+    assert sorted((r["date"].day, r["close"], r["adjusted_close"]) for r in found.collect()) == [(2, 0.1, None), (3, None, 3.0), (4, None, None)]
+    kept = spark.read.parquet(str(tmp_path / "unreadable")).collect()
+    assert sorted((r["provider"], r["symbol"], r["body"] or "") for r in kept) == [("primary", "A", ""), ("primary", "A", "[{"), ("primary", "A", whole[:-1])]

@@ -50,3 +50,14 @@ def test_no_rate_without_invested_time(spark, tmp_path):
     assert found[1, 2025] == pytest.approx((10.0, 0.0, 12.0, 2.0, 0.2))
     assert found[2, 2022][:4] == (0.0, -2.0, 0.0, 2.0)
     assert found[2, 2024] == (0.0, 0.0, 0.0, 0.0, None)
+
+
+def test_falls_and_recoveries(spark, tmp_path):
+    """One security follows its price; buying more at a low changes nothing.  The other only rises."""
+    prices = [("X", "2025-12-01", 100.0), ("X", "2025-12-02", 120.0), ("X", "2025-12-04", 60.0), ("X", "2025-12-05", 119.0), ("X", "2025-12-08", 120.0), ("Y", "2025-12-01", 5.0), ("Y", "2025-12-20", 6.0)]
+    cache = [(isin, d(date), close, ts("2026-01-02 00:00+00:00")) for isin, date, close in prices]
+    trades = [trade(1, "2025-12-01", 1.0, 100.0), trade(2, "2025-12-04", 50.0, 60.0), trade(3, "2025-12-01", 1.0, 5.0, "Y", 2)]
+    root = write_tables(spark, str(tmp_path), {"trades": trades, "price_cache": cache})
+    found = {r["portfolio_id"]: tuple(r)[1:] for r in holdings.investment_drawdowns(spark, root).collect()}
+    assert found[1] == (d("2025-12-01"), pytest.approx(0.2), pytest.approx(-0.5), d("2025-12-02"), d("2025-12-04"), d("2025-12-08"))
+    assert found[2] == (d("2025-12-01"), pytest.approx(0.2), 0.0, None, None, None)

@@ -58,6 +58,7 @@ CASES = [
     (holdings.portfolio_summary, holdings_sql.PORTFOLIO_SUMMARY, [P]),
     (holdings.summary_display, holdings_sql.SUMMARY_DISPLAY, [P]),
     (holdings.annual_investment_performance, holdings_sql.ANNUAL_INVESTMENT_PERFORMANCE, [P, "year"]),
+    (holdings.investment_drawdowns, holdings_sql.INVESTMENT_DRAWDOWNS, [P]),
     (holdings.allocation_tree, holdings_sql.ALLOCATION_TREE, [P, "id"]),
     (holdings.security_exposure, holdings_sql.SECURITY_EXPOSURE, ["isin"]),
     (holdings.held_securities_count_approx, holdings_sql.HELD_SECURITIES_COUNT_APPROX, ["month_end"]),
@@ -78,6 +79,7 @@ CASES = [
     (risk.return_correlation, risk_sql.RETURN_CORRELATION, [P, "ticker_a", "ticker_b"]),
     (risk.annualized_volatility, risk_sql.ANNUALIZED_VOLATILITY, [P, "ticker"]),
     (risk.risk_matrix, risk_sql.RISK_MATRIX, [P, "ticker_a", "ticker_b"]),
+    (risk.risk_contributions, risk_sql.RISK_CONTRIBUTIONS, [P, "ticker"]),
     (risk.rebased_price_history, risk_sql.REBASED_PRICE_HISTORY, [P, "ticker", "date"]),
     (workbook.header_names, workbook_sql.HEADER_NAMES, ["book_id", "sheet", "col_num"]),
     (workbook.workbook_accounts_load, workbook_sql.WORKBOOK_ACCOUNTS_LOAD, ["book_id", A]),
