@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # A space inside or at the end of a run of white space: there the tokenizer's own
@@ -16,6 +16,8 @@ OTHER_SPACE = re.compile(r"[^\S\n]")
 # Printable ASCII punctuation except the apostrophe, which may begin a contraction.
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _LAST_PLAIN_LETTER = "ɏ"
+# Memory for known words; more of it saves time.
+WORD_CACHE = 120 << 20
 # Longer words rarely come back, so they are not kept.
 _KEPT_LETTERS = 48
 # What a cached word takes besides its letters and ids.
@@ -46,7 +48,7 @@ class ByteLetters(dict):
 
 def _as_bytes(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit bytes."""
-    return np.array(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class _Words(dict):
@@ -107,7 +109,7 @@ class TextEncoder:
     :param cached_bytes: the cache is emptied when it takes more memory than this.
     """
 
-    def __init__(self, path: str, cached_bytes: int = 70 << 20):
+    def __init__(self, path: str, cached_bytes: int = WORD_CACHE):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -140,6 +142,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, cached_bytes: int = WORD_CACHE) -> TextEncoder:
     """One encoder per Python worker, so that its word cache outlives a task."""
-    return TextEncoder(path)
+    return TextEncoder(path, cached_bytes)

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.encoding import text_encoder
+from ledgerlens.llm.encoding import WORD_CACHE, text_encoder
 from ledgerlens.llm.staging import staged
 
 
@@ -105,7 +105,7 @@ def packing_plan(counts: np.ndarray, capacity: int) -> np.ndarray:
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, {content}, part int, nth bigint"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, digest: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, digest: bool = False, id_col: str = "doc_id", text_col: str = "text", word_cache: int = WORD_CACHE) -> DataFrame:
     """Encode documents, end each with ``end_id`` and cut those longer than ``capacity``.
 
     All pieces of a cut document are full but the first.  Returns per piece its
@@ -116,7 +116,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, di
     name, kind, derive = ("ids_crc32", pa.int64(), zlib.crc32) if digest else ("ids", pa.binary(), bytes)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = text_encoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = text_encoder(tokenizer, word_cache), TaskContext.get().partitionId()
         end = np.array([end_id], dtype="<u4").tobytes()
         seen = [0] * (capacity + 1)
         for batch in batches:
@@ -140,15 +140,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, di
     return rows.mapInArrow(encode, PIECES.format(content=f"{name} {'bigint' if digest else 'binary'}"))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024, digest: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024, digest: bool = False, id_col: str = "doc_id", text_col: str = "text", word_cache: int = WORD_CACHE) -> DataFrame:
     """Pack every document into as few sequences of at most ``capacity`` tokens as the plan finds.
 
     Returns the pieces of ``token_pieces`` with ``sequence_id`` and ``offset``; the
     pieces of a sequence follow each other without gaps from offset 0.  A null or
     empty text is its end id alone; rows that share an id stay separate documents;
-    an empty table gives no rows.  Other columns are not read.
+    an empty table gives no rows.  Other columns are not read.  ``word_cache`` bounds the
+    bytes that each Python worker keeps of known words.
     """
-    pieces = staged(token_pieces(docs, tokenizer, end_id, capacity, digest, id_col, text_col), "token-pieces")
+    pieces = staged(token_pieces(docs, tokenizer, end_id, capacity, digest, id_col, text_col, word_cache), "token-pieces")
     counts = pieces.groupBy("part", "length").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     counts = staged(counts.select("part", "length", "n", F.coalesce(before, F.lit(0)).alias("before")), "piece-counts")
