@@ -37,7 +37,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pack the documents' tokens into training sequences."""
-    return packing.pack_documents(docs, queries.default_tokenizer())
+    # The workers still hold memory of the steps before, so they keep fewer words here.
+    return packing.pack_documents(docs, queries.default_tokenizer(), word_cache=40 << 20)
 
 
 STAGES = [
