@@ -17,11 +17,11 @@ OTHER_SPACE = re.compile(r"[^\S\n]")
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _LAST_PLAIN_LETTER = "ɏ"
 # Memory for known words; more of it saves time.
-WORD_CACHE = 120 << 20
+WORD_CACHE = 240 << 20
 # Longer words rarely come back, so they are not kept.
 _KEPT_LETTERS = 48
-# What a cached word takes besides its letters and ids.
-_ENTRY_BYTES = 180
+# What a cached word takes with its ids and its place in the table.
+_ENTRY_BYTES = 240
 
 
 def _byte_letters() -> dict[int, str]:
@@ -46,22 +46,18 @@ class ByteLetters(dict):
         return self[code]
 
 
-def _as_bytes(ids: list[int]) -> bytes:
-    """Ids as little-endian unsigned 32-bit bytes."""
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 class _Words(dict):
     """Ids of a word after ``space`` (a space, or nothing where a line begins)."""
 
     def __init__(self, tokenizer: Tokenizer, space: str, line_starts: _Words | None = None):
         super().__init__()
-        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.tokenizer, self.tokenize = tokenizer, tokenizer.model.tokenize
         self.space, self.line_starts = space, self if line_starts is None else line_starts
-        self.letters, self.tails, self.held_bytes = ByteLetters(), {}, 0
+        self.letters, self.tails = ByteLetters(), {}
 
     def whole(self, text: str) -> bytes:
-        return _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def tail(self, text: str) -> bytes:
         if text in self.tails:
@@ -69,21 +65,20 @@ class _Words(dict):
         found = self.whole(text)
         if len(text) <= _KEPT_LETTERS:
             self.tails[text] = found
-            self.held_bytes += len(text) + len(found) + _ENTRY_BYTES
         return found
 
     def empty(self) -> None:
         """Forget all words."""
         self.clear()
         self.tails.clear()
-        self.held_bytes = 0
 
     def __missing__(self, word: str) -> bytes:
         core = word.rstrip(PUNCTUATION)
         if is_plain_word(core):
             if core == word:
                 spelled = core if core.isascii() else core.translate(self.letters)
-                found = _as_bytes([token.id for token in self.model.tokenize("Ġ" + spelled if self.space else spelled)])
+                ids = [token.id for token in self.tokenize("Ġ" + spelled if self.space else spelled)]
+                found = struct.pack(f"<{len(ids)}I", *ids)
             else:
                 found = self[core] + self.tail(word[len(core) :])
         elif "\n" in word and all(lines := word.split("\n")) and not OTHER_SPACE.search(word):
@@ -92,7 +87,6 @@ class _Words(dict):
             found = self.whole(self.space + word)
         if len(word) <= _KEPT_LETTERS:
             self[word] = found
-            self.held_bytes += len(word) + len(found) + _ENTRY_BYTES
         return found
 
 
@@ -113,7 +107,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cached_bytes = cached_bytes
+        self.cached_words = cached_bytes // _ENTRY_BYTES
         self.vocabulary = self.tokenizer.get_vocab_size()
         described = json.loads(self.tokenizer.to_str())
         self.special = tuple(token["content"] for token in described["added_tokens"])
@@ -134,7 +128,7 @@ class TextEncoder:
             return b""
         if not self.by_word or INNER_SPACE.search(text) or any(string in text for string in self.special):
             return self.words.whole(text)
-        if self.words.held_bytes + self.line_starts.held_bytes > self.cached_bytes:
+        if sum(len(known) for words in (self.words, self.line_starts) for known in (words, words.tails)) > self.cached_words:
             self.words.empty()
             self.line_starts.empty()
         first, *rest = text.split(" ")
