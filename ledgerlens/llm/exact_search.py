@@ -2,8 +2,8 @@
 
 1. Every task scores its rows roughly and gathers its list of best scores per query.
 2. The k-th best score over all lists, less the rounding error, is a safe cutoff: any
-   row of the true answer reaches it.  It is broadcast, and tasks collect the rows
-   that reach it.
+   row of the true answer reaches it.  It travels with the query to every shard, where
+   tasks collect the rows that reach it.
 3. Only those are scored exactly.
 """
 
@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.staging import staged
-from ledgerlens.llm.vectors import NEIGHBOURS, batches_of, best_per_query, multiple_of, query_blocks, usable_vectors
+from ledgerlens.llm.vectors import NEIGHBOURS, best_per_query, every_pair, in_blocks, members, multiple_of, usable_vectors
 
 SCALE = 1024
 ROWS = 4096
+QUERY_BLOCK = 2048
 
 
 def whole_numbers(vectors: np.ndarray) -> np.ndarray:
@@ -46,46 +47,49 @@ def top_scores(table: DataFrame, k: int = 10, query_every: int = 100, id_col: st
     take part.  Other columns are not read.
     """
     rows = usable_vectors(table, id_col, vector_col)
+    shards = in_blocks(rows, ROWS, "shard")
     queries = rows.where(multiple_of(query_every)(rows))
-    schema = NEIGHBOURS.format(kind="bigint")
-    found = [staged(_search(rows, ids, whole_numbers(vectors), k), "top-scores") for ids, vectors in query_blocks(queries)]
-    return best_per_query(found, k, table.sparkSession.createDataFrame([], schema))
+    lists = every_pair(in_blocks(queries, QUERY_BLOCK, "queries"), shards).select("queries_rows", "shard_rows").mapInArrow(_gatherer(k), "vec_id bigint, scores array<double>")
+    merged = F.element_at(F.sort_array(F.flatten(F.collect_list("scores")), asc=False), k)
+    cutoffs = staged(lists.groupBy("vec_id").agg(merged.alias("cutoff")), "cutoffs")
+    bounded = in_blocks(queries.join(cutoffs, "vec_id"), QUERY_BLOCK, "queries", "cutoff")
+    found = every_pair(bounded, shards).select("queries_rows", "shard_rows").mapInArrow(_collector(k), NEIGHBOURS.format(kind="bigint"))
+    return best_per_query(staged(found, "top-scores"), k)
 
 
-def _search(rows: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
-    n = len(query_ids)
+def _gatherer(k: int):
+    """Each query's ``k`` best scores in a shard, each as low as it may be."""
 
     def gather(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((n, k), -np.inf)
-        for ids, vectors in batches_of(source, ROWS):
-            scores, error = _rough_scores(queries, whole_numbers(vectors))
-            scores = scores - error[:, None]
-            scores[query_ids[:, None] == ids] = -np.inf
-            best = np.partition(np.hstack([best, scores]), -k, axis=1)[:, -k:]
-        if np.isfinite(best).any():
-            yield pa.record_batch([pa.array(np.arange(n)), pa.array(list(best))], names=["query", "scores"])
-
-    lists = rows.mapInArrow(gather, "query bigint, scores array<double>")
-    merged = F.element_at(F.sort_array(F.flatten(F.collect_list("scores")), asc=False), k)
-    cutoff = np.full(n, -np.inf)
-    for row in lists.groupBy("query").agg(merged.alias("cutoff")).collect():  # one per query of the block
-        cutoff[row["query"]] = row["cutoff"]
+        for batch in source:
+            for row in range(batch.num_rows):
+                (query_ids, queries), (ids, vectors) = (members(column, row) for column in batch.columns)
+                scores, error = _rough_scores(whole_numbers(queries), whole_numbers(vectors))
+                scores = scores - error[:, None]
+                scores[query_ids[:, None] == ids] = -np.inf
+                scores = np.hstack([np.full((len(query_ids), k), -np.inf), scores])
+                yield pa.record_batch([pa.array(query_ids), pa.array(list(np.partition(scores, -k, axis=1)[:, -k:]))], names=["vec_id", "scores"])
+
+    return gather
+
+
+def _collector(k: int):
+    """The rows of a shard that reach their query's cutoff, scored exactly; at most the ``k`` best."""
 
     def collect(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, dtype=np.int64)] * 3
-        for ids, vectors in batches_of(source, ROWS):
-            numbers = whole_numbers(vectors)
-            scores, error = _rough_scores(queries, numbers)
-            enough = scores + error[:, None] >= cutoff[:, None]
-            enough &= query_ids[:, None] != ids
-            query, row = np.nonzero(enough)
-            exact = np.concatenate([np.zeros(0, np.int64), *((queries[query[s : s + ROWS]] * numbers[row[s : s + ROWS]]).sum(axis=1) for s in range(0, len(query), ROWS))])
-            query, ids, exact = (np.concatenate(pair) for pair in zip(held, (query, ids[row], exact)))
-            order = np.lexsort((ids, -exact, query))
-            query, ids, exact = query[order], ids[order], exact[order]
-            rank = np.arange(len(query)) - np.searchsorted(query, query, side="left")
-            held = [column[rank < k] for column in (query, ids, exact)]
-        query, ids, exact = held
-        yield pa.record_batch([pa.array(query_ids[query]), pa.array(ids), pa.array(exact)], names=["query_id", "vec_id", "score"])
-
-    return rows.mapInArrow(collect, NEIGHBOURS.format(kind="bigint"))
+        for batch in source:
+            for row in range(batch.num_rows):
+                (query_ids, queries, cutoffs), (ids, vectors) = (members(column, row) for column in batch.columns)
+                queries, numbers = whole_numbers(queries), whole_numbers(vectors)
+                scores, error = _rough_scores(queries, numbers)
+                enough = scores + error[:, None] >= cutoffs[:, None]
+                enough &= query_ids[:, None] != ids
+                query, other = np.nonzero(enough)
+                parts = [slice(start, start + ROWS) for start in range(0, len(query), ROWS)]
+                exact = np.concatenate([np.zeros(0, np.int64), *((queries[query[part]] * numbers[other[part]]).sum(axis=1) for part in parts)])
+                order = np.lexsort((ids[other], -exact, query))
+                query, other, exact = query[order], other[order], exact[order]
+                first = np.arange(len(query)) - np.searchsorted(query, query, side="left") < k
+                yield pa.record_batch([pa.array(query_ids[query[first]]), pa.array(ids[other[first]]), pa.array(exact[first])], names=["query_id", "vec_id", "score"])
+
+    return collect

@@ -29,17 +29,20 @@ RAW = frozenset("script style textarea title xmp iframe noembed noframes".split(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset(
     "head title script style template noscript iframe noembed noframes object audio video canvas svg math "
-    "datalist textarea select area base link meta param source track".split()
+    "datalist area base link meta param source track".split()
 )
+# Inputs whose value a browser does not write out.
+SILENT_INPUTS = frozenset("hidden checkbox radio password file color range image".split())
 # Blank lines before and after a block.
 BLOCKS = dict.fromkeys(
     "html body div section article header footer main nav aside address form fieldset legend center details summary "
-    "dialog figcaption hgroup search li dt dd tr caption option optgroup".split(),
+    "dialog figcaption hgroup search li dt dd tr caption option optgroup textarea".split(),
     0,
 ) | dict.fromkeys("p h1 h2 h3 h4 h5 h6 ul ol dl menu dir blockquote figure pre listing table hr".split(), 1)
-CLOSES_PARAGRAPH = frozenset(BLOCKS) - frozenset("html body tr caption option optgroup legend".split())
+CLOSES_PARAGRAPH = frozenset(BLOCKS) - frozenset("html body tr caption option optgroup legend textarea".split())
 LISTS = frozenset("ul ol menu dir".split())
 CELLS = frozenset("td th".split())
+PREFORMATTED = frozenset("pre listing textarea".split())
 SECTIONS = frozenset("thead tbody tfoot".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A start tag ends these open elements, unless one of the second set is in between.
@@ -66,6 +69,20 @@ class Element:
         at = self.attributes
         return self.tag in HIDDEN or "hidden" in at or bool(_HIDING_STYLE.search(at.get("style", "")))
 
+    def shown(self) -> list[Element | str]:
+        """The children that are on the page: a closed list of options shows only the chosen one's text."""
+        at = self.attributes
+        if self.tag != "select" or "multiple" in at or _whole_number(at.get("size", ""), 1) > 1:
+            return self.children
+        groups = [self, *(child for child in self.children if isinstance(child, Element) and child.tag == "optgroup")]
+        options = [child for group in groups for child in group.children if isinstance(child, Element) and child.tag == "option"]
+        chosen = [option for option in options if "selected" in option.attributes][-1:] or options[:1]
+        return chosen[0].children if chosen else []
+
+
+def _whole_number(text: str, default: int) -> int:
+    return int(text) if re.fullmatch(r"-?[0-9]{1,9}", text) else default
+
 
 def _attributes(source: str) -> dict[str, str]:
     if not source.strip(" /\t\n\r\f"):
@@ -124,7 +141,8 @@ def build_tree(html: str) -> Element:
         stack[-1].children.append(element)
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-            element.children.append(html[at : close.start() if close else len(html)])
+            inside = html[at : close.start() if close else len(html)]
+            element.children.append(unescape(inside).strip("\r\n") if tag == "textarea" else inside)
             at = close.end() if close else len(html)
         elif tag not in VOID:
             stack.append(element)
@@ -183,23 +201,44 @@ class Flow:
             self.line.append(line)
 
 
-def _table_lines(rows: list[list[tuple[list[str], int]]]) -> list[str]:
-    """Rows of cells (lines, columns spanned) with every column as wide as its widest cell."""
-    widths: dict[int, int] = {}
+@dataclass
+class Cell:
+    lines: list[str]
+    columns: int = 1
+    rows: int = 1
+
+
+def _placed(rows: list[list[Cell]]) -> Iterator[list[tuple[int, Cell]]]:
+    """Each row's cells with their first column; an empty cell stands where one from above reaches down."""
+    reaching: dict[int, Cell] = {}
     for row in rows:
-        column = 0
-        for lines, span in row:
-            if span == 1:
-                widths[column] = max(widths.get(column, 0), max(map(len, lines), default=0))
-            column += span
+        placed, column = [], 0
+        for cell in row:
+            while column in reaching:
+                above = reaching[column]
+                placed.append((column, Cell([], above.columns)))
+                column += above.columns
+            placed.append((column, cell))
+            column += cell.columns
+        yield placed
+        reaching = {c: Cell([], above.columns, above.rows - 1) for c, above in reaching.items() if above.rows > 1}
+        reaching |= {c: Cell([], cell.columns, cell.rows - 1) for c, cell in placed if cell.rows > 1}
+
+
+def _table_lines(rows: list[list[Cell]]) -> list[str]:
+    """The lines of a table with every column as wide as its widest cell."""
+    placed = list(_placed(rows))
+    widths: dict[int, int] = {}
+    for column, cell in (at for row in placed for at in row):
+        if cell.columns == 1:
+            widths[column] = max(widths.get(column, 0), max(map(len, cell.lines), default=0))
     out = []
-    for row in rows:
-        for k in range(max((len(lines) for lines, _ in row), default=0)):
-            column, cells = 0, []
-            for lines, span in row:
-                width = sum(widths.get(c, 0) for c in range(column, column + min(span, 1000))) + 3 * (span - 1)
-                cells.append((lines[k] if k < len(lines) else "").ljust(width))
-                column += span
+    for row in placed:
+        for k in range(max((len(cell.lines) for _, cell in row), default=0)):
+            cells = []
+            for column, cell in row:
+                width = sum(widths.get(c, 0) for c in range(column, column + cell.columns)) + 3 * (cell.columns - 1)
+                cells.append((cell.lines[k] if k < len(cell.lines) else "").ljust(width))
             out.append(" | ".join(cells).rstrip())
     return out
 
@@ -216,7 +255,7 @@ def render(root: Element) -> str:
             continue
         tag = node.tag
         if step == "open":
-            if node.hidden() or (tag == "input" and node.attributes.get("type", "").lower() == "hidden"):
+            if node.hidden() or (tag == "input" and node.attributes.get("type", "").lower() in SILENT_INPUTS):
                 continue
             if tag in CELLS and tables:
                 flows.append(Flow())
@@ -225,7 +264,7 @@ def render(root: Element) -> str:
             elif tag == "img":
                 flow.inline(node.attributes.get("alt", ""))
             elif tag == "input":
-                flow.inline(node.attributes.get("value", ""))
+                flow.inline(node.attributes.get("value") or node.attributes.get("placeholder", ""))
             elif tag in BLOCKS:
                 flow.block(0 if tag in LISTS and lists else BLOCKS[tag])
             if tag == "tr" and tables:
@@ -233,8 +272,7 @@ def render(root: Element) -> str:
             elif tag == "table":
                 tables.append([])
             elif tag in LISTS:
-                start = node.attributes.get("start", "1")
-                lists.append([tag == "ol", int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1])
+                lists.append([tag == "ol", _whole_number(node.attributes.get("start", ""), 1)])
             elif tag == "li":
                 ordered, number = lists[-1] if lists else (False, 0)
                 if lists:
@@ -243,18 +281,19 @@ def render(root: Element) -> str:
                 flow.indents.append(" " * len(flow.marker))
             elif tag in ("dd", "blockquote"):
                 flow.indents.append("  ")
-            elif tag in ("pre", "listing"):
+            elif tag in PREFORMATTED:
                 pre += 1
             steps.append(("close", node))
-            steps += [("open", child) for child in reversed(node.children)]
+            steps += [("open", child) for child in reversed(node.shown())]
             continue
         if tag in CELLS and tables:
             flow.end_line()
             flows.pop()
             if not tables[-1]:
                 tables[-1].append([])
-            span = node.attributes.get("colspan", "1")
-            tables[-1][-1].append((flow.lines, min(max(int(span), 1), 1000) if re.fullmatch(r"[0-9]{1,9}", span) else 1))
+            columns, rows = (_whole_number(node.attributes.get(name, ""), 1) for name in ("colspan", "rowspan"))
+            # A cell that spans 0 rows reaches down to the last one.
+            tables[-1][-1].append(Cell(flow.lines, min(max(columns, 1), 1000), 65534 if rows == 0 else max(rows, 1)))
         elif tag in BLOCKS:
             flow.end_line()
         if tag == "table":
@@ -265,7 +304,7 @@ def render(root: Element) -> str:
         elif tag in ("li", "dd", "blockquote"):
             flow.indents.pop()
             flow.marker = ""
-        elif tag in ("pre", "listing"):
+        elif tag in PREFORMATTED:
             pre -= 1
         if tag in BLOCKS:
             flow.block(0 if tag in LISTS and lists else BLOCKS[tag])

@@ -11,21 +11,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerlens.llm.staging import staged
-from ledgerlens.llm.vectors import NEIGHBOURS, batches_of, best_per_query, multiple_of, query_blocks, usable_vectors
+from ledgerlens.llm.vectors import NEIGHBOURS, best_per_query, every_pair, in_blocks, members, multiple_of, usable_vectors
 
 TREES = 48
 DIGITS = 4
 DIGIT_BITS = 8
 CANDIDATE_SHARE = 0.1
 SHARD_ROWS = 8192
+QUERY_BLOCK = 512
 
 
+@lru_cache(maxsize=4)
 def _turns(dimensions: int, trees: int, seed: int = 7) -> np.ndarray:
     """Random axes for every digit of every tree; at most 127, so that a digit fits its bits."""
     random = np.random.default_rng(seed)
@@ -99,25 +102,26 @@ class Shard:
 
 
 _PARTS = {"ids": "<i8", "vectors": "<f8", "strings": "<u4", "order": "<i4", "first": "|b1"}
-INDEX = ", ".join(f"{name} binary" for name in _PARTS)
+INDEX = ", ".join(["shard bigint", *(f"{name} binary" for name in _PARTS)])
 
 
 def build_forest(rows: DataFrame, trees: int = TREES) -> DataFrame:
-    """Index every row of ``usable_vectors``: one shard of at most ``SHARD_ROWS`` rows per row."""
+    """Index every row of ``usable_vectors``: one shard of about ``SHARD_ROWS`` rows per row."""
 
     def build(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, vectors in batches_of(source, SHARD_ROWS):
-            shard = Shard.build(ids, vectors, trees)
-            yield pa.record_batch([pa.array([getattr(shard, name).astype(kind).tobytes()]) for name, kind in _PARTS.items()], names=list(_PARTS))
+        for batch in source:
+            for row in range(batch.num_rows):
+                shard = Shard.build(*members(batch.column(1), row), trees)
+                parts = [pa.array([getattr(shard, name).astype(kind).tobytes()]) for name, kind in _PARTS.items()]
+                yield pa.record_batch([batch.column(0)[row : row + 1], *parts], names=["shard", *_PARTS])
 
-    return staged(rows.mapInArrow(build, INDEX), "prefix-forest")
+    blocks = in_blocks(rows, SHARD_ROWS, "shard")
+    return staged(blocks.repartition("shard").mapInArrow(build, INDEX), "prefix-forest")
 
 
-def _shards(source: Iterator[pa.RecordBatch], trees: int) -> Iterator[Shard]:
-    for batch in source:
-        for row in range(batch.num_rows):
-            ids, vectors, strings, order, first = (np.frombuffer(batch.column(k)[row].as_buffer(), dtype=kind) for k, kind in enumerate(_PARTS.values()))
-            yield Shard(ids, vectors.reshape(len(ids), -1), strings.reshape(trees, -1), order.reshape(trees, -1), first)
+def _shard(batch: pa.RecordBatch, row: int, trees: int) -> Shard:
+    ids, vectors, strings, order, first = (np.frombuffer(batch.column(name)[row].as_buffer(), dtype=kind) for name, kind in _PARTS.items())
+    return Shard(ids, vectors.reshape(len(ids), -1), strings.reshape(trees, -1), order.reshape(trees, -1), first)
 
 
 def nearest_neighbours(
@@ -134,21 +138,21 @@ def nearest_neighbours(
     that ``usable_vectors`` leaves out.  Other columns are not read.
     """
     rows = usable_vectors(table, id_col, vector_col, nonzero=True)
-    forest = build_forest(rows, trees)
-    schema = NEIGHBOURS.format(kind="double")
-    found = []
-    for query_ids, queries in query_blocks(rows.where(multiple_of(query_every)(rows))):
-        found.append(staged(forest.mapInArrow(_searcher(query_ids, queries, k, trees, candidate_share), schema), "neighbours"))
-    return best_per_query(found, k, table.sparkSession.createDataFrame([], schema))
+    queries = in_blocks(rows.where(multiple_of(query_every)(rows)), QUERY_BLOCK, "queries")
+    pairs = every_pair(queries, build_forest(rows, trees)).select("queries_rows", *_PARTS)
+    found = pairs.mapInArrow(_searcher(k, trees, candidate_share), NEIGHBOURS.format(kind="double"))
+    return best_per_query(staged(found, "neighbours"), k)
 
 
-def _searcher(query_ids: np.ndarray, queries: np.ndarray, k: int, trees: int, share: float):
+def _searcher(k: int, trees: int, share: float):
     def search(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
-        level = np.column_stack([queries / lengths, np.zeros(len(queries))]).astype(np.float32)
-        strings = hash_strings(level, _turns(queries.shape[1] + 1, trees))
-        for shard in _shards(source, trees):
-            columns = zip(*shard.search(query_ids, queries, strings, k, share))
-            yield pa.record_batch([pa.array(np.concatenate(column)) for column in columns], names=["query_id", "vec_id", "score"])
+        for batch in source:
+            for row in range(batch.num_rows):
+                query_ids, queries = members(batch.column(0), row)
+                lengths = np.linalg.norm(queries, axis=1, keepdims=True)
+                level = np.column_stack([queries / lengths, np.zeros(len(queries))]).astype(np.float32)
+                strings = hash_strings(level, _turns(queries.shape[1] + 1, trees))
+                columns = zip(*_shard(batch, row, trees).search(query_ids, queries, strings, k, share))
+                yield pa.record_batch([pa.array(np.concatenate(column)) for column in columns], names=["query_id", "vec_id", "score"])
 
     return search

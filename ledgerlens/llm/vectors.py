@@ -1,9 +1,9 @@
-"""Tables of vectors: which rows take part in a search, and queries in bounded blocks."""
+"""Tables of vectors: which rows take part in a search, and how queries meet them in bounded blocks."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -35,42 +35,47 @@ def usable_vectors(table: DataFrame, id_col: str, vector_col: str, nonzero: bool
     return rows.where(F.size("vector") == length)
 
 
-def matrix(column: pa.Array) -> np.ndarray:
-    """A column of equally long vectors as one row each."""
-    values = column.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(column), -1) if len(column) else np.zeros((0, 0))
+def in_blocks(rows: DataFrame, size: int, name: str, *more: str) -> DataFrame:
+    """Rows in blocks of about ``size``: the block's number as ``name`` and its rows as ``<name>_rows``.
+
+    Ids are distinct, so dealing them out by hash gives blocks of even size.
+    """
+    blocks = max(1, math.ceil(rows.count() / size))
+    number = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias(name)
+    return staged(rows.groupBy(number).agg(F.collect_list(F.struct("vec_id", "vector", *more)).alias(f"{name}_rows")), name)
+
+
+def every_pair(queries: DataFrame, shards: DataFrame) -> DataFrame:
+    """Every block of queries beside every shard of the table, dealt over tasks by both numbers.
+
+    Both sides are repeated for the other's blocks and joined on the pair of numbers, so no task
+    holds more than one block and one shard at a time.  The merge hint keeps the planner from
+    broadcasting a side, whose size it would take from before the repetition.
+    """
+    last_query = queries.agg(F.max("queries")).first()[0] or 0
+    last_shard = shards.agg(F.max("shard")).first()[0] or 0
+    left = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard))))
+    right = shards.withColumn("queries", F.explode(F.sequence(F.lit(0), F.lit(last_query))))
+    return left.join(right.hint("merge"), ["queries", "shard"])
 
 
-def query_blocks(queries: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The queries' ids and vectors, about ``QUERY_BLOCK`` at a time."""
-    blocks = math.ceil(queries.count() / QUERY_BLOCK)
-    for block in range(blocks):
-        rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).orderBy("vec_id").toArrow()
-        if rows.num_rows:
-            yield np.asarray(rows["vec_id"]), matrix(rows["vector"].combine_chunks())
+def members(column: pa.Array, row: int) -> list[np.ndarray]:
+    """One block's ids, vectors (one row each) and further columns."""
+    ids, vectors, *more = column[row].values.flatten()
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    return [np.asarray(ids), values.reshape(len(ids), -1), *map(np.asarray, more)]
 
 
 NEIGHBOURS = "query_id bigint, vec_id bigint, score {kind}"
 
 
-def best_per_query(found: list[DataFrame], k: int, empty: DataFrame) -> DataFrame:
+def best_per_query(found: DataFrame, k: int) -> DataFrame:
     """The ``k`` highest scores of each query with their rank; ties go to the smaller id."""
-    rows = empty
-    for block in found:
-        rows = rows.unionByName(block)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def multiple_of(every: int) -> Callable[[DataFrame], Column]:
     """Choose the rows whose id is divisible by ``every`` as queries."""
     return lambda rows: rows["vec_id"] % every == 0
-
-
-def batches_of(source: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and vectors of a task's input, at most ``rows`` at a time."""
-    for batch in source:
-        for start in range(0, batch.num_rows, rows):
-            part = batch.slice(start, rows)
-            yield np.asarray(part.column(0)), matrix(part.column(1))

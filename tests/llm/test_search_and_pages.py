@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.llm.exact_search import top_scores
-from ledgerlens.llm.html_text import page_text
+from ledgerlens.llm.html_text import extract_pages, page_text
 from ledgerlens.llm.prefix_forest import nearest_neighbours
 
 
@@ -72,6 +72,12 @@ def test_search_in_an_empty_table(table):
         ("<ul><li>a<li>b<ol start=3><li>c</ol></ul>after", "- a\n- b\n  3. c\n\nafter"),
         ("<div hidden>no</div><p style='color:red; display: none'>no</p><!-- no --><span>yes</span>", "yes"),
         ("<table><tr><th>name<th>n<tr><td>apple<td>1<tr><td colspan=2>all</table>", "name  | n\napple | 1\nall"),
+        ("<table><tr><td rowspan=2>aa<td>b<td>c<tr><td>d<td>e<tr><td>f<td>g</table>", "aa | b | c\n   | d | e\nf  | g"),
+        ("<table><tr><td>a<td rowspan=0 colspan=2>b<tr><td>c<tr><td>d<td>e</table>", "a | b\nc\nd |     | e"),
+        ("Size: <select><option>S<option selected>M</select> each", "Size: M each"),
+        ("<select multiple><optgroup><option>a<option>b</select>", "a\nb"), ("<select></select>x", "x"),
+        ("<p>Note: <textarea>\n1 &lt; 2\n <b>\n</textarea>end", "Note:\n1 < 2\n <b>\nend"),
+        ("<input type=checkbox value=on> yes <input placeholder=Name>", "yes Name"),
         ("<pre>a\n  b</pre>c", "a\n  b\n\nc"),
         ("<p>open <b>never closed", "open never closed"), ("a < b and <3", "a < b and <3"), ("</p></div>text", "text"),
     ],
@@ -82,3 +88,27 @@ def test_page_text(html, text):
 
 def test_deeply_nested_page():
     assert page_text("<div>" * 20000 + "deep") == "deep"
+
+
+def test_pages_keep_exactly_the_visible_words(spark):
+    """Pages are put together at random, so the words a reader sees are known."""
+    random = np.random.default_rng(1)
+    shown = ["<p>{}", "<div>{}</div>", "<ul><li>{}<li>{}</ul>", "<b>{}</b> ", "<table><tr><td rowspan=2>{}<td>{}<tr><td>{}</table>", "<h2>{}</h2>", "<textarea>{}</textarea>", "{} <br>"]
+    unseen = ["<script>{}</script>", "<!-- {} -->", "<p hidden>{}</p>", "<div style='display:none'><b>{}</b></div>", "<input type=hidden value={}>"]
+    pages, want = [], {}
+    for page in range(200):
+        html = ""
+        want[page] = []
+        for part in random.integers(len(shown) + len(unseen), size=random.integers(1, 30)):
+            form = (shown + unseen)[part]
+            words = [f"w{n}" for n in random.integers(10**6, size=form.count("{}"))]
+            html += " " + form.format(*words)
+            want[page] += words if part < len(shown) else []
+        pages.append((page, None, html, "x"))
+    table = spark.createDataFrame([*pages, *pages[:1], (None, "u", None, "x")], "page_id bigint, url string, html string, text string")
+    rows = extract_pages(table).collect()
+    assert len(rows) == 202
+    for row in rows:
+        words = [word for word in row["text"].replace("|", " ").split() if word != "-"]
+        assert words == want.get(row["page_id"], [])
+    assert extract_pages(table.limit(0)).count() == 0
