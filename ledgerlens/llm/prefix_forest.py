@@ -25,7 +25,7 @@ DIGITS = 4
 DIGIT_BITS = 8
 CANDIDATE_SHARE = 0.1
 SHARD_ROWS = 8192
-QUERY_BLOCK = 512
+QUERY_BLOCK = 4096
 
 
 @lru_cache(maxsize=4)
