@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import safe_name
 from ledgerlens.operators import balances as bal
-from ledgerlens.operators import restatements
+from ledgerlens.operators import restatements, transfers
 from ledgerlens.operators.series import (
     P,
     calendar_days,
@@ -400,6 +400,12 @@ def net_worth_restatements(spark: SparkSession, root: str, grace_days: int = res
     return restatements.month_end_restatements(reuse(versions))
 
 
+def monthly_income_and_spending(spark: SparkSession, root: str, within_days: int = transfers.TRANSFER_DAYS) -> DataFrame:
+    """What each household earned and spent every month, without transfers between its own accounts."""
+    x = BalanceInputs(spark, root)
+    return transfers.monthly_income_and_spending(x.winners, x.registry(), x.bounds, within_days)
+
+
 def account_chart_series(spark: SparkSession, root: str, years: int = 5, days: int = 7) -> DataFrame:
     """The data behind each account's line chart: its 7-day mean with positive
     and negative parts over the account's active chart range (at most five
