@@ -11,8 +11,9 @@ members are posted again under several coordinates at once, which separates text
 share only the passage.  What is still long mostly holds copies of one text: each member
 is paired with the one that has most of the common values.
 
-Candidates are confirmed on the full sets.  Pairs that confirmed links already join
-need no confirmation of their own.  Where the members of a long posting are not all
+Candidates are confirmed on the full sets.  A short summary of each set first rules out
+pairs that differ too much for certain, so few sets are shuffled.  Pairs that confirmed
+links already join need no confirmation of their own.  Where the members of a long posting are not all
 joined by then, those outside its largest group are compared with every other member,
 block by block.
 """
@@ -45,6 +46,7 @@ PAIRS_AT_ONCE = 1 << 17
 # A block of members holds about so many shingles; each member counts as some more, for its sketch.
 BLOCK_SHINGLES = 1 << 19
 MEMBER_SHINGLES = 256
+PARITY_BITS = 4096
 
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, size=COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -178,19 +180,30 @@ def _filter_of(ids: DataFrame) -> np.ndarray:
     return bits
 
 
+def _parity(shingles: np.ndarray) -> bytes:
+    """For each of ``PARITY_BITS`` places whether an odd number of shingles falls there."""
+    places = (shingles % np.uint64(PARITY_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=PARITY_BITS) & 1).tobytes()
+
+
 def _full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """``id`` and ``shingles`` of the documents with one of ``ids``."""
+    """``id``, ``n``, ``parity`` and ``shingles`` of the documents with one of ``ids``, and of some others."""
     bits = _filter_of(ids)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place = np.asarray(batch.column(2))
             batch = batch.filter(pa.array((bits[place // 32] >> (place % 32).astype(np.uint32)) & 1 == 1))
-            found = [shingles.tobytes() for shingles in shingle_sets(batch.column(1).to_pylist(), words)]
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.binary())], names=["id", "shingles"])
+            sizes, parities, found = [], [], []
+            for shingles in shingle_sets(batch.column(1).to_pylist(), words):
+                sizes.append(len(shingles))
+                parities.append(_parity(shingles))
+                found.append(shingles.tobytes())
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(parities, pa.binary()), pa.array(found, pa.binary())]
+            yield pa.record_batch(columns, names=["id", "n", "parity", "shingles"])
 
     known = docs.where(F.col("doc_id").isNotNull()).withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)))
-    return staged(known.mapInArrow(sets, "id bigint, shingles binary").join(ids, "id", "left_semi"), "full-sets")
+    return staged(known.mapInArrow(sets, "id bigint, n bigint, parity binary, shingles binary"), "full-sets")
 
 
 def _similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -199,8 +212,30 @@ def _similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * shared >= SIMILAR_PERCENT * (len(both) - shared)
 
 
+def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """Each pair with the ``columns`` of its two sets, those of ``a`` first."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("id").alias(side), *(F.col(name).alias(f"{side}_{name}") for name in columns)), side)
+    return pairs.select("a", "b", *(f"{side}_{name}" for side in ("a", "b") for name in columns))
+
+
+def _not_ruled_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs that may be similar.
+
+    Each place where two parities differ holds at least one shingle that only one of the
+    sets has, so a pair with too many such places is certainly not similar.
+    """
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), dtype=np.uint8).reshape(-1, PARITY_BITS // 8) for k in (3, 5))
+        apart = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+        both = np.asarray(batch.column(2)) + np.asarray(batch.column(4))
+        yield batch.filter(pa.array((100 + SIMILAR_PERCENT) * (both - apart) >= 2 * SIMILAR_PERCENT * both)).select(["a", "b"])
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose sets are similar enough."""
+    pairs = staged(_with_both(pairs.select("a", "b"), sets, "n", "parity").mapInArrow(_not_ruled_out, "a bigint, b bigint"), "open-pairs")
+    ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "open-ids")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,9 +244,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 similar.append(_similar(*(np.frombuffer(batch.column(k)[row].as_buffer(), dtype=np.uint64) for k in (2, 3))))
             yield batch.filter(pa.array(similar, pa.bool_())).select(["a", "b"])
 
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("a_set"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("b_set"))
-    joined = pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "a_set", "b_set")
+    joined = _with_both(pairs, sets.join(ids, "id", "left_semi"), "shingles")
     return staged(joined.mapInArrow(compare, "a bigint, b bigint"), "links")
 
 
@@ -323,7 +356,7 @@ def _links_in_long_bands(docs: DataFrame, classes: DataFrame, copies: DataFrame,
     ids = staged(ids.distinct(), "open-members")
     if ids.isEmpty():
         return None
-    blocks = _in_blocks(members.join(ids, "id", "left_semi"), components).join(_full_sets(docs, ids, words).distinct(), "id")
+    blocks = _in_blocks(members.join(ids, "id", "left_semi"), components).join(_full_sets(docs, ids, words).select("id", "shingles").distinct(), "id")
     return staged(blocks.repartition(*pair).groupBy(*pair).applyInArrow(_links_of_open_pairs, "a bigint, b bigint"), "links")
 
 

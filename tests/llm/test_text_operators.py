@@ -6,6 +6,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -292,3 +293,21 @@ def test_empty_table(docs):
     assert packing.pack_documents(none, default_tokenizer()).count() == 0
     assert token_files.token_digests(token_files.write_token_files(none, default_tokenizer(), 2)).count() == 0
     assert secret_scan.scan_secrets(none).count() == personal_data.find_personal_data(none).count() == 0
+
+
+def test_parities_rule_out_only_pairs_that_are_not_similar():
+    random = np.random.default_rng(3)
+    rows, similar = [], []
+    for pair in range(400):
+        size = int(random.integers(1, 6000))
+        # Similarities from about 0.7 to 0.9, some exactly at the threshold.
+        own = size // 8 if pair % 4 == 0 else int(size * random.uniform(0.05, 0.2))
+        pool = np.unique(random.integers(0, 1 << 63, size=size + 2 * own, dtype=np.uint64))
+        a, b = pool[: len(pool) - own], pool[own:]
+        similar.append(near_duplicates._similar(a, b))
+        rows.append((pair, -pair, len(a), near_duplicates._parity(a), len(b), near_duplicates._parity(b)))
+    batch = pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names=["a", "b", "a_n", "a_parity", "b_n", "b_parity"])
+    (left,) = near_duplicates._not_ruled_out(iter([batch]))
+    left = set(left.column(0).to_pylist())
+    assert {pair for pair, is_similar in enumerate(similar) if is_similar} <= left
+    assert len(left) < 400
