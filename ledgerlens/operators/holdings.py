@@ -168,73 +168,119 @@ def current_cache(cache: DataFrame, stamped: bool = False) -> DataFrame:
 
 
 def security_day_prices(current: DataFrame, isin_first: DataFrame, as_of: str) -> DataFrame:
-    """Per security and day (from its first trade in any portfolio to ``as_of``),
-    the latest non-tombstone cached close on or before the day and its date.
+    """Per security and day (from ``first_date`` to ``as_of``), the latest non-tombstone
+    cached close on or before the day and its date, and the same for the next one from the day on.
 
     Bounded by securities x days, independent of how many portfolios hold them."""
     probes = calendar_days(isin_first.withColumn("_end", F.to_date(F.lit(as_of))), "first_date", "_end", ["isin"])
-    ev = current.where(F.col("close").isNotNull()).select(
+    ev = current.where(F.col("close").isNotNull() & (F.col("date") <= F.to_date(F.lit(as_of)))).select(
         "isin", "date", F.struct(F.col("date").alias("at"), F.col("close").alias("close")).alias("_cached")
     )
     union = probes.withColumn("_probe", F.lit(True)).unionByName(
         ev.withColumn("_probe", F.lit(False)), allowMissingColumns=True
     )
-    w = Window.partitionBy("isin").orderBy("date", "_probe").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = union.withColumn("_cached", F.last("_cached", ignorenulls=True).over(w)).where("_probe")
-    return out.select("isin", "date", F.col("_cached.at").alias("cached_at"), F.col("_cached.close").alias("cached_close"))
+    frame = (Window.unboundedPreceding, Window.currentRow)
+    upto = Window.partitionBy("isin").orderBy("date", "_probe").rowsBetween(*frame)
+    after = Window.partitionBy("isin").orderBy(F.desc("date"), "_probe").rowsBetween(*frame)
+    out = union.select(
+        "isin", "date", "_probe", F.last("_cached", ignorenulls=True).over(upto).alias("_last"), F.last("_cached", ignorenulls=True).over(after).alias("_next")
+    ).where("_probe")
+    return out.select(
+        "isin",
+        "date",
+        F.col("_last.at").alias("cached_at"),
+        F.col("_last.close").alias("cached_close"),
+        F.col("_next.at").alias("next_at"),
+        F.col("_next.close").alias("next_close"),
+    )
 
 
-def valuation_history(usable: DataFrame, current: DataFrame, as_of: str) -> DataFrame:
-    """Daily shares, invested, price, valuation and unrealized gain per (portfolio, security).
+def holding_spans(days: DataFrame, as_of: str) -> DataFrame:
+    """Per (portfolio, security), the spans ``date`` to ``until`` from one of ``trade_days`` to
+    the day before the next (the last one to ``as_of``), with what stays the same meanwhile."""
+    end = F.to_date(F.lit(as_of))
+    order = Window.partitionBy(P, "isin").orderBy("date")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = Window.partitionBy(P, "isin").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    price = F.col("last_price.price")
+    return days.where(F.col("date") <= end).select(
+        P,
+        "isin",
+        "date",
+        F.coalesce(F.date_sub(F.lead("date").over(order), 1), end).alias("until"),
+        F.min("date").over(upto).alias("first_date"),
+        F.sum("traded").over(upto).cast("double").alias("shares"),
+        F.coalesce("invested", F.lit(0.0)).alias("invested"),
+        price.alias("trade_price"),
+        F.last(F.when(price.isNotNull(), F.struct(F.col("date").alias("at"), price.alias("close"))), ignorenulls=True).over(after).alias("next_trade"),
+    )
+
+
+def split_months(spans: DataFrame) -> DataFrame:
+    """Cut spans from ``date`` to ``until`` at the ends of months; ``month`` is each part's first of the month."""
+    months = F.explode(F.sequence(F.trunc("date", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH")))
+    parts = spans.where(F.col("date") <= F.col("until")).withColumn("month", months)
+    return parts.withColumns({"date": F.greatest("date", "month"), "until": F.least("until", F.last_day("month"))})
+
+
+def priced_spans(usable: DataFrame, current: DataFrame, as_of: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """The valuation history as spans within a month: ``shares`` and ``invested`` stay the
+    same from ``date`` to ``until``, and ``prices`` has one price for each of these days.
+
+    Only trade days and the parts of their spans are shuffled, never a row per holding
+    and day; ``daily_holdings`` makes these rows where they are used.  ``start`` and
+    ``end`` limit the days.
 
     Price cascade per day: the latest non-tombstone cached close dated from the
     pair's first trade to the day; else the price on the last row of the
     latest trade day (null if that price is null); else the next day's price.
     """
-    basis = average_cost_basis(usable, extra=("shares", "price"))
-    days = trade_days(basis)
-    first = days.groupBy(P, "isin").agg(F.min("date").alias("first_date"))
-    probes = calendar_days(first.withColumn("_end", F.to_date(F.lit(as_of))), "first_date", "_end", [P, "isin", "first_date"])
-    union = probes.withColumn("_probe", F.lit(True)).unionByName(
-        days.withColumn("_probe", F.lit(False)), allowMissingColumns=True
+    spans = holding_spans(trade_days(average_cost_basis(usable, extra=("shares", "price"))), as_of)
+    first = usable.groupBy("isin").agg(F.min("date").alias("first_date"))
+    if start is not None:
+        spans = spans.withColumn("date", F.greatest("date", F.to_date(F.lit(start))))
+        first = first.withColumn("first_date", F.greatest("first_date", F.to_date(F.lit(start))))
+    if end is not None:
+        spans = spans.withColumn("until", F.least("until", F.to_date(F.lit(end))))
+    daily = security_day_prices(current, first, as_of).withColumn("month", F.trunc("date", "month"))
+    months = daily.groupBy("isin", "month").agg(
+        F.sort_array(F.collect_list(F.struct("date", "cached_at", "cached_close", "next_at", "next_close"))).alias("_days")
     )
-    w = Window.partitionBy(P, "isin").orderBy("date", "_probe").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    zero = F.lit(0).cast(SHARES)
-    grid = union.select(
-        P,
-        "isin",
-        "date",
-        "first_date",
-        "_probe",
-        F.coalesce(F.sum("traded").over(w), zero).alias("shares"),
-        F.last("invested", ignorenulls=True).over(w).alias("invested"),
-        F.last("last_price", ignorenulls=True).over(w).alias("_trade_price"),
-    ).where("_probe")
 
-    isin_first = first.groupBy("isin").agg(F.min("first_date").alias("first_date"))
-    sec = security_day_prices(current, isin_first, as_of)
-    joined = grid.join(sec, ["isin", "date"], "left")
-    cached = F.when(F.col("cached_at") >= F.col("first_date"), F.col("cached_close"))
-    joined = joined.withColumn("_p", F.coalesce(cached, F.col("_trade_price.price")))
-    back = Window.partitionBy(P, "isin").orderBy(F.col("date").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    def price(day):
+        cached = F.when(day["cached_at"] >= F.col("first_date"), day["cached_close"])
+        stored_next = (day["next_at"] <= F.col("next_trade.at")) | F.col("next_trade").isNull()
+        return F.coalesce(cached, F.col("trade_price"), F.when(stored_next, day["next_close"]), F.col("next_trade.close"))
+
+    begin = F.datediff("date", F.col("_days")[0]["date"]) + 1
+    asked = F.slice("_days", begin, F.datediff("until", "date") + 1)
+    return split_months(spans).join(months, ["isin", "month"]).select(
+        P, "isin", "month", "date", "until", "shares", "invested", F.transform(asked, price).alias("prices")
     )
-    priced = joined.withColumn("price", F.last("_p", ignorenulls=True).over(back))
-    shares = F.col("shares").cast("double")
-    invested = F.coalesce(F.col("invested"), F.lit(0.0))
-    valuation = shares * F.col("price")
-    return priced.select(
+
+
+def daily_holdings(spans: DataFrame, extra=()) -> DataFrame:
+    """One row per day of ``priced_spans``, with valuation and unrealized gain; ``extra`` columns are kept."""
+    days = spans.select(P, "isin", "date", "shares", "invested", *extra, F.posexplode("prices").alias("_day", "price"))
+    valuation = F.col("shares") * F.col("price")
+    return days.select(
         P,
         "isin",
-        "date",
-        shares.alias("shares"),
-        invested.alias("invested"),
+        F.date_add("date", F.col("_day")).alias("date"),
+        "shares",
+        "invested",
         "price",
         valuation.alias("valuation"),
-        (valuation - invested).alias("unrealized"),
+        (valuation - F.col("invested")).alias("unrealized"),
+        *extra,
     )
 
 
+def valuation_history(usable: DataFrame, current: DataFrame, as_of: str) -> DataFrame:
+    """Daily shares, invested, price, valuation and unrealized gain per (portfolio, security)."""
+    return daily_holdings(priced_spans(usable, current, as_of))
+
+
 def holdings_on(days: DataFrame, current: DataFrame, wanted: DataFrame, as_of: str) -> DataFrame:
     """The rows of ``valuation_history`` for the (portfolio, date) pairs in ``wanted`` alone.
 

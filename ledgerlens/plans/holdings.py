@@ -75,6 +75,10 @@ class HoldingsInputs:
     def history(self) -> DataFrame:
         return hold.valuation_history(self.usable, self.cache, self.as_of)
 
+    def spans(self, start: str | None = None, end: str | None = None) -> DataFrame:
+        """The history as spans between trades, from ``start`` to ``end``."""
+        return hold.priced_spans(self.usable, self.cache, self.as_of, start, end)
+
     def trade_days(self) -> DataFrame:
         basis = hold.average_cost_basis(self.usable, extra=("shares", "price"))
         return hold.trade_days(basis).where(F.col("date") <= F.to_date(F.lit(self.as_of)))

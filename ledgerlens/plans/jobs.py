@@ -75,7 +75,8 @@ def quarantine_trades(spark: SparkSession, root: str, out: str) -> None:
 
 def write_holdings_history(spark: SparkSession, root: str, out: str) -> None:
     """The holdings history table and its CSV export with a header."""
-    hist = HoldingsInputs.read(spark, root).history().repartition(P).sortWithinPartitions(P, "isin", "date")
+    spans = HoldingsInputs.read(spark, root).spans().repartition(P)
+    hist = hold.daily_holdings(spans).sortWithinPartitions(P, "isin", "date")
     hist.write.mode("overwrite").parquet(_out(out, "holdings_history"))
     hist.write.mode("overwrite").option("header", True).csv(_out(out, "holdings_history_csv"))
 
