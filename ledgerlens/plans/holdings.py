@@ -104,7 +104,7 @@ def holdings_valuation_history(spark: SparkSession, root: str, as_of: str = AS_O
 
 def holdings_daily_totals(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Per portfolio and day: total invested at cost, total market valuation and a day counter."""
-    return hold.holdings_totals(HoldingsInputs.read(spark, root, as_of).history())
+    return hold.holdings_totals(hold.daily_holdings(HoldingsInputs.read(spark, root, as_of).spans().repartition(P)))
 
 
 def holdings_snapshot(spark: SparkSession, root: str, on: str = SNAPSHOT_ON, as_of: str = AS_OF) -> DataFrame:

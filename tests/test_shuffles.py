@@ -23,6 +23,7 @@ def empty(spark, tmp_path_factory):
     "query",
     [
         holdings.holdings_valuation_history,
+        holdings.holdings_daily_totals,
     ],
 )
 def test_days_are_not_shuffled(spark, empty, query):
