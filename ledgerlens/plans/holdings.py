@@ -126,9 +126,9 @@ def holdings_snapshot(spark: SparkSession, root: str, on: str = SNAPSHOT_ON, as_
 def pnl_series(spark: SparkSession, root: str, start: str = PNL_START, end: str = PNL_END, as_of: str = AS_OF) -> DataFrame:
     """Daily unrealized gain per security over a range, labelled by security name."""
     x = HoldingsInputs.read(spark, root, as_of)
-    hist = x.history().where(F.col("date").between(F.to_date(F.lit(start)), F.to_date(F.lit(end))))
     names = x.names().select(P, "isin", F.col("isin_name").alias("name"))
-    return hist.join(names, [P, "isin"], "left").select(P, "date", "isin", "name", "unrealized")
+    named = x.spans(start, end).join(names, [P, "isin"], "left")
+    return hold.daily_holdings(named, ["name"]).select(P, "date", "isin", "name", "unrealized")
 
 
 class NetWorthWithHoldings:
