@@ -58,13 +58,23 @@ def annual_performance(years: DataFrame, valued: DataFrame, amounts: DataFrame)
     return rows.select(P, "year", *pounds, rate.alias("rate"))
 
 
-def growth_index(history: DataFrame) -> DataFrame:
+def growth_index(spans: DataFrame) -> DataFrame:
     """Per portfolio and day, how far its investments grew since the first day, whatever was bought or sold.
 
-    Each day's factor compares the shares of the day before at both days' prices.
+    Each day's factor compares the shares of the day before at both days' prices.  A portfolio's
+    ``priced_spans`` are brought together before they become days, so that no row per holding and day is shuffled.
     """
     security = Window.partitionBy(P, "isin").orderBy("date")
-    days = history.select(P, "date", "price", F.lag("shares").over(security).alias("held"), F.lag("price").over(security).alias("before"))
+    spans = spans.repartition(P).select(
+        P, "date", "shares", "prices", F.lag("shares").over(security).alias("_held"), F.lag(F.element_at("prices", -1)).over(security).alias("_before")
+    )
+    days = spans.select("*", F.posexplode("prices").alias("_day", "price"))
+    first = F.col("_day") == 0
+    days = days.select(
+        P, F.date_add("date", F.col("_day")).alias("date"), "price",
+        F.when(first, F.col("_held")).otherwise(F.col("shares")).alias("held"),
+        F.when(first, F.col("_before")).otherwise(F.get("prices", F.col("_day") - 1)).alias("before"),
+    )
     counted = (F.col("held") > EPS) & F.col("price").isNotNull() & F.col("before").isNotNull()
     worth = days.groupBy(P, "date").agg(
         F.sum(F.when(counted, F.col("held") * F.col("price"))).alias("now"), F.sum(F.when(counted, F.col("held") * F.col("before"))).alias("then")

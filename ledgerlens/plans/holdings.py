@@ -406,4 +406,4 @@ def annual_investment_performance(spark: SparkSession, root: str, as_of: str = A
 
 def investment_drawdowns(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """How far each portfolio's investments ever fell from a peak, and when they recovered."""
-    return performance.drawdowns(performance.growth_index(HoldingsInputs.read(spark, root, as_of).history()))
+    return performance.drawdowns(performance.growth_index(HoldingsInputs.read(spark, root, as_of).spans()))

@@ -25,6 +25,7 @@ def empty(spark, tmp_path_factory):
         holdings.holdings_valuation_history,
         holdings.holdings_daily_totals,
         holdings.pnl_series,
+        holdings.investment_drawdowns,
     ],
 )
 def test_days_are_not_shuffled(spark, empty, query):
