@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.series import (
     LEVEL,
     P,
-    calendar_days,
     carry_at,
     money,
     month_ends,
     running_total_at,
+    span_days,
+    spans_between,
 )
 
 A = "account_id"
@@ -172,17 +173,27 @@ def portfolio_deltas(winners: DataFrame) -> DataFrame:
     return balance_deltas(winners).groupBy(P, "date").agg(F.sum("delta").alias("delta"))
 
 
+def balance_spans(winners: DataFrame, listed: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The spans ``date`` to ``until`` in which a listed account's balance stays the same, over its portfolio's calendar."""
+    spans = spans_between(balance_events(winners), listed.join(bounds, P), [P, A], ["balance"])
+    return spans.withColumn("balance", F.coalesce("balance", F.lit(0.0)))
+
+
 def daily_account_balances(winners: DataFrame, listed: DataFrame, bounds: DataFrame) -> DataFrame:
     """Dense daily balance of every listed account over its portfolio's calendar."""
-    probes = calendar_days(listed.join(bounds, P), "first_date", "last_date", [P, A])
-    out = carry_at(balance_events(winners), probes, [P, A], ["balance"])
-    return out.select(P, A, "date", F.coalesce(F.col("balance"), F.lit(0.0)).alias("balance"))
+    return span_days(balance_spans(winners, listed, bounds), [P, A, "balance"]).select(P, A, "date", "balance")
+
+
+def net_worth_spans(winners: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The spans ``date`` to ``until`` in which a portfolio's ``total`` stays the same."""
+    upto = Window.partitionBy(P).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = portfolio_deltas(winners).select(P, "date", F.sum("delta").over(upto).cast("double").alias("total"))
+    return spans_between(totals, bounds, [P], ["total"]).withColumn("total", F.coalesce("total", F.lit(0.0)))
 
 
 def daily_net_worth(winners: DataFrame, bounds: DataFrame) -> DataFrame:
     """Daily total of all listed accounts, from sparse deltas (no account x day grid)."""
-    probes = calendar_days(bounds, "first_date", "last_date", [P])
-    return running_total_at(portfolio_deltas(winners), probes, [P], "delta", "total").select(P, "date", "total")
+    return span_days(net_worth_spans(winners, bounds), [P, "total"]).select(P, "date", "total")
 
 
 def account_balances_at(winners: DataFrame, probes: DataFrame, keys=(P, A), date: str = "date") -> DataFrame:

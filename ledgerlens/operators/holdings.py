@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.cost_scan import EPS, RUN, runs_with_start
-from ledgerlens.operators.series import LEVEL, MONEY, P, calendar_days
+from ledgerlens.operators.series import LEVEL, MONEY, P, calendar_days, spans_between, split_months
 from ledgerlens.session import reuse
 
 # A security with more trades in one portfolio is spread over tasks.
@@ -141,20 +141,15 @@ def daily_positions(usable: DataFrame, as_of: str) -> DataFrame:
     """Running net shares per (portfolio, security) on every day from the
     portfolio's first usable trade to ``as_of`` (0 before the security's own
     first trade; may be negative) and the day's net traded shares."""
-    per_day = usable.groupBy(P, "isin", "date").agg(F.sum(shares_dec()).alias("traded"))
+    per_day = usable.groupBy(P, "isin", "date").agg(F.sum(shares_dec()).cast(SHARES).alias("traded"))
     first = usable.groupBy(P).agg(F.min("date").alias("first_date"))
-    pairs = usable.select(P, "isin").distinct().join(first, P)
-    probes = calendar_days(pairs.withColumn("_end", F.to_date(F.lit(as_of))), "first_date", "_end", [P, "isin"])
-    probes = probes.join(per_day, [P, "isin", "date"], "left")
-    w = Window.partitionBy(P, "isin").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    zero = F.lit(0).cast(SHARES)
-    return probes.select(
-        P,
-        "isin",
-        "date",
-        F.coalesce(F.sum("traded").over(w), zero).cast("double").alias("shares"),
-        F.coalesce(F.col("traded"), zero).cast("double").alias("traded"),
-    )
+    calendar = usable.select(P, "isin").distinct().join(first, P).withColumn("last_date", F.to_date(F.lit(as_of)))
+    upto = Window.partitionBy(P, "isin").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = per_day.select(P, "isin", "date", "traded", F.sum("traded").over(upto).cast("double").alias("shares"))
+    spans = spans_between(levels, calendar, [P, "isin"], ["shares", "traded"]).withColumnRenamed("date", "changed")
+    days = spans.select("*", F.explode(F.sequence("changed", "until")).alias("date"))
+    traded = F.when(F.col("date") == F.col("changed"), F.col("traded").cast("double"))
+    return days.select(P, "isin", "date", F.coalesce("shares", F.lit(0.0)).alias("shares"), F.coalesce(traded, F.lit(0.0)).alias("traded"))
 
 
 def current_cache(cache: DataFrame, stamped: bool = False) -> DataFrame:
@@ -216,13 +211,6 @@ def holding_spans(days: DataFrame, as_of: str) -> DataFrame:
     )
 
 
-def split_months(spans: DataFrame) -> DataFrame:
-    """Cut spans from ``date`` to ``until`` at the ends of months; ``month`` is each part's first of the month."""
-    months = F.explode(F.sequence(F.trunc("date", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH")))
-    parts = spans.where(F.col("date") <= F.col("until")).withColumn("month", months)
-    return parts.withColumns({"date": F.greatest("date", "month"), "until": F.least("until", F.last_day("month"))})
-
-
 def priced_spans(usable: DataFrame, current: DataFrame, as_of: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """The valuation history as spans within a month: ``shares`` and ``invested`` stay the
     same from ``date`` to ``until``, and ``prices`` has one price for each of these days.

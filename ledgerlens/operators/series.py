@@ -57,6 +57,52 @@ def calendar_days(bounds: DataFrame, start: str, end: str, keep: Sequence[str])
     ).select(*keep, F.explode(F.sequence(F.col(start), F.col(end))).alias("date"))
 
 
+def spans_between(events: DataFrame, calendar: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The spans ``date`` to ``until`` in which the latest event of a key stays the same.
+
+    They cover each ``calendar`` row's days from ``first_date`` to ``last_date``; before the
+    first event, ``values`` are null.  ``events`` has one row per key and date.
+    """
+    opening = calendar.select(*keys, "first_date", "last_date", F.lit(None).cast("date").alias("date"))
+    union = opening.unionByName(events.select(*keys, "date", *values), allowMissingColumns=True)
+    order = Window.partitionBy(*keys).orderBy(F.col("date").asc_nulls_first())
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first, last = (F.last(name, ignorenulls=True).over(upto) for name in ("first_date", "last_date"))
+    return union.select(
+        *keys, F.greatest("date", first).alias("date"), F.least(F.date_sub(F.lead("date").over(order), 1), last).alias("until"), last.alias("_last"), *values
+    ).where(F.col("_last").isNotNull() & (F.col("date") <= F.col("until"))).drop("_last")
+
+
+def split_months(spans: DataFrame) -> DataFrame:
+    """Cut spans from ``date`` to ``until`` at the ends of months; ``month`` is each part's first of the month."""
+    months = F.explode(F.sequence(F.trunc("date", "month"), F.trunc("until", "month"), F.expr("INTERVAL 1 MONTH")))
+    parts = spans.where(F.col("date") <= F.col("until")).withColumn("month", months)
+    return parts.withColumns({"date": F.greatest("date", "month"), "until": F.least("until", F.last_day("month"))})
+
+
+def span_days(spans: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per day of each span, with the columns ``keep``."""
+    return spans.select(*keep, F.explode(F.sequence("date", "until")).alias("_day")).withColumnRenamed("_day", "date")
+
+
+def trailing_means(spans: DataFrame, keys: Sequence[str], value: str, days: int, out: str) -> DataFrame:
+    """Per day of gapless ``spans``, the mean of ``value`` over the day and the ``days - 1``
+    before it (fewer at the start).
+
+    Each span takes along the last values before it, so its days need no window of their own."""
+    before = Window.partitionBy(*keys).orderBy("date").rowsBetween(1 - days, -1)
+    length = F.least(F.datediff("until", "date") + 1, F.lit(days - 1))
+    recent = F.flatten(F.collect_list(F.array_repeat(F.col(value), length)).over(before))
+    # In a step of its own, so that the window sees spans and not their days.
+    rows = spans.withColumn("_recent", recent).select(*keys, "date", value, "_recent", F.explode(F.sequence("date", "until")).alias("_day"))
+    own = F.datediff("_day", "date") + 1
+    kept = F.least(F.size("_recent"), days - own)
+    window = F.concat(F.slice("_recent", F.size("_recent") - kept + 1, kept), F.array_repeat(F.col(value), own))
+    mixed = F.aggregate(window, F.lit(0.0), lambda total, x: total + x) / (kept + own)
+    same = sum([F.col(value)] * days, F.lit(0.0)) / days
+    return rows.select(*keys, F.col("_day").alias("date"), F.when(own >= days, same).otherwise(mixed).alias(out))
+
+
 def month_ends(bounds: DataFrame, start: str, end: str, keep: Sequence[str]) -> DataFrame:
     """One row per calendar month touched by ``[start, end]``.
 

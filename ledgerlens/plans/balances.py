@@ -26,6 +26,7 @@ from ledgerlens.operators.series import (
     running_total_at,
     running_totals_at,
     split_sign,
+    trailing_means,
     utc_day,
 )
 from ledgerlens.session import reuse
@@ -205,11 +206,12 @@ def ledger_problems(ledger: DataFrame, listed: DataFrame) -> DataFrame:
     return null_date.unionByName(unlisted).unionByName(no_rows)
 
 
-def daily_series_with_total(x: BalanceInputs) -> DataFrame:
-    """Dense account series plus the total series (account_id null), for the chart windows."""
-    accts = bal.daily_account_balances(x.winners, x.listed, x.bounds)
-    totals = bal.daily_net_worth(x.winners, x.bounds)
-    return accts.unionByName(totals.select(P, F.lit(None).cast("string").alias(A), "date", F.col("total").alias("balance")))
+def series_with_total(x: BalanceInputs) -> DataFrame:
+    """The spans of every account's balance and of the total (account_id null), for the chart's means."""
+    totals = bal.net_worth_spans(x.winners, x.bounds)
+    return bal.balance_spans(x.winners, x.listed, x.bounds).unionByName(
+        totals.select(P, F.lit(None).cast("string").alias(A), "date", "until", F.col("total").alias("balance"))
+    )
 
 
 def trailing_mean(df: DataFrame, keys, value: str, days: int, out: str) -> DataFrame:
@@ -221,7 +223,7 @@ def trailing_mean(df: DataFrame, keys, value: str, days: int, out: str) -> DataF
 def rolling_balances(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Seven-day trailing mean of every account and of the total, split by sign."""
     x = BalanceInputs(spark, root, keep_winners=True)
-    series = trailing_mean(daily_series_with_total(x), [P, A], "balance", days, "mean")
+    series = trailing_means(series_with_total(x), [P, A], "balance", days, "mean")
     pos, neg = split_sign("mean")
     return series.select(P, A, "date", "mean", pos.alias("positive"), neg.alias("negative"))
 
@@ -412,8 +414,7 @@ def account_chart_series(spark: SparkSession, root: str, years: int = 5, days: i
     years, from where the mean first becomes non-zero), and a file-safe name
     for the account's chart file."""
     x = BalanceInputs(spark, root)
-    accts = bal.daily_account_balances(x.winners, x.listed, x.bounds)
-    means = trailing_mean(accts, [P, A], "balance", days, "mean")
+    means = trailing_means(bal.balance_spans(x.winners, x.listed, x.bounds), [P, A], "balance", days, "mean")
     pos, neg = split_sign("mean")
     return means.join(chart_ranges(x, years), [P, A]).where(F.col("date").between(F.col("start_date"), F.col("end_date"))).select(
         P, A, safe_name(A).alias("file_name"), "date", "mean", pos.alias("positive"), neg.alias("negative")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerlens.plans import holdings
+from ledgerlens.plans import balances, holdings
 from tables import write_tables
 
 
@@ -26,6 +26,8 @@ def empty(spark, tmp_path_factory):
         holdings.holdings_daily_totals,
         holdings.pnl_series,
         holdings.investment_drawdowns,
+        balances.daily_account_balances,
+        balances.rolling_balances,
     ],
 )
 def test_days_are_not_shuffled(spark, empty, query):
