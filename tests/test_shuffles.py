@@ -26,6 +26,7 @@ def empty(spark, tmp_path_factory):
         holdings.holdings_daily_totals,
         holdings.pnl_series,
         holdings.investment_drawdowns,
+        holdings.daily_positions,
         balances.daily_account_balances,
         balances.rolling_balances,
     ],
