@@ -5,7 +5,8 @@ with a ledger row entered after the stored high-water mark of ``entered_at``,
 and those whose account rows differ from the stored per-portfolio account
 fingerprints.  The other portfolios keep their stored rows.
 
-Portfolios are stored in buckets, and a run writes only the buckets of those it
+A balance is stored once for all days that it lasts (``date`` to ``until``), and read as
+one row per day.  Portfolios are stored in buckets, and a run writes only the buckets of those it
 recomputed.  Commit order makes the job restartable: the fingerprints are
 written first as a new version, then the balances with the new high-water mark
 and the fingerprint version they belong to.  A run stopped before that leaves
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import balances as bal
-from ledgerlens.operators.series import P
+from ledgerlens.operators.series import P, span_days
 from ledgerlens.session import reuse
 from ledgerlens.sources.parts import PartTable
 from ledgerlens.sources.versioned import VersionedTable
@@ -75,7 +76,7 @@ def refresh_daily_balances(spark: SparkSession, ledger: DataFrame, accounts: Dat
         led = ledger.join(changed, P, "left_semi")
         acc = accounts.join(changed, P, "left_semi")
     winners = bal.listed_winners(led, acc)
-    rows = bal.daily_account_balances(winners, bal.listed_accounts(acc), bal.date_bounds(winners))
+    rows = bal.balance_spans(winners, bal.listed_accounts(acc), bal.date_bounds(winners))
     buckets = balances.parts_of(changed)
     if old is not None:
         rows = rows.unionByName(balances.read(buckets).join(changed, P, "left_anti"))
@@ -87,4 +88,6 @@ def refresh_daily_balances(spark: SparkSession, ledger: DataFrame, accounts: Dat
 
 
 def current_daily_balances(spark: SparkSession, state_root: str) -> DataFrame | None:
-    return _balances_table(spark, state_root).read()
+    """The stored balances, one row per account and day."""
+    spans = _balances_table(spark, state_root).read()
+    return None if spans is None else span_days(spans, [P, A, "balance"]).select(P, A, "date", "balance")
