@@ -3,32 +3,35 @@
 A wide sheet has one column per account or security, so its columns differ
 between portfolios.  Instead of one huge pivot, each portfolio's sheet is
 built as CSV lines: a header line and one line per day whose cells follow the
-portfolio's column order (assembled from a sorted array per day, so a day's
-group is bounded by the portfolio's accounts or securities).  ``write_lines``
+portfolio's column order (assembled from a sorted array per month, which is
+bounded by the changes of the portfolio's accounts or securities in it).  ``write_lines``
 stores one file per portfolio.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import balances as bal
 from ledgerlens.operators import holdings as hold
-from ledgerlens.operators.series import P, split_sign
+from ledgerlens.operators.series import P, split_months, split_sign
 from ledgerlens.plans import balances as bq
 from ledgerlens.plans.holdings import HoldingsInputs
+from ledgerlens.session import reuse
 
 A = "account_id"
 REPORT_START = bq.REPORT_START
 REPORT_END = bq.REPORT_END
 
 
-def number_text(col: str) -> F.Column:
+def number_text(col: str | F.Column) -> F.Column:
     """A double as plain decimal text (no exponent), at most 6 decimals, trailing zeros dropped; empty when null."""
-    s = F.round(F.col(col), 6).cast("decimal(38,6)").cast("string")
-    s = F.regexp_replace(F.regexp_replace(s, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    return F.coalesce(s, F.lit(""))
+    c = F.col(col) if isinstance(col, str) else col
+    s = F.round(c, 6).cast("decimal(38,6)").cast("string")
+    return F.when(c.isNull(), F.lit("")).otherwise(F.rtrim(F.rtrim(s, F.lit("0")), F.lit(".")))
 
 
 def csv_cell(col) -> F.Column:
@@ -38,28 +41,36 @@ def csv_cell(col) -> F.Column:
     return F.when(needs, F.concat(F.lit('"'), F.regexp_replace(c, '"', '""'), F.lit('"'))).otherwise(c)
 
 
-def _lines(cells: DataFrame, columns: DataFrame, first: str, tail: list[str]) -> DataFrame:
-    """Assemble CSV lines.
-
-    ``columns``: (portfolio_id, ord, title) - the sheet's value columns in order.
-    ``cells``: (portfolio_id, date, ord, text) - one cell per column and day;
-    the day's ``tail`` values are in the columns listed in ``tail`` of ``cells``.
-    """
-    header = columns.groupBy(P).agg(F.sort_array(F.collect_list(F.struct("ord", "title"))).alias("_c")).select(
+def _header(columns: DataFrame, first: str, tail: list[str]) -> DataFrame:
+    """Each sheet's line of titles from ``columns``: (portfolio_id, ord, title), the value columns in order."""
+    return columns.groupBy(P).agg(F.sort_array(F.collect_list(F.struct("ord", "title"))).alias("_c")).select(
         P,
         F.lit(0).cast("bigint").alias("line_no"),
         F.concat_ws(",", F.lit(first), F.concat_ws(",", F.transform("_c", lambda s: csv_cell(s["title"]))), F.lit(",".join(tail))).alias("line"),
     )
-    day = cells.groupBy(P, "date").agg(
-        F.sort_array(F.collect_list(F.struct("ord", "text"))).alias("_c"),
-        *[F.first(t).alias(t) for t in tail],
-    )
-    body = day.select(
+
+
+def _body(spans: DataFrame, days: DataFrame, tail: list[str], values: list[str], parts: list[Callable]) -> DataFrame:
+    """One line per row of ``days`` (portfolio_id, date and the texts ``tail``).
+
+    ``spans``: (portfolio_id, month, ord, date, until, *values) - every column of the sheet
+    has one span, within a month, for each day.  Each of ``parts`` gives a column's cell from
+    its span and the day's number in it.  Spans are grouped by month and become
+    cells line by line, so no row per cell is shuffled.
+    """
+    sheets = spans.groupBy(P, "month").agg(F.sort_array(F.collect_list(F.struct("ord", "date", "until", *values))).alias("_c"))
+    months = days.groupBy(P, F.trunc("date", "month").alias("month")).agg(F.collect_list(F.struct("date", *tail)).alias("_days"))
+    lines = sheets.join(months, [P, "month"]).select(P, "_c", F.explode("_days").alias("_d")).select(P, "_c", "_d.*")
+    current = F.filter("_c", lambda s: F.col("date").between(s["date"], s["until"]))
+
+    def cells(part: Callable) -> F.Column:
+        return F.concat_ws(",", F.transform("_s", lambda s: part(s, F.datediff("date", s["date"]))))
+
+    return lines.withColumn("_s", current).select(
         P,
         (F.unix_date("date").cast("bigint") + 1).alias("line_no"),
-        F.concat_ws(",", F.col("date").cast("string"), F.concat_ws(",", F.transform("_c", lambda s: s["text"])), *[F.col(t) for t in tail]).alias("line"),
+        F.concat_ws(",", F.col("date").cast("string"), *map(cells, parts), *[F.col(t) for t in tail]).alias("line"),
     )
-    return header.unionByName(body)
 
 
 def balances_wide_export(spark: SparkSession, root: str) -> DataFrame:
@@ -67,12 +78,10 @@ def balances_wide_export(spark: SparkSession, root: str) -> DataFrame:
     x = bq.BalanceInputs(spark, root)
     reg = x.registry().select(P, A, "account_seq")
     order = reg.select(P, F.struct("account_seq", A).alias("ord"), F.col(A).alias("title"))
-    daily = bal.daily_account_balances(x.winners, x.listed, x.bounds).join(reg, [P, A])
+    spans = split_months(bal.balance_spans(x.winners, x.listed, x.bounds).join(reg, [P, A]))
+    cells = spans.select(P, "month", F.struct("account_seq", A).alias("ord"), "date", "until", number_text("balance").alias("text"))
     totals = bal.daily_net_worth(x.winners, x.bounds).select(P, "date", number_text("total").alias("total"))
-    cells = daily.select(P, "date", F.struct("account_seq", A).alias("ord"), number_text("balance").alias("text")).join(
-        totals, [P, "date"]
-    )
-    return _lines(cells, order, "date", ["total"])
+    return _header(order, "date", ["total"]).unionByName(_body(cells, totals, ["total"], ["text"], [lambda s, day: s["text"]]))
 
 
 def holdings_wide_export(spark: SparkSession, root: str) -> DataFrame:
@@ -80,26 +89,29 @@ def holdings_wide_export(spark: SparkSession, root: str) -> DataFrame:
     then ``balance,valuation,transaction_number``.  Securities are titled by name; a
     name shared by two securities of a portfolio gets its ISIN appended."""
     x = HoldingsInputs.read(spark, root)
-    hist = x.history()
     names = x.names().select(P, "isin", F.coalesce("isin_name", "isin").alias("_n"))
     clash = F.count(F.lit(1)).over(Window.partitionBy(P, "_n")) > 1
     titles = names.withColumn("title", F.when(clash, F.concat("_n", F.lit(" ("), "isin", F.lit(")"))).otherwise(F.col("_n")))
-    parts = [("unrealized", 0, ""), ("valuation", 1, "_valuation"), ("invested", 2, "_invested")]
+    suffixes = ["", "_valuation", "_invested"]
     order = titles.select(P, "isin", "title").select(
-        P, F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col("isin"), F.concat("title", F.lit(suffix)).alias("t")) for _, k, suffix in parts])).alias("_o")
+        P, F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col("isin"), F.concat("title", F.lit(suffix)).alias("t")) for k, suffix in enumerate(suffixes)])).alias("_o")
     ).select(P, F.struct(F.col("_o.k"), F.col("_o.isin")).alias("ord"), F.col("_o.t").alias("title"))
-    totals = hold.holdings_totals(hist).select(
+    spans = reuse(x.spans())
+    tail = ["balance", "valuation", "transaction_number"]
+    totals = hold.holdings_totals(hold.daily_holdings(spans.repartition(P))).select(
         P, "date", number_text("balance").alias("balance"), number_text("valuation").alias("valuation"),
         F.col("transaction_number").cast("string").alias("transaction_number"),
     )
     # Every security gets a cell on every day of its portfolio (empty before its first trade).
-    pairs = hist.select(P, "isin").distinct()
-    grid = totals.select(P, "date").join(pairs, P)
-    full = grid.join(hist, [P, "isin", "date"], "left")
-    cells = full.select(
-        P, "date", F.explode(F.array(*[F.struct(F.struct(F.lit(k).alias("k"), F.col("isin")).alias("ord"), number_text(c).alias("text")) for c, k, _ in parts])).alias("_c")
-    ).select(P, "date", F.col("_c.ord").alias("ord"), F.col("_c.text").alias("text")).join(totals, [P, "date"])
-    return _lines(cells, order, "date", ["balance", "valuation", "transaction_number"])
+    first = spans.groupBy(P, "isin").agg(F.min("date").alias("_first"))
+    before = first.join(first.groupBy(P).agg(F.min("_first").alias("date")), P).withColumn("until", F.date_sub("_first", 1)).drop("_first")
+    cells = spans.unionByName(split_months(before), allowMissingColumns=True).withColumnRenamed("isin", "ord")
+
+    def valuation(s, day):
+        return s["shares"] * F.get(s["prices"], day)
+
+    parts = [lambda s, day: number_text(valuation(s, day) - s["invested"]), lambda s, day: number_text(valuation(s, day)), lambda s, day: number_text(s["invested"])]
+    return _header(order, "date", tail).unionByName(_body(cells, totals, tail, ["shares", "invested", "prices"], parts))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerlens.plans import balances, holdings
+from ledgerlens.plans import balances, exports, holdings
 from tables import write_tables
 
 
@@ -33,3 +33,12 @@ def empty(spark, tmp_path_factory):
 )
 def test_days_are_not_shuffled(spark, empty, query):
     assert "Exchange" not in steps_after_days(query(spark, empty))
+
+
+@pytest.mark.parametrize("query", [exports.holdings_wide_export])
+def test_lines_are_not_shuffled(spark, empty, query):
+    """Cells become text where the sheet's lines are built."""
+    plan = query(spark, empty)._jdf.queryExecution().executedPlan().toString()
+    top = plan[: plan.rindex("explode(_days")]
+    body = top[top.rindex("line_no") :]
+    assert "Exchange" not in body
