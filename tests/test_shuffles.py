@@ -35,7 +35,7 @@ def test_days_are_not_shuffled(spark, empty, query):
     assert "Exchange" not in steps_after_days(query(spark, empty))
 
 
-@pytest.mark.parametrize("query", [exports.holdings_wide_export])
+@pytest.mark.parametrize("query", [exports.balances_wide_export, exports.holdings_wide_export])
 def test_lines_are_not_shuffled(spark, empty, query):
     """Cells become text where the sheet's lines are built."""
     plan = query(spark, empty)._jdf.queryExecution().executedPlan().toString()
