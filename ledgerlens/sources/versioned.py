@@ -105,11 +105,17 @@ class ChangeLog:
         fs, p = _fs(self.spark, self.root)
         return fs.exists(p) and any(s.getPath().getName().startswith("batch=") for s in fs.listStatus(p))
 
+    def rows(self) -> DataFrame | None:
+        """All rows with their ``batch`` (None before the first batch)."""
+        if not self.exists():
+            return None
+        return self.spark.read.option("basePath", self.root).parquet(f"{self.root}/batch=*")
+
     def current(self) -> DataFrame | None:
         """Latest row per key over all batches (None before the first batch)."""
-        if not self.exists():
+        log = self.rows()
+        if log is None:
             return None
-        log = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/batch=*")
         values = [c for c in log.columns if c not in self.keys and c != "batch"]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])

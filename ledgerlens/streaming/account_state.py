@@ -1,77 +1,51 @@
 """What newly recorded balances change in an account's daily series.
 
-The state of an account is its closing observation of every day so far.  From it
-follows, for any new rows, on which days the account's carried balance rises or falls by
-another amount than before.  These corrections add up: the sum of all of them up to a day
-is the portfolio's net worth on that day.
+The closing observations of every account so far tell, for any new rows, on which days the
+account's carried balance rises or falls by another amount than before.  These corrections
+add up: the sum of all of them up to a day is the portfolio's net worth on that day.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerlens.operators.series import LEVEL, MONEY, P, calendar_days
+from ledgerlens.operators.balances import winner_key
+from ledgerlens.operators.series import LEVEL, MONEY, P
 
 A = "account_id"
-# Parallel lists, one entry per day; a missing balance is NaN.
-STATE = "day array<int>, numbered array<boolean>, number array<double>, earlier array<bigint>, balance array<double>"
-CHANGES = f"{P} bigint, day int, level double, previous double, old_level double, old_previous double"
-# What orders the observations of a day, the last one first in force.
-ORDER = ["numbered", "number", "earlier"]
-
 
-def _steps(closing: dict[int, tuple]) -> dict[int, tuple[float, float]]:
-    """The days on which an account has a new balance, with the one it had before."""
-    steps, previous = {}, 0.0
-    for day in sorted(closing):
-        balance = closing[day][-1]
-        if not math.isnan(balance):
-            steps[day] = (balance, previous)
-            previous = balance
-    return steps
 
+def _rise(balance: str) -> Column:
+    """By how much an account's new balance differs from the one it had before; 0 on days without a balance."""
+    before = Window.partitionBy(P, A).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    level = F.col(balance).cast(LEVEL)
+    zero = F.lit(0).cast(LEVEL)
+    return F.coalesce(level - F.coalesce(F.last(level, ignorenulls=True).over(before), zero), zero)
 
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    closing = {day: tuple(rest) for day, *rest in zip(*state.get)} if state.exists else {}
-    known, before = set(closing), _steps(closing)
-    for rows in batches:
-        last = rows.sort_values(ORDER).drop_duplicates("day", keep="last")
-        for day, *seen in zip(*(last[name].tolist() for name in ("day", *ORDER, "balance"))):
-            if day not in closing or tuple(seen[:3]) > closing[day][:3]:
-                closing[day] = tuple(seen)
-    state.update(tuple(map(list, zip(*((day, *seen) for day, seen in closing.items())))))
-    after, none = _steps(closing), (0.0, 0.0)
-    # A day without a balance changes nothing, but the calendar reaches to it.
-    days = [day for day in closing.keys() | before.keys() if before.get(day) != after.get(day) or day not in known]
-    yield pd.DataFrame([(key[0], day, *after.get(day, none), *before.get(day, none)) for day in sorted(days)], columns=[P, "day", "level", "previous", "old_level", "old_previous"])
 
+def account_changes(new: DataFrame, known: DataFrame) -> DataFrame:
+    """Per portfolio and day (``portfolio_id``, ``date``) the exact correction ``change`` that new closing rows bring.
 
-def account_changes(ledger: DataFrame) -> DataFrame:
-    """Per account and day (``portfolio_id``, ``date``) the exact correction ``change`` that new ledger rows bring."""
-    rows = ledger.where(F.col("date").isNotNull()).select(
-        P, A, F.unix_date("date").alias("day"),
-        F.col("transaction_number").isNotNull().alias("numbered"),
-        F.coalesce(F.nanvl("transaction_number", F.lit(math.inf)), F.lit(0.0)).alias("number"),
-        (-F.col("row_seq")).alias("earlier"), F.coalesce("balance", F.lit(math.nan)).alias("balance"),
+    Both tables have day winners, ``known`` those of earlier runs, possibly several for a
+    day.  Days that were not known are listed even if they change nothing, since the calendar reaches to them.
+    """
+    known = known.join(new.select(P, A).distinct(), [P, A], "left_semi")
+    rows = known.withColumn("_known", F.lit(True)).unionByName(new.withColumn("_known", F.lit(False)))
+    # All steps up to the corrections use this one distribution.
+    days = rows.repartition(P, A).groupBy(P, A, "date").agg(
+        F.max_by(F.struct("balance"), winner_key())["balance"].alias("now"),
+        F.max_by(F.struct("balance"), F.when(F.col("_known"), winner_key()))["balance"].alias("before"),
+        F.max("_known").alias("_known"),
     )
-    changes = rows.groupBy(P, A).applyInPandasWithState(_update, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout)
-    level, previous, old_level, old_previous = (F.col(name).cast(LEVEL) for name in ("level", "previous", "old_level", "old_previous"))
-    return changes.select(P, F.date_from_unix_date("day").alias("date"), ((level - previous) - (old_level - old_previous)).cast(MONEY).alias("change"))
+    changes = days.select(P, "date", "_known", (_rise("now") - _rise("before")).cast(MONEY).alias("change"))
+    return changes.where(~F.col("_known") | (F.col("change") != 0)).groupBy(P, "date").agg(F.sum("change").cast(MONEY).alias("change"))
 
 
-def changed_totals(changes: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Daily totals (``portfolio_id``, ``date``, ``total``) of some portfolios after ``changes`` to the ``stored`` ones."""
-    if stored is not None:
-        before = F.lag("total", 1, 0).over(Window.partitionBy(P).orderBy("date"))
-        changes = changes.unionByName(stored.select(P, "date", (F.col("total") - before).cast(MONEY).alias("change")))
-    changes = changes.groupBy(P, "date").agg(F.sum("change").alias("change"))
-    bounds = changes.groupBy(P).agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    days = calendar_days(bounds, "first_date", "last_date", [P]).join(changes, [P, "date"], "left")
-    upto = Window.partitionBy(P).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return days.select(P, "date", F.coalesce(F.sum("change").over(upto), F.lit(0)).cast(MONEY).alias("total"))
+def changed_totals(changes: DataFrame) -> DataFrame:
+    """The ``total`` of each portfolio from ``date`` to ``until``, after all ``changes`` so far."""
+    days = changes.repartition(P).groupBy(P, "date").agg(F.sum("change").alias("change"))
+    order = Window.partitionBy(P).orderBy("date")
+    total = F.sum("change").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    until = F.coalesce(F.date_sub(F.lead("date").over(order), 1), "date")
+    return days.select(P, "date", until.alias("until"), total.cast("double").alias("total"))

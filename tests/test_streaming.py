@@ -127,3 +127,17 @@ def test_copies_need_no_state_of_their_own(spark, tmp_path):
     query = ledger_stream.run_end_of_day(spark, f"{landing}/*", f"{state}/eod", f"{state}/ckpt")
     assert [len(p["stateOperators"]) for p in query.recentProgress if p["numInputRows"]] == [1]
     assert spark.conf.get(key) == before
+
+
+def test_net_worth_is_stored_for_the_days_it_lasts(spark, tmp_path):
+    """Each balance adds one stored row however long it lasts, and no account is walked through in Python."""
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    accounts = spark.createDataFrame(ACCOUNTS, SCHEMAS["accounts"])
+    rows = [(1, "A", n, d(day), 1.0, 10.0 * n, ts("2024-01-01 10:00:00")) for n, day in enumerate(("2001-01-01", "2010-01-01", "2023-12-31"), 1)]
+    _land(spark, landing, "f1", rows)
+    query = ledger_stream.run_net_worth(spark, f"{landing}/*", accounts, state, f"{state}/ckpt")
+    assert all(not p["stateOperators"] for p in query.recentProgress)
+    assert spark.read.parquet(f"{state}/changes").count() == 3
+    totals = {r["date"]: r["total"] for r in ledger_stream.current_totals(spark, state).collect()}
+    assert len(totals) == 8400
+    assert [totals[d(day)] for day in ("2001-01-01", "2009-12-31", "2010-01-01", "2023-12-30", "2023-12-31")] == [10.0, 10.0, 20.0, 20.0, 30.0]
