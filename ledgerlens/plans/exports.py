@@ -73,15 +73,36 @@ def _body(spans: DataFrame, days: DataFrame, tail: list[str], values: list[str],
     )
 
 
+def _lasting_lines(cells: DataFrame) -> DataFrame:
+    """One line per day from ``cells``: (portfolio_id, ord, date, until, text), where every
+    column has one cell for each day.  A line becomes text once for the days on which no cell changes."""
+    sheets = split_months(cells).groupBy(P, "month").agg(F.sort_array(F.collect_list(F.struct("ord", "date", "until", "text"))).alias("_c"))
+    starts = sheets.select(
+        P,
+        "_c",
+        F.array_max(F.transform("_c", lambda s: s["until"])).alias("_last"),
+        F.array_sort(F.array_distinct(F.transform("_c", lambda s: s["date"]))).alias("_starts"),
+    )
+    lines = starts.select("*", F.posexplode("_starts").alias("_k", "date"))
+    until = F.coalesce(F.date_sub(F.get("_starts", F.col("_k") + 1), 1), "_last")
+    current = F.filter("_c", lambda s: F.col("date").between(s["date"], s["until"]))
+    texts = lines.select(P, F.sequence("date", until).alias("_days"), F.concat_ws(",", F.transform(current, lambda s: s["text"])).alias("_text"))
+    return texts.select(P, "_text", F.explode("_days").alias("date")).select(
+        P, (F.unix_date("date").cast("bigint") + 1).alias("line_no"), F.concat_ws(",", F.col("date").cast("string"), "_text").alias("line")
+    )
+
+
 def balances_wide_export(spark: SparkSession, root: str) -> DataFrame:
     """Per portfolio: header ``date,<accounts in sheet order>,total`` and one line per calendar day."""
     x = bq.BalanceInputs(spark, root)
     reg = x.registry().select(P, A, "account_seq")
     order = reg.select(P, F.struct("account_seq", A).alias("ord"), F.col(A).alias("title"))
-    spans = split_months(bal.balance_spans(x.winners, x.listed, x.bounds).join(reg, [P, A]))
-    cells = spans.select(P, "month", F.struct("account_seq", A).alias("ord"), "date", "until", number_text("balance").alias("text"))
-    totals = bal.daily_net_worth(x.winners, x.bounds).select(P, "date", number_text("total").alias("total"))
-    return _header(order, "date", ["total"]).unionByName(_body(cells, totals, ["total"], ["text"], [lambda s, day: s["text"]]))
+    balances = bal.balance_spans(x.winners, x.listed, x.bounds).join(reg, [P, A]).withColumn("is_total", F.lit(False))
+    totals = bal.net_worth_spans(x.winners, x.bounds).withColumnRenamed("total", "balance").withColumn("is_total", F.lit(True))
+    cells = balances.unionByName(totals, allowMissingColumns=True).select(
+        P, F.struct("is_total", "account_seq", A).alias("ord"), "date", "until", number_text("balance").alias("text")
+    )
+    return _header(order, "date", ["total"]).unionByName(_lasting_lines(cells))
 
 
 def holdings_wide_export(spark: SparkSession, root: str) -> DataFrame:

@@ -42,3 +42,9 @@ def test_lines_are_not_shuffled(spark, empty, query):
     top = plan[: plan.rindex("explode(_days")]
     body = top[top.rindex("line_no") :]
     assert "Exchange" not in body
+
+
+def test_totals_become_lines_without_rows_of_their_own(spark, empty):
+    """Below the sheet's lines, balances and totals are spans: no step makes a row per day."""
+    plan = exports.balances_wide_export(spark, empty)._jdf.queryExecution().executedPlan().toString()
+    assert "_day#" not in plan[plan.rindex("explode(_days") :]
