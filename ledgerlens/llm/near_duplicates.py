@@ -170,16 +170,33 @@ def candidate_pairs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return staged(pairs.distinct(), "candidate-pairs"), copies.select("key", "id")
 
 
-def _filter_of(ids: DataFrame) -> np.ndarray:
-    """A bit filter of fixed size that every one of ``ids`` passes."""
-    places = ids.select(F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).alias("place"))
+def _place(doc_id: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
+
+
+def _filter_words(ids: DataFrame) -> DataFrame:
+    """A bit filter of fixed size that every one of ``ids`` passes, as its 32-bit words that are not 0."""
+    places = ids.select(_place(F.col("id")).alias("place"))
     words = places.selectExpr("CAST(place DIV 32 AS INT) AS word", "shiftleft(1L, CAST(place % 32 AS INT)) AS bit")
-    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    return words.groupBy("word").agg(F.bit_or("bit").alias("bits"))
+
+
+def _filter_of(ids: DataFrame) -> np.ndarray:
+    found = _filter_words(ids).toArrow()
     bits = np.zeros(FILTER_BITS // 32, dtype=np.uint32)
     bits[np.asarray(found["word"])] = np.asarray(found["bits"])
     return bits
 
 
+def _with_passes(rows: DataFrame, doc_id: str, words: DataFrame, name: str) -> DataFrame:
+    """Add whether the id passes a filter; its words are few enough to be broadcast."""
+    place = _place(F.col(doc_id))
+    words = F.broadcast(words.select(F.col("word").alias(f"{name} word"), F.col("bits").alias(f"{name} bits")))
+    joined = rows.join(words, F.floor(place / 32).cast("int") == F.col(f"{name} word"), "left")
+    passes = F.getbit(f"{name} bits", (place % 32).cast("int")) == 1
+    return joined.withColumn(name, F.coalesce(passes, F.lit(False))).drop(f"{name} word", f"{name} bits")
+
+
 def _parity(shingles: np.ndarray) -> bytes:
     """For each of ``PARITY_BITS`` places whether an odd number of shingles falls there."""
     places = (shingles % np.uint64(PARITY_BITS)).astype(np.int64)
@@ -202,7 +219,7 @@ def _full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(parities, pa.binary()), pa.array(found, pa.binary())]
             yield pa.record_batch(columns, names=["id", "n", "parity", "shingles"])
 
-    known = docs.where(F.col("doc_id").isNotNull()).withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)))
+    known = docs.where(F.col("doc_id").isNotNull()).withColumn("place", _place(F.col("doc_id")))
     return staged(known.mapInArrow(sets, "id bigint, n bigint, parity binary, shingles binary"), "full-sets")
 
 
@@ -400,14 +417,24 @@ def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, id_col:
     """One document of each group of near duplicates, with all its columns.
 
     Where rows share an id, one row of each of their texts stays.
+
+    Two bit filters settle nearly all rows where they are read, so that their texts are
+    not shuffled.  Ids that miss the filter of those not kept exactly once stay.  Of the
+    others, those that miss the filter of kept ones go.  Only ids that pass both are
+    looked up.
     """
-    kept = find_near_duplicates(docs, words, id_col, text_col).where("kept").groupBy(F.col("doc_id").alias("kept id")).agg(F.count(F.lit(1)).alias("kept rows"))
-    kept = staged(kept, "kept")
+    found = find_near_duplicates(docs, words, id_col, text_col).where("doc_id IS NOT NULL")
+    ids = staged(found.groupBy(F.col("doc_id").alias("id")).agg(F.count_if("kept").alias("kept rows")), "kept")
+    unusual = staged(_filter_words(ids.where("`kept rows` <> 1")), "unusual-ids")
+    ids = _with_passes(ids, "id", unusual, "unusual").where("unusual AND `kept rows` > 0")
+    kept = staged(_filter_words(ids), "kept-ids")
+
     columns = [F.col(f"`{name}`").alias(f"doc.{name}") for name in docs.columns]
-    same = F.col(f"`doc.{id_col}`").eqNullSafe(F.col("kept id"))
-    joined = docs.select(*columns).join(kept, same)
-    once = joined.where((F.col("kept rows") == 1) | F.col("kept id").isNull())
-    several = joined.where((F.col("kept rows") > 1) & F.col("kept id").isNotNull())
-    nth = F.row_number().over(Window.partitionBy("kept id", f"`doc.{text_col}`").orderBy(F.lit(0)))
-    several = several.withColumn("nth text", nth).where(F.col("nth text") == 1).drop("nth text")
-    return once.union(several).select(*(F.col(f"`doc.{name}`").alias(name) for name in docs.columns))
+    rows = docs.select(*columns, F.col(f"`{id_col}`").cast("bigint").alias("row id"))
+    rows = _with_passes(_with_passes(rows, "row id", unusual, "unusual"), "row id", kept, "kept")
+    once = rows.where("`row id` IS NULL OR NOT unusual")
+    joined = rows.where("unusual AND kept").join(ids.select("id", "kept rows"), F.col("row id") == F.col("id"))
+    nth = F.row_number().over(Window.partitionBy("id", f"`doc.{text_col}`").orderBy(F.lit(0)))
+    several = joined.where("`kept rows` > 1").withColumn("nth text", nth).where(F.col("nth text") == 1).drop("nth text")
+    others = joined.where("`kept rows` = 1").union(several).drop("id", "kept rows")
+    return once.union(others).select(*(F.col(f"`doc.{name}`").alias(name) for name in docs.columns))

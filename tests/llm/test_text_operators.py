@@ -162,6 +162,29 @@ def test_one_document_of_each_group_stays(docs):
     assert sorted(ids, key=str) == sorted({group for _, group in brute_force_groups(5).values()} | {None}, key=str)
 
 
+def test_documents_are_kept_or_dropped_where_they_are_read(spark):
+    """Ids descend in the input; a join that shuffles the texts would sort them."""
+    rows = [(k, sentence(k if k % 10 else 0, 30)) for k in reversed(range(200))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = [r["doc_id"] for r in near_duplicates.without_near_duplicates(docs).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert kept == [k for k in reversed(range(200)) if k == 0 or k % 10]
+
+
+def test_ids_that_filters_cannot_tell_apart(docs, monkeypatch):
+    """With filters of 32 bits most ids pass both; they are looked up."""
+    other_text = docs.where("doc_id = 13").selectExpr("doc_id", "'other words for this id' AS text", "source", "score", "component_id", "size")
+    docs = docs.union(other_text)
+    monkeypatch.setattr(near_duplicates, "FILTER_BITS", 32)
+    ids = [r["doc_id"] for r in near_duplicates.without_near_duplicates(docs).collect()]
+    groups = {group for _, group in brute_force_groups(5).values()}
+    assert sorted(ids, key=str) == sorted([*groups, 13, None], key=str)
+
+
 def test_large_group_of_near_copies(spark):
     """Longer than any posting that is paired out: every copy has one word of its own."""
     base = sentence(9, 120).split()
